@@ -371,10 +371,11 @@ def monthly_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
     store = incremental.MonthlyRevenueStore(
         spark, fresh_folder(spark, "monthly_revenue_incremental"), tables.raw_customers(spark, folder), RULES
     )
-    day = utc_day("loaded_at")
-    days = [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect()]
+    days = [r[0] for r in raw.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     for d in days:
-        store.apply_batch(raw.where(day == F.lit(d)), d.isoformat())
+        start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
+        batch = raw.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1))))
+        store.apply_batch(batch, d.isoformat())
     return store.mart()
 
 

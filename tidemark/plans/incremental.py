@@ -9,11 +9,13 @@ partitions it affects:
    nothing, and arrival order never matters).
 2. Affected months are the months of the stored versions of touched orders and of
    the winners (an order can move to another month, or out of the valid range).
-3. The new content of those months is written to a staging folder; then the batch
-   is logged as ready.
+3. The new content of those months is written to a staging folder. Only the winners
+   are joined with customers: the state keeps each order's country, so refreshing a
+   month never joins the whole month again.
 4. The staged months replace the state's partitions, and the mart's rows for those
-   months are recomputed from them; a month left without rows gets an empty marker
-   row, so the stale partition content is replaced too. Then the batch is logged done.
+   months are recomputed from them by aggregation alone; a month left without rows
+   gets an empty marker row, so its stale content is replaced too. Then the batch is
+   marked done.
 
 A restart finishes a batch that is ready but not done before taking new ones, and a
 batch already done is skipped. Badly dated orders stay in the state under their own
@@ -35,13 +37,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
-from tidemark.functions.parsing import month_label, parse_date
+from tidemark.functions.parsing import month_label, parse_amount, parse_date
 from tidemark.operators import enrichment, marts, staging, versions
+from tidemark.operators.joins import lookup_join
 from tidemark.rules import DEFAULT_RULES, Rules
 from tidemark.sources.storage import replace_partitions, replace_table
 
 INVALID_MONTH = "invalid"
-LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("stage", T.StringType())])
 
 
 def changed_rows(source: DataFrame, target_staged: DataFrame, lookback_days: int = 30) -> DataFrame:
@@ -105,7 +107,41 @@ def order_month(order_date_text) -> F.Column:
     return F.coalesce(month_label(parse_date(order_date_text)), F.lit(INVALID_MONTH))
 
 
-STATE_SCHEMA = T.StructType(list(schemas.RAW_ORDERS.fields) + [T.StructField("order_month", T.StringType())])
+# The order state: newest raw version of each order, the customer's country looked up
+# when the version arrived, and the month partition.
+STATE_SCHEMA = T.StructType(
+    list(schemas.RAW_ORDERS.fields)
+    + [
+        T.StructField("country", T.StringType()),
+        T.StructField("has_customer", T.BooleanType()),
+        T.StructField("order_month", T.StringType()),
+    ]
+)
+STATE_COLUMNS = STATE_SCHEMA.fieldNames()
+
+
+def with_country(newest_raw: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """State rows from newest raw versions: add country, has_customer and order_month."""
+    lookup = enrichment.customer_countries(customers, rules)
+    joined = lookup_join(newest_raw, lookup, "customer_id")
+    return joined.select(
+        *schemas.RAW_ORDER_COLUMNS,
+        F.coalesce("customer_country", F.lit(rules.unknown_country)).alias("country"),
+        F.coalesce("customer_found", F.lit(False)).alias("has_customer"),
+        order_month(F.col("order_date")).alias("order_month"),
+    )
+
+
+def monthly_revenue_from_state(state_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mart rows from order-state rows: their in-range, valid orders by country and month."""
+    typed = state_rows.select(
+        "country",
+        parse_date("order_date").alias("order_date"),
+        "status",
+        parse_amount("total_amount").alias("total_amount"),
+    ).where(staging.in_range(F.col("order_date"), rules))
+    valid = typed.where(staging.is_valid_order(rules)).withColumn("year_month", month_label("order_date"))
+    return marts.monthly_revenue(valid).select(*schemas.MONTHLY_REVENUE_COLUMNS)
 
 
 @dataclass
@@ -173,64 +209,89 @@ class MonthlyRevenueStore:
         dated = self.state().where(issue.isNotNull()).select(*schemas.RAW_ORDER_COLUMNS, issue.alias("reason"))
         return superseded.unionByName(dated)
 
-    def _log(self) -> dict[str, set[str]]:
-        rows = _read_or_empty_json(self.spark, self._p("batch_log"), LOG_SCHEMA).collect()
-        out: dict[str, set[str]] = {"ready": set(), "done": set()}
-        for r in rows:
-            out.setdefault(r.stage, set()).add(r.batch_id)
-        return out
+    def _exists(self, path: str) -> bool:
+        """Whether a file or folder exists; resolved by a listing on the driver, no job."""
+        try:
+            self.spark.read.format("text").load(path)
+            return True
+        except AnalysisException:
+            return False
 
-    def _mark(self, batch_id: str, stage: str) -> None:
-        self.spark.createDataFrame([(batch_id, stage)], LOG_SCHEMA).coalesce(1).write.mode("append").json(
-            self._p("batch_log")
-        )
+    def _staging(self, batch_id: str) -> str:
+        return self._p("staging", batch_id, "state")
+
+    def _done_marker(self, batch_id: str) -> str:
+        return self._p("batch_log", f"batch_id={batch_id}")
+
+    def is_done(self, batch_id: str) -> bool:
+        return self._exists(self._done_marker(batch_id))
+
+    def _is_ready(self, batch_id: str) -> bool:
+        # Spark writes _SUCCESS only when the whole staging write has committed.
+        return self._exists(os.path.join(self._staging(batch_id), "_SUCCESS"))
+
+    def _mark_done(self, batch_id: str) -> None:
+        self.spark.range(1).select(F.lit(batch_id)).write.mode("overwrite").text(self._done_marker(batch_id))
 
     # -- refreshing
     def apply_batch(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw rows. Returns False when the batch was already done."""
-        log = self._log()
-        if batch_id in log["done"]:
+        if self.is_done(batch_id):
             return False
-        if batch_id not in log["ready"]:
+        if not self._is_ready(batch_id):
             self._prepare(batch, batch_id)
-            self._mark(batch_id, "ready")
         self._finish(batch_id)
-        self._mark(batch_id, "done")
+        self._mark_done(batch_id)
         return True
 
     def recover(self) -> list[str]:
-        """Finish every batch that was staged and logged ready but not applied."""
-        log = self._log()
-        pending = sorted(log["ready"] - log["done"])
+        """Finish every batch that was staged completely but not applied."""
+        try:
+            staged_files = self.spark.read.format("text").option("recursiveFileLookup", "true")
+            listed = staged_files.load(self._p("staging", "*", "state")).inputFiles()
+        except AnalysisException:
+            return []
+        staging_root = self._p("staging").rstrip("/") + "/"
+        batch_ids = {f.split(staging_root, 1)[1].split("/", 1)[0] for f in listed if staging_root in f}
+        pending = sorted(b for b in batch_ids if self._is_ready(b) and not self.is_done(b))
         for batch_id in pending:
             self._finish(batch_id)
-            self._mark(batch_id, "done")
+            self._mark_done(batch_id)
         return pending
 
     def _prepare(self, batch: DataFrame, batch_id: str) -> None:
-        spark = self.spark
-        arriving = versions.distinct_rows(batch.select(*schemas.RAW_ORDER_COLUMNS))
+        """Write the new content of every month the batch affects to its staging folder.
+
+        One job: the touched orders' stored versions and the winners decide the affected
+        months, whose kept rows, winners and an empty marker row per month are written.
+        """
+        rows = batch.select(*schemas.RAW_ORDER_COLUMNS)
+        if self.keep_quarantine:
+            arriving = versions.distinct_rows(rows)
+        else:
+            arriving = rows.select(versions.row_struct().alias("row"))
         keys = arriving.select(F.col("row.order_id").alias("order_id")).distinct()
-        stored = self.state().join(keys, "order_id", "left_semi").select(versions.row_struct().alias("row"))
-        winners = versions.newest_rows(stored.select("row").unionByName(arriving.select("row")))
-        month_of = order_month(F.col("row.order_date"))
-        affected = [
-            r[0]
-            for r in stored.select(month_of).unionByName(winners.select(month_of)).distinct().collect()
-        ]
-        if not affected:
-            replace_table(spark.createDataFrame([], STATE_SCHEMA), self._p("staging", batch_id, "state"))
-            return
+        state = _read_or_empty(self.spark, self.state_path, STATE_SCHEMA)
+        stored = (
+            state.where(F.col("order_id").isNotNull())
+            .join(keys, "order_id", "left_semi")
+            .select(versions.row_struct().alias("row"))
+        )
+        winners = versions.newest_rows(stored.unionByName(arriving.select("row")))
+        month_of = order_month(F.col("row.order_date")).alias("order_month")
+        affected = stored.select(month_of).unionByName(winners.select(month_of)).distinct()
         kept = (
-            _read_or_empty(spark, self.state_path, STATE_SCHEMA)
-            .where(F.col("order_id").isNotNull() & F.col("order_month").isin(affected))
+            state.where(F.col("order_id").isNotNull())
+            .join(affected, "order_month", "left_semi")
             .join(keys, "order_id", "left_anti")
+            .select(*STATE_COLUMNS)
         )
-        new_rows = winners.select(*versions.unpack(), month_of.alias("order_month"))
-        markers = spark.createDataFrame([(m,) for m in affected], "order_month string").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW_ORDERS.fields], "order_month"
+        new_rows = with_country(winners.select(*versions.unpack()), self.customers, self.rules)
+        markers = affected.select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields if f.name != "order_month"],
+            "order_month",
         )
-        replace_table(kept.unionByName(new_rows).unionByName(markers), self._p("staging", batch_id, "state"), ("order_month",))
+        replace_table(kept.unionByName(new_rows).unionByName(markers), self._staging(batch_id), ("order_month",))
         if self.keep_quarantine:
             self._write_superseded(arriving, stored, winners, batch_id)
 
@@ -251,9 +312,12 @@ class MonthlyRevenueStore:
         replace_partitions(rows, self.superseded_path, ("batch_id",))
 
     def _finish(self, batch_id: str) -> None:
+        """Replace the affected month partitions of the state and recompute their mart rows."""
         spark = self.spark
-        staged_state = spark.read.schema(STATE_SCHEMA).parquet(self._p("staging", batch_id, "state"))
-        months = [r[0] for r in staged_state.select("order_month").distinct().collect()]
+        staged_state = spark.read.schema(STATE_SCHEMA).parquet(self._staging(batch_id))
+        months = sorted(
+            {p.split("order_month=")[1].split("/")[0] for p in staged_state.inputFiles() if "order_month=" in p}
+        )
         if not months:
             return
         replace_partitions(staged_state, self.state_path, ("order_month",))
@@ -261,40 +325,29 @@ class MonthlyRevenueStore:
         if not mart_months:
             return
         rows = staged_state.where(F.col("order_id").isNotNull() & F.col("order_month").isin(mart_months))
-        staged = staging.stage_newest(rows.select(*schemas.RAW_ORDER_COLUMNS), self.rules)
-        enriched = enrichment.enrich_orders(staged, self.customers, self.rules)
-        fresh = marts.monthly_revenue(enrichment.valid_orders(enriched))
-        markers = spark.createDataFrame([(m,) for m in mart_months], "year_month string").select(
-            F.lit(None).cast("string").alias("country"),
-            "year_month",
-            F.lit(None).cast("double").alias("total_revenue"),
-            F.lit(None).cast("long").alias("order_count"),
-            F.lit(None).cast("double").alias("avg_order_value"),
-        )
         replace_partitions(
-            fresh.select(*schemas.MONTHLY_REVENUE_COLUMNS).unionByName(markers), self.mart_path, ("year_month",)
+            monthly_revenue_from_state(rows, self.rules).unionByName(_mart_markers(spark, mart_months)),
+            self.mart_path,
+            ("year_month",),
         )
 
     def full_refresh(self, raw: DataFrame) -> None:
         """Rebuild state and mart from all raw rows, replacing whatever was stored."""
         newest = versions.newest_versions(raw.select(*schemas.RAW_ORDER_COLUMNS))
-        replace_table(
-            newest.withColumn("order_month", order_month(F.col("order_date"))), self.state_path, ("order_month",)
-        )
-        staged = staging.stage_newest(self.state(), self.rules)
-        enriched = enrichment.enrich_orders(staged, self.customers, self.rules)
-        replace_table(
-            marts.monthly_revenue(enrichment.valid_orders(enriched)).select(*schemas.MONTHLY_REVENUE_COLUMNS),
-            self.mart_path,
-            ("year_month",),
-        )
+        replace_table(with_country(newest, self.customers, self.rules), self.state_path, ("order_month",))
+        state = _read_or_empty(self.spark, self.state_path, STATE_SCHEMA).where(F.col("order_id").isNotNull())
+        replace_table(monthly_revenue_from_state(state, self.rules), self.mart_path, ("year_month",))
 
 
-def _read_or_empty_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).json(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def _mart_markers(spark: SparkSession, months: list[str]) -> DataFrame:
+    """One empty row per month, so a month partition is replaced even when it has no rows."""
+    return spark.createDataFrame([(m,) for m in months], "year_month string").select(
+        F.lit(None).cast("string").alias("country"),
+        "year_month",
+        F.lit(None).cast("double").alias("total_revenue"),
+        F.lit(None).cast("long").alias("order_count"),
+        F.lit(None).cast("double").alias("avg_order_value"),
+    )
 
 
 def backfill_months(
@@ -308,14 +361,7 @@ def backfill_months(
     fresh = marts.monthly_revenue(valid.where(F.col("year_month").isin(months))).select(
         *schemas.MONTHLY_REVENUE_COLUMNS
     )
-    markers = spark.createDataFrame([(m,) for m in months], "year_month string").select(
-        F.lit(None).cast("string").alias("country"),
-        "year_month",
-        F.lit(None).cast("double").alias("total_revenue"),
-        F.lit(None).cast("long").alias("order_count"),
-        F.lit(None).cast("double").alias("avg_order_value"),
-    )
-    replace_partitions(fresh.unionByName(markers), mart_path, ("year_month",))
+    replace_partitions(fresh.unionByName(_mart_markers(spark, months)), mart_path, ("year_month",))
 
 
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:

@@ -33,9 +33,19 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small groups (few files per
+    partition) and split an oversized partition over several tasks, so a month holding
+    a large share of the rows is never written by a single task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write df as the whole new content of the Parquet table at path."""
-    writer = df.write.mode("overwrite")
+    writer = balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -44,7 +54,8 @@ def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
 def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
     """Overwrite only the partitions present in df; all other partitions stay as they are."""
     (
-        df.write.mode("overwrite")
+        balanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
