@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tidemark import schemas
 from tidemark.sources.storage import replace_table
 
+NEVER_IN_TEXT = "\u0000"
 ORDER_FILE_COLUMNS = [c for c in schemas.RAW_ORDER_COLUMNS if c not in ("source_file", "loaded_at")]
 
 
@@ -21,9 +22,13 @@ def read_landed(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
+        # An unquoted empty field is null; with the default null marker (empty text) a
+        # quoted empty field would become null too, so the marker is a character that
+        # never occurs in delivered text, and "" stays empty text.
         return (
             spark.read.schema(schema)
             .option("header", True)
+            .option("nullValue", NEVER_IN_TEXT)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
             .option("multiLine", True)
