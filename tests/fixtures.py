@@ -58,3 +58,26 @@ def raw_orders(spark, batches=(1, 2)):
 
 def raw_customers(spark):
     return spark.createDataFrame(CUSTOMERS, schemas.RAW_CUSTOMERS)
+
+PRODUCTS = [
+    ("p1", " Trail shoe ", "Sports ", "42.50"),
+    ("p2", "Desk lamp", "Home", "19,99"),
+    ("p3", "Cable", None, "N/A"),
+    ("p4", "", "Home", "-5.00"),
+    ("p5", "Notebook", "  ", ""),
+    ("p6", "Chair", "Home", None),
+    ("p7", "Kettle", "Home", "2000.00"),
+]
+
+
+def write_tables(spark, folder: str) -> None:
+    """The hand-written rows as a folder of raw tables, spread over several load days."""
+    rows = []
+    for i, row in enumerate(order_rows()):
+        loaded = row[-1] + dt.timedelta(days=i % 4, hours=i % 3)
+        rows.append((*row[:-1], loaded))
+    # Delivered twice: identical in every column.
+    rows.append(rows[0])
+    spark.createDataFrame(rows, schemas.RAW_ORDERS).write.parquet(f"{folder}/raw_orders.parquet")
+    spark.createDataFrame(CUSTOMERS, schemas.RAW_CUSTOMERS).write.parquet(f"{folder}/raw_customers.parquet")
+    spark.createDataFrame(PRODUCTS, schemas.RAW_PRODUCTS).write.parquet(f"{folder}/raw_products.parquet")

@@ -12,8 +12,8 @@ from tidemark.operators import reference_sql
 from conftest import data_dir
 from helpers import assert_matches_sql, duck
 
-# Jobs run on every table folder; the per-day incremental job runs hundreds of
-# batches and is checked on the smallest tables only.
+# The per-day incremental job runs one refresh per load day (hundreds on these
+# tables); it is checked on the hand-written table folder instead.
 LONG_RUNNING = {"monthly_revenue_incremental"}
 JOBS = [n for n in reference_sql.available() if hasattr(jobs, n)]
 
@@ -21,8 +21,8 @@ JOBS = [n for n in reference_sql.available() if hasattr(jobs, n)]
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_reference_sql(spark, name, folder):
-    if name in LONG_RUNNING and folder != "sf0.001":
-        pytest.skip("long-running job: checked on sf0.001")
+    if name in LONG_RUNNING:
+        pytest.skip("one refresh per load day: checked in test_jobs_on_fixture")
     path = data_dir(folder)
     df = getattr(jobs, name)(spark, path)
     assert_matches_sql(df, duck(path), reference_sql.statement(name))

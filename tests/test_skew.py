@@ -20,11 +20,12 @@ def test_repeat_rows_is_exact_for_small_and_large_counts(spark):
 
 
 def test_hot_keys_has_a_size_bound(spark):
-    rows = [("hot", i) for i in range(600)] + [(f"k{i}", i) for i in range(400)]
+    rows = [("hot", i) for i in range(600)] + [(f"k{i}", i) for i in range(400)] + [(f"r{i % 50}", i) for i in range(500)]
     df = spark.createDataFrame(rows, "key string, v long")
-    assert [r.key for r in hot_keys(df, "key", 4).collect()] == ["hot"]
-    # No key can exceed 1/max_hot_keys of the rows more than max_hot_keys times.
-    assert hot_keys(df, "key", 1000).count() < 1000
+    assert [r.key for r in hot_keys(df, "key", 1).collect()] == ["hot"]
+    assert hot_keys(df, "key", 8).count() == 8
+    # Keys seen once are never heavy.
+    assert hot_keys(df, "key", 1000).count() == 51
 
 
 def test_lookup_join_equals_plain_left_join(spark):

@@ -1,9 +1,14 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
 One bulk buyer may place a third of all orders. A plain shuffle join sends all of
-that buyer's orders to one task. Here the few heavy keys are found first; their
-matching dimension rows are provably few and are broadcast, so heavy-key facts join
-where they are, and only the remaining facts are shuffled against the dimension.
+that buyer's orders to one task. Here the most frequent keys are found first; their
+matching dimension rows are at most a fixed number and are broadcast, so heavy-key
+facts join where they are, and only the remaining facts are shuffled against the
+dimension.
+
+For small inputs, such as one incremental batch, the extra pass costs more than it
+saves; there the join is left to adaptive execution, whose skew-join handling splits
+an oversized shuffle partition of the fact side across tasks at run time.
 """
 
 from __future__ import annotations
@@ -11,19 +16,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is heavy when it holds more than 1/MAX_HOT_KEYS of the rows, so there are
-# fewer than MAX_HOT_KEYS heavy keys: a size bound that makes broadcasting them safe.
+# The heavy keys are the MAX_HOT_KEYS most frequent ones: any key holding more than
+# 1/MAX_HOT_KEYS of the rows is among them, and there are never more than that many,
+# a size bound that makes broadcasting their dimension rows safe.
 MAX_HOT_KEYS = 64
 
 
 def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Non-null keys holding more than 1/max_hot_keys of df's rows (fewer than max_hot_keys)."""
-    total = df.select(F.count(F.lit(1))).scalar()
+    """The max_hot_keys most frequent non-null keys of df (keys seen once never count).
+
+    Counted with a map-side combined aggregate; each task keeps only its own top keys
+    before the final merge.
+    """
     return (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") * max_hot_keys > total)
+        .where(F.col("_rows") > 1)
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(max_hot_keys)
         .select(key)
     )
 
@@ -34,13 +45,17 @@ def lookup_join(
     key: str,
     hot_source: DataFrame | None = None,
     max_hot_keys: int = MAX_HOT_KEYS,
+    split_heavy_keys: bool = True,
 ) -> DataFrame:
     """Left join facts to dim, which holds at most one row per key.
 
     hot_source is where heavy keys are counted (by default facts itself); any frame
     with the key column works, since the split only decides how rows travel, never
     which rows match. Facts with a null or unmatched key keep null dim columns.
+    With split_heavy_keys off it is a plain left join, balanced by adaptive execution.
     """
+    if not split_heavy_keys:
+        return facts.join(dim, key, "left")
     hot = F.broadcast(hot_keys(hot_source if hot_source is not None else facts.select(key), key, max_hot_keys))
     hot_dim = dim.join(hot, key, "left_semi")
     heavy = facts.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key, "left")

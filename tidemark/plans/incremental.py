@@ -120,10 +120,12 @@ STATE_SCHEMA = T.StructType(
 STATE_COLUMNS = STATE_SCHEMA.fieldNames()
 
 
-def with_country(newest_raw: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def with_country(
+    newest_raw: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES, split_heavy_keys: bool = True
+) -> DataFrame:
     """State rows from newest raw versions: add country, has_customer and order_month."""
     lookup = enrichment.customer_countries(customers, rules)
-    joined = lookup_join(newest_raw, lookup, "customer_id")
+    joined = lookup_join(newest_raw, lookup, "customer_id", split_heavy_keys=split_heavy_keys)
     return joined.select(
         *schemas.RAW_ORDER_COLUMNS,
         F.coalesce("customer_country", F.lit(rules.unknown_country)).alias("country"),
@@ -262,54 +264,72 @@ class MonthlyRevenueStore:
     def _prepare(self, batch: DataFrame, batch_id: str) -> None:
         """Write the new content of every month the batch affects to its staging folder.
 
-        One job: the touched orders' stored versions and the winners decide the affected
-        months, whose kept rows, winners and an empty marker row per month are written.
+        The touched orders, one row each with the winning version and the stored version
+        and its month, come from one map-side combined aggregate over the stored and
+        arriving versions and are computed once. The staged months are the kept stored
+        rows, the winners (joined with customers) and an empty marker row per affected
+        month.
         """
+        spark = self.spark
         rows = batch.select(*schemas.RAW_ORDER_COLUMNS)
-        if self.keep_quarantine:
-            arriving = versions.distinct_rows(rows)
-        else:
-            arriving = rows.select(versions.row_struct().alias("row"))
-        keys = arriving.select(F.col("row.order_id").alias("order_id")).distinct()
-        state = _read_or_empty(self.spark, self.state_path, STATE_SCHEMA)
-        stored = (
-            state.where(F.col("order_id").isNotNull())
-            .join(keys, "order_id", "left_semi")
-            .select(versions.row_struct().alias("row"))
+        arriving = rows.select(versions.row_struct().alias("row"), F.lit(None).cast("string").alias("stored_month"))
+        keys = rows.select("order_id").distinct()
+        state = _read_or_empty(spark, self.state_path, STATE_SCHEMA).where(F.col("order_id").isNotNull())
+        stored = state.join(keys, "order_id", "left_semi").select(
+            versions.row_struct().alias("row"), F.col("order_month").alias("stored_month")
+        )
+        candidates = stored.unionByName(arriving)
+        touched = candidates.groupBy(F.col("row.order_id").alias("order_id")).agg(
+            F.max(versions.rank_key(F.col("row")))["row"].alias("winner"),
+            F.max(F.when(F.col("stored_month").isNotNull(), F.col("row"))).alias("stored_row"),
+            F.max("stored_month").alias("stored_month"),
+        )
+        # Kept in memory for the writes below, which refer to it several times; a lost
+        # block is recomputed from the batch and the unchanged state files.
+        touched = touched.persist()
+        # One batch is small next to the state: its customer lookup is a plain join,
+        # left to adaptive execution's skew handling.
+        winners = with_country(
+            touched.select(*versions.unpack("winner")), self.customers, self.rules, split_heavy_keys=False
+        )
+        affected = (
+            winners.select("order_month")
+            .unionByName(touched.where(F.col("stored_month").isNotNull()).select(F.col("stored_month").alias("order_month")))
+            .distinct()
         )
-        winners = versions.newest_rows(stored.unionByName(arriving.select("row")))
-        month_of = order_month(F.col("row.order_date")).alias("order_month")
-        affected = stored.select(month_of).unionByName(winners.select(month_of)).distinct()
         kept = (
-            state.where(F.col("order_id").isNotNull())
-            .join(affected, "order_month", "left_semi")
-            .join(keys, "order_id", "left_anti")
+            state.join(affected, "order_month", "left_semi")
+            .join(touched.select("order_id"), "order_id", "left_anti")
             .select(*STATE_COLUMNS)
         )
-        new_rows = with_country(winners.select(*versions.unpack()), self.customers, self.rules)
         markers = affected.select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields if f.name != "order_month"],
             "order_month",
         )
-        replace_table(kept.unionByName(new_rows).unionByName(markers), self._staging(batch_id), ("order_month",))
         if self.keep_quarantine:
-            self._write_superseded(arriving, stored, winners, batch_id)
+            self._write_superseded(rows, touched, batch_id)
+        replace_table(kept.unionByName(winners.select(*STATE_COLUMNS)).unionByName(markers), self._staging(batch_id), ("order_month",))
+        touched.unpersist()
 
-    def _write_superseded(self, arriving: DataFrame, stored: DataFrame, winners: DataFrame, batch_id: str) -> None:
+    def _write_superseded(self, rows: DataFrame, touched: DataFrame, batch_id: str) -> None:
         """Rows this batch rejects: every arriving copy except a winning one, and stored
         versions that lost. Written under the batch id, so a rerun replaces, never adds."""
-        win = winners.select("row", F.lit(True).alias("wins"))
-        stored_won = stored.join(win, "row", "left_semi").select(F.col("row.order_id").alias("oid"))
-        arriving_marked = arriving.join(win, "row", "left").join(
-            stored_won, F.col("row.order_id") == F.col("oid"), "left"
+        arriving = versions.distinct_rows(rows).select(F.col("row.order_id").alias("order_id"), "row", "copies")
+        verdict = touched.select(
+            "order_id",
+            "winner",
+            F.coalesce(F.col("stored_row") == F.col("winner"), F.lit(False)).alias("stored_won"),
+        )
+        judged = lookup_join(arriving, verdict, "order_id", split_heavy_keys=False)
+        keep_one = (F.col("row") == F.col("winner")) & ~F.col("stored_won")
+        rejected_arrivals = judged.select("row", (F.col("copies") - keep_one.cast("long")).alias("n"))
+        lost_stored = touched.where(F.col("stored_row").isNotNull() & (F.col("stored_row") != F.col("winner"))).select(
+            F.col("stored_row").alias("row"), F.lit(1).cast("long").alias("n")
         )
-        keep_one = F.coalesce(F.col("wins"), F.lit(False)) & F.col("oid").isNull()
-        rejected_arrivals = arriving_marked.select("row", (F.col("copies") - keep_one.cast("long")).alias("n"))
-        lost_stored = stored.join(win, "row", "left_anti").select("row", F.lit(1).cast("long").alias("n"))
-        rows = versions.repeat_rows(rejected_arrivals.unionByName(lost_stored), "n").select(
+        superseded = versions.repeat_rows(rejected_arrivals.unionByName(lost_stored), "n").select(
             *versions.unpack(), F.lit(batch_id).alias("batch_id")
         )
-        replace_partitions(rows, self.superseded_path, ("batch_id",))
+        replace_partitions(superseded, self.superseded_path, ("batch_id",))
 
     def _finish(self, batch_id: str) -> None:
         """Replace the affected month partitions of the state and recompute their mart rows."""
