@@ -266,13 +266,15 @@ def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
 def quality_check_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the check suite over staged orders and the rebuilt mart; keep failing rows.
 
-    Returns the report, one row per check. The run has failed when any check at
-    severity 'error' did not pass (see checks.failed_error_checks).
+    Staged orders and the mart are written first, so every check reads tables instead
+    of recomputing the deduplication. Returns the report, one row per check; the run
+    has failed when any check at severity 'error' did not pass.
     """
     warehouse = build.Warehouse(fresh_folder(spark, "quality_check_run"))
     raw_customers = tables.raw_customers(spark, folder)
-    staged = _staged(spark, folder)
-    mart = marts.monthly_revenue(_valid(spark, folder))
+    staged, _ = build.stage_orders(spark, tables.raw_orders(spark, folder), warehouse, RULES)
+    enriched = enrichment.enrich_orders(staged, raw_customers, RULES, hot_source=staged.select("customer_id"))
+    mart = build.publish(spark, marts.monthly_revenue(enrichment.valid_orders(enriched)), warehouse, "marts", "fct_monthly_revenue")
     return build.run_check_suite(spark, staged, raw_customers, mart, warehouse)
 
 

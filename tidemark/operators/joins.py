@@ -3,8 +3,8 @@
 One bulk buyer may place a third of all orders. A plain shuffle join sends all of
 that buyer's orders to one task. Here the most frequent keys are found first; their
 matching dimension rows are at most a fixed number and are broadcast, so heavy-key
-facts join where they are, and only the remaining facts are shuffled against the
-dimension.
+facts get their dimension columns where they are, and in the one shuffle join that
+serves all other keys they travel under salted keys, spread over every task.
 
 For small inputs, such as one incremental batch, the extra pass costs more than it
 saves; there the join is left to adaptive execution, whose skew-join handling splits
@@ -47,17 +47,40 @@ def lookup_join(
     max_hot_keys: int = MAX_HOT_KEYS,
     split_heavy_keys: bool = True,
 ) -> DataFrame:
-    """Left join facts to dim, which holds at most one row per key.
+    """Left join facts to dim, which holds at most one row per key, in one pass over facts.
 
-    hot_source is where heavy keys are counted (by default facts itself); any frame
-    with the key column works, since the split only decides how rows travel, never
-    which rows match. Facts with a null or unmatched key keep null dim columns.
+    Facts with a heavy key take their dim columns from a broadcast of the heavy keys'
+    dim rows (at most max_hot_keys rows). The remaining facts join dim through one
+    shuffle; heavy-key and null-key facts enter that shuffle under a salted key that
+    matches nothing, so they spread over all tasks instead of piling into one.
+
+    hot_source is where heavy keys are counted (by default facts itself; a cheap scan of
+    the key column is better when facts are expensive to compute). Any frame with the
+    key column works: the split decides how rows travel, never which rows match.
     With split_heavy_keys off it is a plain left join, balanced by adaptive execution.
     """
     if not split_heavy_keys:
         return facts.join(dim, key, "left")
-    hot = F.broadcast(hot_keys(hot_source if hot_source is not None else facts.select(key), key, max_hot_keys))
-    hot_dim = dim.join(hot, key, "left_semi")
-    heavy = facts.join(hot, key, "left_semi").join(F.broadcast(hot_dim), key, "left")
-    light = facts.join(hot, key, "left_anti").join(dim, key, "left")
-    return heavy.unionByName(light)
+    spark = facts.sparkSession
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(hot_source if hot_source is not None else facts.select(key), key, max_hot_keys)
+    dim_columns = [c for c in dim.columns if c != key]
+    heavy_dim = dim.join(F.broadcast(hot), key, "left_semi").select(
+        key, F.lit(True).alias("_heavy"), *[F.col(c).alias(f"_heavy_{c}") for c in dim_columns]
+    )
+    marked = facts.join(F.broadcast(heavy_dim), key, "left")
+    salt = F.when(
+        F.col("_heavy").isNotNull() | F.col(key).isNull(),
+        F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(spread)) + 1,
+    ).otherwise(F.lit(0))
+    probe = marked.withColumn("_salt", salt)
+    light_dim = dim.select(*[F.col(c).alias(f"_light_{c}") for c in dim.columns], F.lit(0).alias("_dim_salt"))
+    joined = probe.join(
+        light_dim,
+        (probe[key] == light_dim[f"_light_{key}"]) & (probe["_salt"] == light_dim["_dim_salt"]),
+        "left",
+    )
+    return joined.select(
+        *[F.col(c) for c in facts.columns],
+        *[F.coalesce(F.col(f"_heavy_{c}"), F.col(f"_light_{c}")).alias(c) for c in dim_columns],
+    )

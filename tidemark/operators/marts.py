@@ -41,24 +41,24 @@ def monthly_revenue(valid: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_rollup(valid: DataFrame, all_label: str = "ALL") -> DataFrame:
-    """Monthly revenue with subtotals per country, per month and overall ('ALL')."""
-    agg = valid.rollup("country", "year_month").agg(
+    """Monthly revenue with subtotals per country, per month and overall ('ALL').
+
+    One cube over (country, year_month) gives all four grouping levels in a single
+    aggregation; grouping() tells a subtotal from a real value.
+    """
+    agg = valid.cube("country", "year_month").agg(
         _revenue().alias("revenue"),
         F.count(F.lit(1)).alias("order_count"),
         F.grouping("country").alias("g_country"),
         F.grouping("year_month").alias("g_month"),
     )
-    by_month = valid.groupBy("year_month").agg(
-        _revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count")
-    )
     labelled = agg.select(
         F.when(F.col("g_country") == 1, F.lit(all_label)).otherwise(F.col("country")).alias("country"),
         F.when(F.col("g_month") == 1, F.lit(all_label)).otherwise(F.col("year_month")).alias("year_month"),
         "revenue",
         "order_count",
     )
-    months = by_month.select(F.lit(all_label).alias("country"), "year_month", "revenue", "order_count")
-    return _with_average(labelled.unionByName(months))
+    return _with_average(labelled)
 
 
 def daily_revenue(valid: DataFrame) -> DataFrame:

@@ -121,17 +121,23 @@ def orders_quarantine(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     of the newest counts once as newest, once superseded); otherwise the newest
     version's date problem. Staged plus quarantined rows equal the raw rows.
     """
-    counted = quarantine_counts(versions.marked_versions(raw), rules)
-    return versions.repeat_rows(counted, "rows").select(*versions.unpack(), "reason")
+    return quarantine_from_marked(versions.marked_versions(raw), rules)
+
+
+def staged_from_marked(marked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Staged orders from distinct raw rows marked by version (see versions.marked_versions)."""
+    return stage_newest(marked.where("is_newest").select(*versions.unpack()), rules)
+
+
+def quarantine_from_marked(marked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Quarantined raw rows from distinct raw rows marked by version."""
+    return versions.repeat_rows(quarantine_counts(marked, rules), "rows").select(*versions.unpack(), "reason")
 
 
 def stage_orders_with_quarantine(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> tuple[DataFrame, DataFrame]:
     """Staged orders and quarantined rows from one marking of the raw versions."""
     marked = versions.marked_versions(raw)
-    newest = marked.where("is_newest").select(*versions.unpack())
-    staged = stage_newest(newest, rules)
-    quarantine = versions.repeat_rows(quarantine_counts(marked, rules), "rows").select(*versions.unpack(), "reason")
-    return staged, quarantine
+    return staged_from_marked(marked, rules), quarantine_from_marked(marked, rules)
 
 
 def null_amount_policy(staged: DataFrame, policy: str, default: float = 0.0) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators import checks, enrichment, marts, staging
+from tidemark.operators import checks, enrichment, marts, staging, versions
 from tidemark.rules import DEFAULT_RULES, Rules
 from tidemark.sources import files
 from tidemark.sources.storage import replace_table
@@ -42,10 +42,17 @@ def publish(
 def stage_orders(
     spark: SparkSession, raw: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES
 ) -> tuple[DataFrame, DataFrame]:
-    """Write staged orders and the quarantine; staged plus quarantined rows equal raw rows."""
-    staged, quarantine = staging.stage_orders_with_quarantine(raw, rules)
-    staged_t = publish(spark, staged, warehouse, "staging", "stg_orders")
-    quarantine_t = publish(spark, quarantine, warehouse, "staging", "orders_quarantine")
+    """Write staged orders and the quarantine; staged plus quarantined rows equal raw rows.
+
+    The distinct raw rows, marked with their copies and whether they are their order's
+    newest version, are written once; both outputs are derived from that table, so
+    the deduplication runs once and the two writes never recompute the raw input.
+    """
+    marked = publish(spark, versions.marked_versions(raw), warehouse, "staging", "order_versions")
+    staged_t = publish(spark, staging.staged_from_marked(marked, rules), warehouse, "staging", "stg_orders")
+    quarantine_t = publish(
+        spark, staging.quarantine_from_marked(marked, rules), warehouse, "staging", "orders_quarantine"
+    )
     return staged_t, quarantine_t
 
 
