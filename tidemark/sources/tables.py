@@ -13,7 +13,20 @@ from tidemark import schemas
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Parquet file or folder; with a schema, columns are read under exactly that schema."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+    return spread(reader.parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """df spread over every core when its scan yields fewer partitions than that.
+
+    A table landed as one file with one row group is read by a single task, and all
+    parsing and map-side aggregation after it would run there. Large inputs scan in
+    far more splits than there are cores and are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def table_path(folder: str, name: str) -> str:
