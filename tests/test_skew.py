@@ -73,3 +73,33 @@ def test_newest_version_ignores_arrival_order(spark):
     raw = fixtures.raw_orders(spark)
     shuffled = raw.repartition(7).sortWithinPartitions(F.rand(3))
     assert_same_rows(rows_of(versions.newest_versions(raw)), rows_of(versions.newest_versions(shuffled)))
+
+
+def _window_transitions(raw):
+    """Brute force: pair consecutive distinct versions with a window over each whole order."""
+    distinct = versions.distinct_rows(raw)
+    ordered = Window.partitionBy(F.col("row.order_id")).orderBy(versions.rank_key(F.col("row")))
+    pairs = distinct.select(F.lag(F.col("row.status")).over(ordered).alias("a"), F.col("row.status").alias("b"))
+    return {
+        (r.a, r.b): r.n
+        for r in pairs.where("a is not null and a != b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+
+
+def test_status_transitions_across_slices_of_a_hot_order(spark):
+    from tidemark.operators import profiles
+
+    # One order with many versions whose status alternates, cut into many slices.
+    loaded = fixtures.BATCH_1_LOADED
+    statuses = ["pending", "shipped", "refunded"]
+    rows = [
+        ("hot", "c1", "2024-01-05", statuses[(i // 7) % 3], f"{i}.00", "USD", "2024-01-06", "f.csv", loaded)
+        for i in range(700)
+    ] + fixtures.order_rows()
+    raw = spark.createDataFrame(rows, schemas.RAW_ORDERS)
+    want = _window_transitions(raw)
+    for slices in (1, 5, 16):
+        got = {(r.from_status, r.to_status): r.transitions for r in profiles.status_transitions(raw, slices).collect()}
+        assert got == want
+    # The hot order alone changes status every 7 versions.
+    assert sum(want.values()) == 99 + 1

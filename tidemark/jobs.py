@@ -173,6 +173,10 @@ def status_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return marts.status_mix_monthly(_enriched(spark, folder))
 
 
+def refund_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return marts.refund_rate_monthly(_enriched(spark, folder))
+
+
 def monthly_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return marts.monthly_revenue_rollup(_valid(spark, folder))
 
@@ -368,8 +372,12 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart from nothing by processing one batch per load day, in order."""
-    raw = tables.raw_orders(spark, folder)
+    """Build the mart from nothing by processing one batch per load day, in order.
+
+    Each day's rows are selected by a loaded_at range that the Parquet scan can use to
+    skip data; the load days themselves are the only values collected.
+    """
+    raw = tables.raw_orders(spark, folder, spread_out=False)
     store = incremental.MonthlyRevenueStore(
         spark, fresh_folder(spark, "monthly_revenue_incremental"), tables.raw_customers(spark, folder), RULES
     )

@@ -236,6 +236,18 @@ def status_mix_monthly(enriched: DataFrame) -> DataFrame:
     )
 
 
+def refund_rate_monthly(enriched: DataFrame, refunded_status: str = "refunded") -> DataFrame:
+    """Per country and month of staged orders: orders, refunded orders, refunded amount
+    (non-null amounts) and the share of orders whose newest status is a refund."""
+    refunded = F.col("status") == refunded_status
+    agg = enriched.groupBy("country", "year_month").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.count(F.when(refunded, F.lit(1))).alias("refunded_orders"),
+        F.coalesce(F.sum(F.when(refunded, F.col("total_amount"))), F.lit(0)).cast("double").alias("refunded_amount"),
+    )
+    return agg.withColumn("refund_rate", F.col("refunded_orders") / F.col("order_count"))
+
+
 def monthly_active_customers(valid: DataFrame) -> DataFrame:
     """Exact number of distinct ordering customers per country and month."""
     return valid.groupBy("country", "year_month").agg(F.count_distinct("customer_id").alias("active_customers"))

@@ -41,20 +41,36 @@ def order_version_history(raw: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(raw: DataFrame) -> DataFrame:
+def status_transitions(raw: DataFrame, slices: int | None = None) -> DataFrame:
     """Number of status changes between consecutive versions, per (from, to) pair.
 
-    Identical copies are collapsed first (map-side), then versions of each order are
-    paired in ranking order. Dropping a copy identical to its predecessor only removes
-    a pair with the same status on both sides, which is never counted.
+    Identical copies are collapsed first (map-side). Dropping a copy identical to its
+    predecessor only removes a pair with the same status on both sides, which is never
+    counted. The distinct versions are then range-partitioned by (order_id, rank), so an
+    order with very many versions is cut into slices held by different tasks: pairs
+    inside a slice come from a window over (order, slice), and the pair across each
+    slice boundary from the slices' first and last versions.
     """
-    distinct = versions.distinct_rows(raw).select("row")
-    ordered = Window.partitionBy(F.col("row.order_id")).orderBy(versions.rank_key(F.col("row")))
-    pairs = distinct.select(
-        F.lag(F.col("row.status")).over(ordered).alias("from_status"), F.col("row.status").alias("to_status")
+    n = slices or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = versions.distinct_rows(raw).select(
+        F.col("row.order_id").alias("order_id"),
+        versions.rank_key(F.col("row")).alias("rank"),
+        F.col("row.status").alias("status"),
+    )
+    sliced = distinct.repartitionByRange(n, "order_id", "rank").withColumn("slice", F.spark_partition_id())
+    within = Window.partitionBy("order_id", "slice").orderBy("rank")
+    inside = sliced.select(F.lag("status").over(within).alias("from_status"), F.col("status").alias("to_status"))
+    ends = sliced.groupBy("order_id", "slice").agg(
+        F.min(F.struct("rank", "status"))["status"].alias("first_status"),
+        F.max(F.struct("rank", "status"))["status"].alias("last_status"),
+    )
+    across = ends.select(
+        F.lag("last_status").over(Window.partitionBy("order_id").orderBy("slice")).alias("from_status"),
+        F.col("first_status").alias("to_status"),
     )
     return (
-        pairs.where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
+        inside.unionByName(across)
+        .where(F.col("from_status").isNotNull() & (F.col("from_status") != F.col("to_status")))
         .groupBy("from_status", "to_status")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )

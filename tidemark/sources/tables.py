@@ -10,10 +10,16 @@ from pyspark.sql.types import StructType
 from tidemark import schemas
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Parquet file or folder; with a schema, columns are read under exactly that schema."""
+def read_parquet(
+    spark: SparkSession, path: str, schema: StructType | None = None, spread_out: bool = True
+) -> DataFrame:
+    """Parquet file or folder; with a schema, columns are read under exactly that schema.
+
+    With spread_out, a scan of fewer splits than cores is spread over all of them.
+    """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return spread(reader.parquet(path))
+    df = reader.parquet(path)
+    return spread(df) if spread_out else df
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -34,13 +40,13 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
-def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, table_path(folder, "raw_orders"), schemas.RAW_ORDERS)
+def raw_orders(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:
+    return read_parquet(spark, table_path(folder, "raw_orders"), schemas.RAW_ORDERS, spread_out)
 
 
-def raw_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, table_path(folder, "raw_customers"), schemas.RAW_CUSTOMERS)
+def raw_customers(spark: SparkSession, folder: str, spread_out: bool = False) -> DataFrame:
+    return read_parquet(spark, table_path(folder, "raw_customers"), schemas.RAW_CUSTOMERS, spread_out)
 
 
 def raw_products(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, table_path(folder, "raw_products"), schemas.RAW_PRODUCTS)
+    return read_parquet(spark, table_path(folder, "raw_products"), schemas.RAW_PRODUCTS, spread_out=False)
