@@ -262,8 +262,13 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    raw = tables.raw_orders(spark, folder)
     return checks.relationships(
-        _staged(spark, folder), "customer_id", tables.raw_customers(spark, folder), "customer_id"
+        staging.stage_orders(raw, RULES),
+        "customer_id",
+        tables.raw_customers(spark, folder),
+        "customer_id",
+        hot_source=raw.select("customer_id"),
     ).select("order_id", "customer_id")
 
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import lookup_join
 from tidemark.rules import DEFAULT_RULES, Rules
 
 
@@ -48,13 +49,24 @@ def not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
 
 
-def relationships(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+def relationships(
+    child: DataFrame, col: str, parent: DataFrame, parent_col: str, hot_source: DataFrame | None = None
+) -> DataFrame:
     """Child rows whose non-null key matches no parent key (null keys belong to not_null).
 
-    The parent keys are reduced to distinct values before the anti join.
+    The parent keys are reduced to distinct values and looked up with the skew-safe
+    lookup join, so a child key held by a large share of rows (a bulk buyer's orders)
+    is never checked in one task.
     """
-    keys = parent.select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull()).distinct()
-    return child.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
+    keys = (
+        parent.select(F.col(parent_col).alias(col))
+        .where(F.col(col).isNotNull())
+        .distinct()
+        .withColumn("_parent_found", F.lit(True))
+    )
+    present = child.where(F.col(col).isNotNull())
+    looked_up = lookup_join(present, keys, col, hot_source=hot_source)
+    return looked_up.where(F.col("_parent_found").isNull()).drop("_parent_found")
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,11 @@ from tidemark import schemas
 
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: StructType | None = None, spread_out: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    spread_out: bool = True,
+    spread_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Parquet file or folder; with a schema, columns are read under exactly that schema.
 
@@ -19,20 +23,22 @@ def read_parquet(
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
-    return spread(df) if spread_out else df
+    return spread(df, spread_by) if spread_out else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """df spread over every core when its scan yields fewer partitions than that.
 
     A table landed as one file with one row group is read by a single task, and all
-    parsing and map-side aggregation after it would run there. Large inputs scan in
-    far more splits than there are cores and are left as they are.
+    parsing and map-side aggregation after it would run there. Such a scan is hashed
+    by `by` (round-robin without it), so a later aggregation or join on those columns
+    finds the rows already in place. Large inputs scan in far more splits than there
+    are cores and are left as they are, keeping map-side combining before any shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism, *by) if by else df.repartition(parallelism)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -41,7 +47,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def raw_orders(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:
-    return read_parquet(spark, table_path(folder, "raw_orders"), schemas.RAW_ORDERS, spread_out)
+    return read_parquet(spark, table_path(folder, "raw_orders"), schemas.RAW_ORDERS, spread_out, ("order_id",))
 
 
 def raw_customers(spark: SparkSession, folder: str, spread_out: bool = False) -> DataFrame:
