@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.functions.parsing import parse_amount, parse_date
 from tidemark.operators import staging, versions
 from tidemark.operators.joins import hot_keys, lookup_join
 
@@ -44,10 +45,10 @@ def _window_quarantine(raw):
     order = [F.col(c).desc_nulls_last() for c in ("u", "a", "loaded_at", "order_date", "status", "total_amount", "customer_id", "source_file")]
     ranked = raw.select(
         "*",
-        staging.parse_date("updated_at").alias("u"),
-        staging.parse_amount("total_amount").alias("a"),
+        parse_date("updated_at").alias("u"),
+        parse_amount("total_amount").alias("a"),
     ).withColumn("rn", F.row_number().over(Window.partitionBy("order_id").orderBy(*order)))
-    issue = staging.date_issue(staging.parse_date("order_date"))
+    issue = staging.date_issue(parse_date("order_date"))
     reason = F.when(F.col("rn") > 1, F.lit("superseded")).otherwise(issue)
     return ranked.select(*schemas.RAW_ORDER_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 

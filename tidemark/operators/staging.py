@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import clean_text, email_key, parse_amount, parse_date, utc_day
+from tidemark.functions.parsing import clean_text, email_key, parse_amount, parse_date
 from tidemark.operators import versions
 from tidemark.operators.joins import lookup_join
 from tidemark.rules import DEFAULT_RULES, Rules
@@ -197,10 +197,6 @@ def order_derived_fields(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> Dat
     )
 
 
-def load_day_column() -> Column:
-    return utc_day("loaded_at").alias("load_day")
-
-
 # ---------------------------------------------------------------- customers
 
 
