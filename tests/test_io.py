@@ -67,3 +67,13 @@ def test_ingest_replaces_instead_of_appending(spark, scratch):
     assert sorted(rows_of(second), key=str) == sorted(
         [("c1", " A@x.COM ", "US", "2024-01-01"), ("c2", "", None, "invalid_date"), ("c3", None, "DE", None)], key=str
     )
+
+
+def test_views_and_empty_relations_keep_their_types(spark):
+    from tidemark.sources.storage import empty_relation, publish_view
+
+    mart = empty_relation(spark, schemas.MONTHLY_REVENUE)
+    assert mart.isEmpty() and mart.schema == schemas.MONTHLY_REVENUE
+    view = publish_view(mart, "marts", "fct_monthly_revenue")
+    assert spark.sql(f"SELECT count(*) AS n FROM {view}").first().n == 0
+    assert spark.table(view).schema == schemas.MONTHLY_REVENUE

@@ -33,6 +33,21 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def publish_view(df: DataFrame, layer: str, name: str) -> str:
+    """Make df queryable from Spark SQL as the temporary view <layer>_<name>.
+
+    Nothing is stored; the view is resolved again by every query that reads it.
+    """
+    view = f"{layer}_{name}"
+    df.createOrReplaceTempView(view)
+    return view
+
+
+def empty_relation(spark: SparkSession, schema) -> DataFrame:
+    """A typed relation with no rows, e.g. the mart before its first refresh."""
+    return spark.createDataFrame([], schema)
+
+
 def balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Rows grouped by output partition before a partitioned write.
 
