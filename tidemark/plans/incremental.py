@@ -29,6 +29,7 @@ rules needs a full refresh).
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -307,8 +308,10 @@ class MonthlyRevenueStore:
             "order_month",
         )
         if self.keep_quarantine:
+            # Before the staging write: its completion marks the batch ready to apply.
             self._write_superseded(rows, touched, batch_id)
-        replace_table(kept.unionByName(winners.select(*STATE_COLUMNS)).unionByName(markers), self._staging(batch_id), ("order_month",))
+        staged = kept.unionByName(winners.select(*STATE_COLUMNS)).unionByName(markers)
+        replace_table(staged, self._staging(batch_id), ("order_month",))
         touched.unpersist()
 
     def _write_superseded(self, rows: DataFrame, touched: DataFrame, batch_id: str) -> None:
@@ -332,7 +335,11 @@ class MonthlyRevenueStore:
         replace_partitions(superseded, self.superseded_path, ("batch_id",))
 
     def _finish(self, batch_id: str) -> None:
-        """Replace the affected month partitions of the state and recompute their mart rows."""
+        """Replace the affected month partitions of the state and recompute their mart rows.
+
+        Both writes read only the staged batch, so they run as two concurrent jobs; if
+        either fails, a restart applies both again from the same staged content.
+        """
         spark = self.spark
         staged_state = spark.read.schema(STATE_SCHEMA).parquet(self._staging(batch_id))
         months = sorted(
@@ -340,16 +347,15 @@ class MonthlyRevenueStore:
         )
         if not months:
             return
-        replace_partitions(staged_state, self.state_path, ("order_month",))
+        writes = [lambda: replace_partitions(staged_state, self.state_path, ("order_month",))]
         mart_months = [m for m in months if m in self._valid_months]
-        if not mart_months:
-            return
-        rows = staged_state.where(F.col("order_id").isNotNull() & F.col("order_month").isin(mart_months))
-        replace_partitions(
-            monthly_revenue_from_state(rows, self.rules).unionByName(_mart_markers(spark, mart_months)),
-            self.mart_path,
-            ("year_month",),
-        )
+        if mart_months:
+            rows = staged_state.where(F.col("order_id").isNotNull() & F.col("order_month").isin(mart_months))
+            fresh = monthly_revenue_from_state(rows, self.rules).unionByName(_mart_markers(spark, mart_months))
+            writes.append(lambda: replace_partitions(fresh, self.mart_path, ("year_month",)))
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            for done in [pool.submit(w) for w in writes]:
+                done.result()
 
     def full_refresh(self, raw: DataFrame) -> None:
         """Rebuild state and mart from all raw rows, replacing whatever was stored."""
