@@ -141,7 +141,7 @@ def product_catalog_profile(raw_products: DataFrame, unknown: str = "UNKNOWN") -
             F.count(F.when(price.isNull() | (price <= 0), F.lit(1))).alias("bad_price_count"),
             F.min(good).cast("double").alias("min_price"),
             F.max(good).cast("double").alias("max_price"),
-            (F.sum(good).cast("double") / F.count(good)).alias("avg_price"),
+            F.try_divide(F.sum(good).cast("double"), F.count(good)).alias("avg_price"),
         )
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import checks, enrichment, marts, staging, versions
 from tidemark.rules import DEFAULT_RULES, Rules
+from tidemark.plans.steps import run_concurrently
 from tidemark.sources import files
 from tidemark.sources.storage import replace_table
 
@@ -49,9 +50,11 @@ def stage_orders(
     the deduplication runs once and the two writes never recompute the raw input.
     """
     marked = publish(spark, versions.marked_versions(raw), warehouse, "staging", "order_versions")
-    staged_t = publish(spark, staging.staged_from_marked(marked, rules), warehouse, "staging", "stg_orders")
-    quarantine_t = publish(
-        spark, staging.quarantine_from_marked(marked, rules), warehouse, "staging", "orders_quarantine"
+    staged_t, quarantine_t = run_concurrently(
+        lambda: publish(spark, staging.staged_from_marked(marked, rules), warehouse, "staging", "stg_orders"),
+        lambda: publish(
+            spark, staging.quarantine_from_marked(marked, rules), warehouse, "staging", "orders_quarantine"
+        ),
     )
     return staged_t, quarantine_t
 
@@ -111,15 +114,17 @@ def full_build(
     failing check at severity 'error' marks the run failed: with fail_on_error it
     raises ChecksFailed after everything is written; otherwise the result says so.
     """
-    raw_orders, _ = files.ingest(spark, orders_source, schemas.RAW_ORDERS, warehouse.path("raw", "orders"), fmt)
-    raw_customers, _ = files.ingest(
-        spark, customers_source, schemas.RAW_CUSTOMERS, warehouse.path("raw", "customers"), fmt
+    (raw_orders, _), (raw_customers, _), (raw_products, _) = run_concurrently(
+        lambda: files.ingest(spark, orders_source, schemas.RAW_ORDERS, warehouse.path("raw", "orders"), fmt),
+        lambda: files.ingest(spark, customers_source, schemas.RAW_CUSTOMERS, warehouse.path("raw", "customers"), fmt),
+        lambda: files.ingest(spark, products_source, schemas.RAW_PRODUCTS, warehouse.path("raw", "products"), fmt),
     )
-    raw_products, _ = files.ingest(spark, products_source, schemas.RAW_PRODUCTS, warehouse.path("raw", "products"), fmt)
 
-    staged, _ = stage_orders(spark, raw_orders, warehouse, rules)
-    publish(spark, staging.stage_customers(raw_customers), warehouse, "staging", "stg_customers")
-    publish(spark, staging.stage_products(raw_products), warehouse, "staging", "stg_products")
+    (staged, _), _, _ = run_concurrently(
+        lambda: stage_orders(spark, raw_orders, warehouse, rules),
+        lambda: publish(spark, staging.stage_customers(raw_customers), warehouse, "staging", "stg_customers"),
+        lambda: publish(spark, staging.stage_products(raw_products), warehouse, "staging", "stg_products"),
+    )
 
     enriched = publish(
         spark,
@@ -128,11 +133,13 @@ def full_build(
         "intermediate",
         "int_orders_enriched",
     )
-    mart = build_monthly_revenue(spark, enriched, warehouse)
     valid = enrichment.valid_orders(enriched)
-    publish(spark, marts.rolling_revenue(valid, 30), warehouse, "marts", "fct_rolling_revenue_30d")
-    publish(spark, marts.month_over_month(valid), warehouse, "marts", "fct_mom_revenue_growth")
-    publish(spark, marts.cohort_activity(valid), warehouse, "marts", "fct_cohort_activity")
+    mart, _, _, _ = run_concurrently(
+        lambda: build_monthly_revenue(spark, enriched, warehouse),
+        lambda: publish(spark, marts.rolling_revenue(valid, 30), warehouse, "marts", "fct_rolling_revenue_30d"),
+        lambda: publish(spark, marts.month_over_month(valid), warehouse, "marts", "fct_mom_revenue_growth"),
+        lambda: publish(spark, marts.cohort_activity(valid), warehouse, "marts", "fct_cohort_activity"),
+    )
 
     report = run_check_suite(spark, staged, raw_customers, mart, warehouse)
     passed = checks.failed_error_checks(report).isEmpty()
@@ -168,8 +175,11 @@ def run_check_suite(
     suite = standard_checks(staged, raw_customers, mart)
     if warehouse is None:
         return checks.check_report(suite)
-    kept = []
-    for check in suite:
-        rows = publish(spark, check.violations(), warehouse, "checks", f"failures_{check.name}")
-        kept.append(checks.Check(check.name, lambda rows=rows: rows, check.severity))
+    failing = run_concurrently(
+        *[
+            (lambda check=check: publish(spark, check.violations(), warehouse, "checks", f"failures_{check.name}"))
+            for check in suite
+        ]
+    )
+    kept = [checks.Check(c.name, lambda rows=rows: rows, c.severity) for c, rows in zip(suite, failing)]
     return publish(spark, checks.check_report(kept), warehouse, "checks", "report")

@@ -29,7 +29,6 @@ rules needs a full refresh).
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -41,6 +40,7 @@ from tidemark import schemas
 from tidemark.functions.parsing import month_label, parse_amount, parse_date
 from tidemark.operators import enrichment, marts, staging, versions
 from tidemark.operators.joins import lookup_join
+from tidemark.plans.steps import run_concurrently
 from tidemark.rules import DEFAULT_RULES, Rules
 from tidemark.sources.storage import replace_partitions, replace_table
 
@@ -353,9 +353,7 @@ class MonthlyRevenueStore:
             rows = staged_state.where(F.col("order_id").isNotNull() & F.col("order_month").isin(mart_months))
             fresh = monthly_revenue_from_state(rows, self.rules).unionByName(_mart_markers(spark, mart_months))
             writes.append(lambda: replace_partitions(fresh, self.mart_path, ("year_month",)))
-        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            for done in [pool.submit(w) for w in writes]:
-                done.result()
+        run_concurrently(*writes)
 
     def full_refresh(self, raw: DataFrame) -> None:
         """Rebuild state and mart from all raw rows, replacing whatever was stored."""
