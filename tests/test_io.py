@@ -77,3 +77,13 @@ def test_views_and_empty_relations_keep_their_types(spark):
     view = publish_view(mart, "marts", "fct_monthly_revenue")
     assert spark.sql(f"SELECT count(*) AS n FROM {view}").first().n == 0
     assert spark.table(view).schema == schemas.MONTHLY_REVENUE
+
+
+def test_ingest_records_the_rows_read(spark, scratch):
+    source = os.path.join(scratch, "source")
+    spark.createDataFrame([("p1", "A", "Home", "1.00"), ("p2", None, None, None)], schemas.RAW_PRODUCTS).write.parquet(source)
+    log = os.path.join(scratch, "load_log")
+    files.ingest(spark, source, schemas.RAW_PRODUCTS, os.path.join(scratch, "raw"), load_log=log)
+    files.ingest(spark, source, schemas.RAW_PRODUCTS, os.path.join(scratch, "raw"), load_log=log)
+    entries = spark.read.parquet(os.path.join(log, "*")).collect()
+    assert [e.rows_read for e in entries] == [2, 2]

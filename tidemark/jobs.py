@@ -292,20 +292,38 @@ def quality_check_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load landed orders into the raw layer under the fixed all-text schema."""
-    target = fresh_folder(spark, "raw_orders")
-    df, _ = files.ingest(spark, tables.table_path(folder, "raw_orders"), schemas.RAW_ORDERS, target)
+    target = build.Warehouse(fresh_folder(spark, "ingest_raw_orders"))
+    df, _ = files.ingest(
+        spark,
+        tables.table_path(folder, "raw_orders"),
+        schemas.RAW_ORDERS,
+        target.path("raw", "orders"),
+        load_log=target.path("raw", "load_log"),
+    )
     return df
 
 
 def ingest_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
-    target = fresh_folder(spark, "raw_customers")
-    df, _ = files.ingest(spark, tables.table_path(folder, "raw_customers"), schemas.RAW_CUSTOMERS, target)
+    target = build.Warehouse(fresh_folder(spark, "ingest_raw_customers"))
+    df, _ = files.ingest(
+        spark,
+        tables.table_path(folder, "raw_customers"),
+        schemas.RAW_CUSTOMERS,
+        target.path("raw", "customers"),
+        load_log=target.path("raw", "load_log"),
+    )
     return df
 
 
 def ingest_raw_products(spark: SparkSession, folder: str) -> DataFrame:
-    target = fresh_folder(spark, "raw_products")
-    df, _ = files.ingest(spark, tables.table_path(folder, "raw_products"), schemas.RAW_PRODUCTS, target)
+    target = build.Warehouse(fresh_folder(spark, "ingest_raw_products"))
+    df, _ = files.ingest(
+        spark,
+        tables.table_path(folder, "raw_products"),
+        schemas.RAW_PRODUCTS,
+        target.path("raw", "products"),
+        load_log=target.path("raw", "load_log"),
+    )
     return df
 
 

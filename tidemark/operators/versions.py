@@ -110,7 +110,7 @@ def repeat_rows(df: DataFrame, times: str, chunk: int = 1024) -> DataFrame:
     n = F.col(times)
     columns = [c for c in df.columns if c != times]
     small = df.where((n > 0) & (n <= chunk)).select(*columns, F.explode(F.sequence(F.lit(1), n)).alias("_i"))
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     big = (
         df.where(n > chunk)
         .select(*columns, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_c"))

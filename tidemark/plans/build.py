@@ -56,6 +56,15 @@ def stage_orders(
             spark, staging.quarantine_from_marked(marked, rules), warehouse, "staging", "orders_quarantine"
         ),
     )
+    raw_rows, staged_rows, quarantined_rows = run_concurrently(
+        lambda: marked.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0],
+        staged_t.count,
+        quarantine_t.count,
+    )
+    if raw_rows != staged_rows + quarantined_rows:
+        raise checks.ChecksFailed(
+            f"staging lost rows: {raw_rows} raw, {staged_rows} staged, {quarantined_rows} quarantined"
+        )
     return staged_t, quarantine_t
 
 
@@ -114,10 +123,11 @@ def full_build(
     failing check at severity 'error' marks the run failed: with fail_on_error it
     raises ChecksFailed after everything is written; otherwise the result says so.
     """
+    log = warehouse.path("raw", "load_log")
     (raw_orders, _), (raw_customers, _), (raw_products, _) = run_concurrently(
-        lambda: files.ingest(spark, orders_source, schemas.RAW_ORDERS, warehouse.path("raw", "orders"), fmt),
-        lambda: files.ingest(spark, customers_source, schemas.RAW_CUSTOMERS, warehouse.path("raw", "customers"), fmt),
-        lambda: files.ingest(spark, products_source, schemas.RAW_PRODUCTS, warehouse.path("raw", "products"), fmt),
+        lambda: files.ingest(spark, orders_source, schemas.RAW_ORDERS, warehouse.path("raw", "orders"), fmt, log),
+        lambda: files.ingest(spark, customers_source, schemas.RAW_CUSTOMERS, warehouse.path("raw", "customers"), fmt, log),
+        lambda: files.ingest(spark, products_source, schemas.RAW_PRODUCTS, warehouse.path("raw", "products"), fmt, log),
     )
 
     (staged, _), _, _ = run_concurrently(
@@ -143,13 +153,6 @@ def full_build(
 
     report = run_check_suite(spark, staged, raw_customers, mart, warehouse)
     passed = checks.failed_error_checks(report).isEmpty()
-    publish(
-        spark,
-        report.select(F.lit(passed).alias("run_passed")).limit(1),
-        warehouse,
-        "checks",
-        "run_status",
-    )
     if fail_on_error and not passed:
         raise checks.ChecksFailed("error checks failed; see the checks layer for the failing rows")
     return BuildResult(warehouse, mart, report, passed)
@@ -171,7 +174,8 @@ def standard_checks(staged: DataFrame, raw_customers: DataFrame, mart: DataFrame
 def run_check_suite(
     spark: SparkSession, staged: DataFrame, raw_customers: DataFrame, mart: DataFrame, warehouse: Warehouse | None
 ) -> DataFrame:
-    """Run the suite; with a warehouse, keep each check's failing rows and the report there."""
+    """Run the suite; with a warehouse, keep each check's failing rows, the report and the
+    run's verdict (checks/run_status) there."""
     suite = standard_checks(staged, raw_customers, mart)
     if warehouse is None:
         return checks.check_report(suite)
@@ -182,4 +186,10 @@ def run_check_suite(
         ]
     )
     kept = [checks.Check(c.name, lambda rows=rows: rows, c.severity) for c, rows in zip(suite, failing)]
-    return publish(spark, checks.check_report(kept), warehouse, "checks", "report")
+    report = publish(spark, checks.check_report(kept), warehouse, "checks", "report")
+    # The run's verdict: failed when any check at severity 'error' found violations.
+    verdict = report.agg(
+        F.coalesce(F.min(F.when(F.col("severity") == "error", F.col("passed"))), F.lit(True)).alias("run_passed")
+    )
+    publish(spark, verdict, warehouse, "checks", "run_status")
+    return report

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -53,16 +56,32 @@ def read_landed_order_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest(
-    spark: SparkSession, source: str, schema: StructType, target: str, fmt: str = "parquet"
+    spark: SparkSession,
+    source: str,
+    schema: StructType,
+    target: str,
+    fmt: str = "parquet",
+    load_log: str | None = None,
 ) -> tuple[DataFrame, int]:
     """Load landed files into a raw table, replacing its old contents.
 
-    Returns the raw table as written and the number of rows read. Running again on the
-    same files gives the same table, never a second copy.
+    Returns the raw table as written and the number of rows read; with load_log, that
+    count is also recorded there with the source, target and time of the load, one
+    entry folder per load so that concurrent loads never share an output folder (read
+    the log as load_log/*). Running again on the same files gives the same table,
+    never a second copy.
     """
     replace_table(read_landed(spark, source, schema, fmt), target)
     written = spark.read.schema(schema).parquet(target)
-    return written, written.count()
+    rows = written.count()
+    if load_log is not None:
+        spark.range(1).select(
+            F.lit(source).alias("source"),
+            F.lit(target).alias("target"),
+            F.lit(rows).cast("long").alias("rows_read"),
+            F.current_timestamp().alias("loaded_at"),
+        ).write.parquet(os.path.join(load_log, f"entry-{uuid.uuid4().hex}"))
+    return written, rows
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:

@@ -35,8 +35,12 @@ def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     finds the rows already in place. Large inputs scan in far more splits than there
     are cores and are left as they are, keeping map-side combining before any shuffle.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without a SparkContext of its own: leave the scan as it is
+        return df
+    if splits >= parallelism:
         return df
     return df.repartition(parallelism, *by) if by else df.repartition(parallelism)
 
