@@ -45,22 +45,27 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orders_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw order row with dates and amount parsed; malformed text becomes null."""
     return staging.orders_typed(tables.raw_orders(spark, folder))
 
 
 def order_date_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw order row tagged invalid_date, future_date, old_date or null."""
     return staging.order_date_flag(tables.raw_orders(spark, folder), RULES)
 
 
 def order_date_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed raw order rows dated inside the valid range, all versions kept."""
     return staging.order_date_filter(tables.raw_orders(spark, folder), RULES)
 
 
 def orders_dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest version of every order, whatever its date, typed."""
     return staging.orders_dedup_latest(tables.raw_orders(spark, folder))
 
 
 def orders_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected raw order row, unchanged, with its reason."""
     return staging.orders_quarantine(tables.raw_orders(spark, folder), RULES)
 
 
@@ -72,14 +77,17 @@ def stage_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_amount_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders under each null-amount policy: drop, default to zero, flag."""
     return staging.null_amount_policies(_staged(spark, folder))
 
 
 def near_zero_cancelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders with the flag for cancelled orders worth 0 to 0.01."""
     return staging.near_zero_cancelled(_staged(spark, folder), RULES)
 
 
 def order_derived_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders with their month and whether they count as revenue."""
     return staging.order_derived_fields(_staged(spark, folder), RULES)
 
 
@@ -91,10 +99,12 @@ def stage_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_email_pick_one(spark: SparkSession, folder: str) -> DataFrame:
+    """One customer per email address: the canonical one; customers without email stay."""
     return staging.customer_email_pick_one(tables.raw_customers(spark, folder))
 
 
 def duplicate_email_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Email addresses shared by several customers, with members and canonical customer."""
     return staging.duplicate_email_groups(tables.raw_customers(spark, folder))
 
 
@@ -127,6 +137,7 @@ def monthly_revenue_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid revenue and order count per country and day."""
     return marts.daily_revenue(_valid(spark, folder))
 
 
@@ -144,6 +155,7 @@ def mom_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ordering customer's first valid order day and month."""
     return marts.customer_cohorts(_valid(spark, folder))
 
 
@@ -154,55 +166,68 @@ def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention per country, cohort month and months since."""
     return marts.cohort_retention_by_country(_valid(spark, folder))
 
 
 def new_vs_returning_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per country from first-month and returning customers."""
     return marts.new_vs_returning_revenue(_valid(spark, folder))
 
 
 def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime summary of each customer's valid orders."""
     return marts.customer_order_summary(_valid(spark, folder))
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 customers with the highest valid revenue, ranked."""
     return marts.top_customers(_valid(spark, folder), n=100)
 
 
 def status_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged order counts and amounts per country, month and status."""
     return marts.status_mix_monthly(_enriched(spark, folder))
 
 
 def refund_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunded orders and amounts per country and month, and the refund rate."""
     return marts.refund_rate_monthly(_enriched(spark, folder))
 
 
 def monthly_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with subtotals per country, per month and overall."""
     return marts.monthly_revenue_rollup(_valid(spark, folder))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of ordering customers per country and month."""
     return marts.monthly_active_customers(_valid(spark, folder))
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated ordering customers per country and month, from mergeable sketches."""
     return marts.approx_monthly_active_customers(_valid(spark, folder))
 
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile order value per country and month."""
     return marts.order_value_quantiles(_valid(spark, folder))
 
 
 def orphan_order_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid revenue per month that belongs to orders without a known customer."""
     return marts.orphan_order_impact(_valid(spark, folder))
 
 
 def monthly_revenue_by_canonical_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with customers sharing an email counted as their canonical one."""
     customers = staging.stage_customers(tables.raw_customers(spark, folder))
     return marts.monthly_revenue_by_canonical_customer(_valid(spark, folder), customers, RULES)
 
 
 def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """One row comparing the monthly mart's totals with the valid orders."""
     valid = _valid(spark, folder)
     return marts.mart_consistency(marts.monthly_revenue(valid), valid)
 
@@ -211,30 +236,37 @@ def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How repeated orders changed between their oldest and newest versions."""
     return profiles.order_version_history(tables.raw_orders(spark, folder))
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes between consecutive versions, per (from, to) pair."""
     return profiles.status_transitions(tables.raw_orders(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows that arrived more than 30 days after their last update."""
     return profiles.late_arrivals(tables.raw_orders(spark, folder), RULES)
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined raw rows per load day and reason."""
     return profiles.quarantine_summary(tables.raw_orders(spark, folder), RULES)
 
 
 def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, staged and quarantined rows per load day, and whether each day balances."""
     return profiles.reconcile_row_counts(tables.raw_orders(spark, folder), RULES)
 
 
 def product_catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product category: counts, unusable prices and the price range."""
     return profiles.product_catalog_profile(tables.raw_products(spark, folder))
 
 
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw customers that no staged order names."""
     return profiles.customers_without_orders(_staged(spark, folder), tables.raw_customers(spark, folder))
 
 
@@ -242,26 +274,32 @@ def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_positive_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: staged amounts that are zero, negative or null (empty means pass)."""
     return checks.positive_amount(_staged(spark, folder), "total_amount")
 
 
 def check_completed_positive(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: completed staged orders without a positive amount."""
     return checks.completed_positive(_staged(spark, folder), RULES)
 
 
 def check_no_duplicate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: order ids delivered more than once, with their row counts."""
     return checks.duplicate_orders(tables.raw_orders(spark, folder))
 
 
 def check_unique_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: raw email values held by more than one customer."""
     return checks.duplicates(tables.raw_customers(spark, folder), ["email"])
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: staged orders whose amount is null."""
     return checks.not_null(_staged(spark, folder), ["total_amount"]).select("order_id", "status", "total_amount")
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Check: staged orders whose customer does not exist."""
     raw = tables.raw_orders(spark, folder)
     return checks.relationships(
         staging.stage_orders(raw, RULES),
@@ -304,6 +342,7 @@ def ingest_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the customer file into the raw layer under the fixed all-text schema."""
     target = build.Warehouse(fresh_folder(spark, "ingest_raw_customers"))
     df, _ = files.ingest(
         spark,
@@ -316,6 +355,7 @@ def ingest_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_raw_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the product file into the raw layer under the fixed all-text schema."""
     target = build.Warehouse(fresh_folder(spark, "ingest_raw_products"))
     df, _ = files.ingest(
         spark,
