@@ -103,15 +103,23 @@ def quarantine_counts(marked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     """Rejected rows as (row, reason, rows) from distinct rows marked by version.
 
     Every copy except the kept newest is 'superseded'; the newest version itself is
-    rejected with its date problem when its order day is not in the valid range.
+    rejected with its date problem when its order day is not in the valid range. One
+    pass over marked: each distinct row yields its (reason, rows) pairs.
     """
     issue = date_issue(parse_date(F.col("row.order_date")), rules)
     newest = F.col("is_newest").cast("long")
-    superseded = marked.select("row", F.lit("superseded").alias("reason"), (F.col("copies") - newest).alias("rows"))
-    badly_dated = marked.where(F.col("is_newest") & issue.isNotNull()).select(
-        "row", issue.alias("reason"), F.lit(1).cast("long").alias("rows")
+    outcomes = F.array(
+        F.struct(F.lit("superseded").alias("reason"), (F.col("copies") - newest).alias("rows")),
+        F.struct(
+            issue.alias("reason"),
+            F.when(F.col("is_newest") & issue.isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("rows"),
+        ),
+    )
+    return (
+        marked.select("row", F.explode(outcomes).alias("o"))
+        .where(F.col("o.rows") > 0)
+        .select("row", F.col("o.reason").alias("reason"), F.col("o.rows").alias("rows"))
     )
-    return superseded.where(F.col("rows") > 0).unionByName(badly_dated)
 
 
 def orders_quarantine(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

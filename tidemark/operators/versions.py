@@ -103,21 +103,18 @@ def marked_versions(raw: DataFrame) -> DataFrame:
 def repeat_rows(df: DataFrame, times: str, chunk: int = 1024) -> DataFrame:
     """Each row of df repeated `times` times (rows with times <= 0 vanish).
 
-    Rows to repeat at most `chunk` times expand in place. Larger counts are first cut
-    into chunks that are spread over tasks, so no task expands more than `chunk` rows
-    of one input row and no array longer than `chunk` is built.
+    Each row is first cut into chunks of at most `chunk` repeats (one chunk for almost
+    every row); the chunks are rebalanced over tasks, which adaptive execution merges
+    when small and splits when a row was repeated very many times; then every chunk
+    expands. No task expands more than `chunk` repeats of one chunk, no array longer
+    than `chunk` is built, and df is read once.
     """
     n = F.col(times)
     columns = [c for c in df.columns if c != times]
-    small = df.where((n > 0) & (n <= chunk)).select(*columns, F.explode(F.sequence(F.lit(1), n)).alias("_i"))
-    parallelism = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    big = (
-        df.where(n > chunk)
-        .select(*columns, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_c"))
-        .repartition(parallelism, "_c", *columns)
-        .select(
-            *columns,
-            F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk))).alias("_i"),
-        )
+    chunks = df.where(n > 0).select(
+        *columns, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_c")
     )
-    return small.unionByName(big).drop("_i")
+    return chunks.hint("rebalance").select(
+        *columns,
+        F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk))).alias("_i"),
+    ).drop("_i")
