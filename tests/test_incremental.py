@@ -114,3 +114,19 @@ def test_backfill_replaces_only_chosen_months(spark, scratch):
         ("UNKNOWN", "2024-03"): 1,
         ("US", "2024-03"): 1,
     }
+
+
+def test_half_written_staging_is_staged_again(spark, scratch):
+    import os
+
+    store = _store(spark, scratch)
+    store.apply_batch(fixtures.raw_orders(spark, (1,)), "b1")
+    # A staging write cut short: a partition folder with a stray file, no _SUCCESS.
+    partial = os.path.join(scratch, "staging", "b2", "state", "order_month=2024-02")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000-partial.parquet"), "wb") as f:
+        f.write(b"not a parquet file")
+    restarted = _store(spark, scratch)
+    assert restarted.recover() == []
+    assert restarted.apply_batch(fixtures.raw_orders(spark, (2,)), "b2")
+    assert_same_rows(rows_of(restarted.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
