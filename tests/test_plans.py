@@ -32,3 +32,13 @@ def test_no_python_udf_and_no_cartesian_product(spark, name):
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.check_no_duplicate_orders(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<order_id:string>" in plan
+
+
+def test_shuffle_join_partitions_by_the_salted_key(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.monthly_revenue(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(_join_key" in plan

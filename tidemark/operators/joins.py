@@ -72,14 +72,15 @@ def lookup_join(
     salt = F.when(
         F.col("_heavy").isNotNull() | F.col(key).isNull(),
         F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(spread)) + 1,
-    ).otherwise(F.lit(0))
-    probe = marked.withColumn("_salt", salt)
-    light_dim = dim.select(*[F.col(c).alias(f"_light_{c}") for c in dim.columns], F.lit(0).alias("_dim_salt"))
-    joined = probe.join(
-        light_dim,
-        (probe[key] == light_dim[f"_light_{key}"]) & (probe["_salt"] == light_dim["_dim_salt"]),
-        "left",
+    ).otherwise(F.lit(0).cast("long"))
+    # The join key is one struct of (key, salt) on both sides: with separate columns the
+    # optimizer would fold the dimension's constant salt away and partition by key alone.
+    probe = marked.withColumn("_join_key", F.struct(F.col(key).alias("k"), salt.alias("s")))
+    light_dim = dim.select(
+        F.struct(F.col(key).alias("k"), F.lit(0).cast("long").alias("s")).alias("_join_key"),
+        *[F.col(c).alias(f"_light_{c}") for c in dim_columns],
     )
+    joined = probe.join(light_dim, "_join_key", "left")
     return joined.select(
         *[F.col(c) for c in facts.columns],
         *[F.coalesce(F.col(f"_heavy_{c}"), F.col(f"_light_{c}")).alias(c) for c in dim_columns],
