@@ -222,8 +222,9 @@ def orphan_order_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_by_canonical_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue with customers sharing an email counted as their canonical one."""
-    customers = staging.stage_customers(tables.raw_customers(spark, folder))
-    return marts.monthly_revenue_by_canonical_customer(_valid(spark, folder), customers, RULES)
+    raw_customers = tables.raw_customers(spark, folder)
+    customers = staging.stage_customers(raw_customers)
+    return marts.monthly_revenue_by_canonical_customer(_valid(spark, folder), customers, RULES, countries=raw_customers)
 
 
 def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -300,14 +300,20 @@ def orphan_order_impact(valid: DataFrame) -> DataFrame:
 
 
 def monthly_revenue_by_canonical_customer(
-    valid: DataFrame, staged_customers: DataFrame, rules: Rules = DEFAULT_RULES
+    valid: DataFrame,
+    staged_customers: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    countries: DataFrame | None = None,
 ) -> DataFrame:
     """Monthly revenue per country, counting customers who share an email as their canonical one.
 
     Each order moves to the canonical customer's country; orders of unknown customers
-    stay under the unknown-country label.
+    stay under the unknown-country label. The canonical customer's country is looked up
+    in `countries` (customer_id, country), by default the staged customers themselves;
+    passing the raw customer table avoids computing the staged customers twice.
     """
-    canonical_country = staged_customers.select(
+    source = countries if countries is not None else staged_customers
+    canonical_country = source.select(
         F.col("customer_id").alias("canonical_customer_id"), country_or_unknown(F.col("country"), rules).alias("cc")
     )
     mapping = staged_customers.select("customer_id", "canonical_customer_id").join(
