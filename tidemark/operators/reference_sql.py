@@ -36,7 +36,7 @@ SAME_RESULT_AS = {
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     own = {p.stem for p in SQL_FOLDER.glob("*.sql") if p.stem != "orders_base"}
-    return sorted((own - set(SAME_RESULT_AS.values())) | set(SAME_RESULT_AS) | {"monthly_revenue"})
+    return sorted(own | set(SAME_RESULT_AS))
 
 
 def statement(name: str) -> str:
