@@ -1,13 +1,58 @@
-"""Ready-to-run jobs over a folder of text tables, one per operator."""
+"""Ready-to-run jobs over a folder of text tables, one per operator.
+
+The folder holds documents (doc_id, text, lang, source), pages (page_id, url, html) and
+labels (doc_id, quality, toxic) as Parquet.
+"""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.llm.mixing import mixture_sizes
 from tidemark.llm.ngram_join import ngram_join
+from tidemark.llm.packing import pack_documents
+from tidemark.llm.quality import grade_documents, train_quality_model
+from tidemark.llm.substring_dedup import remove_repeated_passages
 from tidemark.llm.tables import table
 
+TOKENIZER = "word_bpe_49k.json"
+
+
+def tokenizer_path() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def quality_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return table(spark, folder, "labels").select("doc_id", F.col("quality").alias("rating"))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quality grade of every document, and whether it is kept."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    model = train_quality_model(documents, quality_ratings(spark, folder))
+    return grade_documents(documents, model).drop("text")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document gives to a mix of all sources by weight."""
+    return mixture_sizes(table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that earlier documents hold."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(documents, keep_text=False).drop("text", "kept_text")
+
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
     return ngram_join(table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, placed in as few training sequences as possible."""
+    return pack_documents(table(spark, folder, "documents"), tokenizer_path())

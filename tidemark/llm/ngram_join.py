@@ -31,7 +31,7 @@ SPARE = 8
 SMALL_SET = 64
 BLOCK_ROWS = 512
 COLUMNS_AT_ONCE = 4096
-LISTING = "doc_id long, n_shingles long, set_key long, is_first boolean, level int, spare int, blocks array<long>"
+LISTING = "doc_id long, row_key long, n_shingles long, set_key long, is_first boolean, level int, spare int, blocks array<long>"
 
 
 def _levels(n: int) -> list[int]:
@@ -70,21 +70,22 @@ def _set_key(shingles: np.ndarray) -> int:
 
 def _list_blocks(batches):
     schema = pa.schema(
-        [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("is_first", pa.bool_()),
+        [("doc_id", pa.int64()), ("row_key", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.int64()), ("is_first", pa.bool_()),
          ("level", pa.int32()), ("spare", pa.int32()), ("blocks", pa.list_(pa.int64()))]
     )
     for batch in text_slices(batches, "text"):
         rows, listed = [], set()
-        for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(batch.column("text"))):
+        ids = zip(batch.column("doc_id").to_pylist(), batch.column("row_key").to_pylist())
+        for row, shingles in zip(ids, shingle_sets(batch.column("text"))):
             n, key = len(shingles), _set_key(shingles)
             # Copies within the slice need to list their blocks only once.
             if n == 0 or key in listed:
-                rows.append((doc_id, n, key, True, 0, 0, None))
+                rows.append((*row, n, key, True, 0, 0, None))
                 continue
             listed.add(key)
             for i, level in enumerate(_levels(n)):
                 blocks, spare = _column_blocks(shingles, level)
-                rows.append((doc_id, n, key, i == 0, level, spare, blocks.view(np.int64)))
+                rows.append((*row, n, key, i == 0, level, spare, blocks.view(np.int64)))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
@@ -151,21 +152,14 @@ def _block_product(rows: pa.Table) -> pa.Table:
     )
 
 
-def ngram_join(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id, n_links.
-
-    Two documents are linked when at least 80% of their combined distinct shingles are
-    common to both. component_id is the smallest doc_id that links lead to, the document's
-    own included; n_links counts the documents linked with it directly, copies included.
-
-    Texts are used whole, with A-Z lower-cased. Null, empty and blank texts have no
-    shingles, keep their own doc_id and have no links. Repeated rows are separate, linked
-    documents. A null doc_id never names a component. Columns other than doc_id and text
-    are ignored.
-    """
-    documents = documents.select(F.col("doc_id").cast("long"), "text")
+def _grouped(documents: DataFrame) -> DataFrame:
+    """doc_id, row_key, n_shingles, component_id, n_links and group_key, which is the
+    same for all rows of a component; rows without shingles have none."""
+    documents = documents.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text"
+    )
     listing = saved(documents.mapInArrow(_list_blocks, LISTING), "column-blocks")
-    each = listing.where("is_first").select("doc_id", "n_shingles", "set_key")
+    each = listing.where("is_first").select("doc_id", "row_key", "n_shingles", "set_key")
     sets = each.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
 
     clusters = _candidate_clusters(listing).join(sets, "set_key")
@@ -188,15 +182,45 @@ def ngram_join(documents: DataFrame) -> DataFrame:
 
     found = connected_components(links, "set_key", "hub").withColumnRenamed("node", "set_key").join(sets, "set_key")
     least = found.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    joined = found.join(least, "root").select("set_key", "component_id")
+    joined = found.join(least, "root").select("set_key", "root", "component_id")
     others = links.groupBy("set_key").agg(F.sum("n_links").alias("near"))
     summary = sets.join(joined, "set_key", "left").join(others, "set_key", "left").select(
         "set_key",
+        F.coalesce("root", "set_key").alias("group_key"),
         F.coalesce("component_id", "least_id").alias("component_id"),
         (F.coalesce("near", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
     return each.join(summary, "set_key", "left").select(
-        "doc_id", "n_shingles",
+        "doc_id", "row_key", "n_shingles", "group_key",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def ngram_join(documents: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, n_links.
+
+    Two documents are linked when at least 80% of their combined distinct shingles are
+    common to both. component_id is the smallest doc_id that links lead to, the document's
+    own included; n_links counts the documents linked with it directly, copies included.
+
+    Texts are used whole, with A-Z lower-cased. Null, empty and blank texts have no
+    shingles, keep their own doc_id and have no links. Repeated rows are separate, linked
+    documents. A null doc_id never names a component. Columns other than doc_id and text
+    are ignored.
+    """
+    return _grouped(documents).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """documents with a single row left of each group of linked ones: the smallest doc_id,
+    nulls last. Rows without any word are all kept. Columns stay as they are."""
+    rows = _grouped(documents)
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
+    kept = rows.where("group_key is not null").groupBy("group_key").agg(first).select("first.row_key", F.lit(True).alias("single"))
+    blank = rows.where("group_key is null").select("row_key", F.lit(False).alias("single")).distinct()
+    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text")).select("row_key", F.struct(*documents.columns).alias("row"))
+    # Equal rows have equal keys; the join has already brought them together.
+    number = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    chosen = keyed.join(kept.union(blank), "row_key").withColumn("number", number)
+    return chosen.where("number = 1 or not single").select("row.*")
