@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import likely_in, saved
 from tidemark.llm.words import mix, shingle_sets, text_slices
 
 SPARE = 8
@@ -166,7 +166,8 @@ def _grouped(documents: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     wanted = saved(clusters.join(sizes, "cluster"), "candidates")
     # The text of one document stands for each distinct set.
-    texts = documents.join(wanted, F.col("doc_id").eqNullSafe(F.col("least_id")))
+    named = wanted.select(F.col("least_id").alias("doc_id"))
+    texts = likely_in(documents, named, "doc_id").join(wanted, F.col("doc_id").eqNullSafe(F.col("least_id")))
     rows = texts.select("set_key", "cluster", "copies", "blocks", "text").mapInArrow(
         _sets, "set_key long, cluster long, copies long, blocks int, shingles array<long>"
     )

@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import saved
+from tidemark.llm.tables import likely_in, saved
 from tidemark.llm.words import mix, text_slices
 
 WINDOW = 50
@@ -266,7 +266,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     found = saved(suffixes.mapInArrow(_refine, FOUND).withColumn("tag", F.col("place").bitwiseAND(0xFFFF).cast("int")), "suffixes")
 
     compared = found.where("compare").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("bucket", "place")).alias("suffixes"))
-    around = documents.join(compared, ["doc_id", "tag"]).select("doc_id", "tag", "text", "suffixes")
+    around = likely_in(documents, compared, "doc_id").join(compared, ["doc_id", "tag"]).select("doc_id", "tag", "text", "suffixes")
     around = around.mapInArrow(_surroundings, "bucket long, doc_id long, tag int, start long, data binary")
     partly = around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _compare, "doc_id long, tag int, start long, end long"

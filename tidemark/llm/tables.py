@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.storage import fresh_folder
 
@@ -23,3 +24,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+FILTER_SLOTS = 1 << 20
+
+
+def likely_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """rows without most of those whose `column` has no match in `wanted`, before a join.
+
+    Marks the wanted values in a table of at most FILTER_SLOTS 64-bit words, whose size
+    never grows with the data, so it can be broadcast: long texts that nothing asks for are
+    then not shuffled. Some others pass; the join itself decides.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS * 64))
+    marks = wanted.select((bit / 64).cast("long").alias("slot"), (bit % 64).cast("int").alias("place")).distinct()
+    words = marks.groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("word"))
+    marked = rows.withColumn("slot", (bit / 64).cast("long")).withColumn("place", (bit % 64).cast("int"))
+    return marked.join(F.broadcast(words), "slot").where("getbit(word, place) = 1").select(*rows.columns)
