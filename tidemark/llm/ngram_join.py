@@ -220,7 +220,7 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")).alias("first")
     kept = rows.where("group_key is not null").groupBy("group_key").agg(first).select("first.row_key", F.lit(True).alias("single"))
     blank = rows.where("group_key is null").select("row_key", F.lit(False).alias("single")).distinct()
-    keyed = documents.withColumn("row_key", F.xxhash64("doc_id", "text")).select("row_key", F.struct(*documents.columns).alias("row"))
+    keyed = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*documents.columns).alias("row"))
     # Equal rows have equal keys; the join has already brought them together.
     number = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     chosen = keyed.join(kept.union(blank), "row_key").withColumn("number", number)

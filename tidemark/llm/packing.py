@@ -13,10 +13,12 @@ from __future__ import annotations
 import os
 import random
 import zlib
+from array import array
 from bisect import bisect_left, insort
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -57,13 +59,16 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids begin."""
-        words = split_words(texts)
+        # The tokenizer ignores case and parts letters from full stops and commas; doing so
+        # first leaves fewer distinct words. Texts that may spell a special token stay.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
+        words = split_words(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
         values = words.values.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         new = [w for w in values if w not in self.known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            self.known[word] = array("I", found.ids).tobytes()
         ids = [self.known[w] for w in values]
         sizes = np.array([len(x) // 4 for x in ids] or [0], np.int64)
         begins = np.cumsum(sizes) - sizes

@@ -57,7 +57,7 @@ class OrdinalModel:
 def fit_ordinal(features: np.ndarray, ratings: np.ndarray, penalty: float = 1e-4) -> OrdinalModel:
     """Maximum likelihood by Adam over all rows; grades weigh alike however rare they are."""
     grades, level = np.unique(ratings, return_inverse=True)
-    cuts = len(grades) - 1
+    cuts = max(len(grades) - 1, 0)
     weights, first, gaps = np.zeros(features.shape[1]), np.zeros(min(cuts, 1)), np.zeros(max(cuts - 1, 0))
     parameters = np.concatenate([weights, first, gaps])
     if not cuts:

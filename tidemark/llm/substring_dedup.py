@@ -235,7 +235,7 @@ def _refined(number: np.ndarray, later: np.ndarray) -> np.ndarray:
 def _cut(batches, columns, keep_text):
     for batch in text_slices(batches, "text"):
         out = []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("text").to_pylist(), batch.column("__spans").to_pylist()):
             data = (text or "").encode()
             removed, kept, at = [], [], 0
             for start, end in sorted((s["start"], s["end"]) for s in spans or []):
@@ -289,12 +289,14 @@ def remove_repeated_passages(documents: DataFrame, keep_text: bool = True) -> Da
     such rows lose nothing and take nothing from others. Rows that share a doc_id take
     nothing from each other. Input columns with the names of added ones are replaced.
     """
-    added = {"n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", "tag", "spans"}
+    added = {"n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"}
     columns = [c for c in documents.columns if c.lower() not in added]
-    documents = documents.select(*columns).withColumn("tag", F.pmod(F.xxhash64("text"), F.lit(65536)).cast("int"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text", "tag")
-    spans = repeated_spans(texts).groupBy("doc_id", "tag").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = documents.join(spans, ["doc_id", "tag"], "left").select(*columns, "spans")
+    tag = F.pmod(F.xxhash64("text"), F.lit(65536)).cast("int")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", tag.alias("tag"))
+    found = repeated_spans(texts).groupBy(F.col("doc_id").alias("__id"), F.col("tag").alias("__tag"))
+    spans = found.agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    same = (F.col("doc_id") == F.col("__id")) & (tag == F.col("__tag"))
+    joined = documents.select(*columns).join(spans, same, "left").select(*columns, "__spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*columns).schema)
     return joined.mapInArrow(
         lambda batches: _cut(batches, columns, keep_text),
