@@ -2,11 +2,12 @@
 where a full rebuild does."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
 from tidemark.operators import enrichment, marts, staging, versions
-from tidemark.plans import incremental
+from tidemark.plans import incremental, revenue_store
 
 import fixtures
 from helpers import assert_same_rows, rows_of
@@ -18,7 +19,7 @@ def _rebuild(spark, raw):
 
 
 def _store(spark, scratch, keep_quarantine=False):
-    return incremental.MonthlyRevenueStore(spark, scratch, fixtures.raw_customers(spark), keep_quarantine=keep_quarantine)
+    return revenue_store.MonthlyRevenueStore(spark, scratch, fixtures.raw_customers(spark), keep_quarantine=keep_quarantine)
 
 
 def test_two_batches_and_replay_equal_rebuild(spark, scratch):
@@ -45,15 +46,53 @@ def test_every_order_of_arrival_gives_the_same_mart(spark, scratch):
     assert_same_rows(rows_of(store.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
 
 
-def test_interrupted_refresh_is_completed_on_restart(spark, scratch):
+def test_crash_before_the_commit_loses_nothing(spark, scratch, monkeypatch):
     store = _store(spark, scratch)
     store.apply_batch(fixtures.raw_orders(spark, (1,)), "b1")
-    # Stage batch 2 but stop before it is applied, as a crash would.
-    store._prepare(fixtures.raw_orders(spark, (2,)), "b2")
+    # A write cut short: files in place, but no _SUCCESS.
+    partial = os.path.join(scratch, "log=0000000001.batch.b2.aaaa", "kind=order")
+    os.makedirs(partial)
+    with open(os.path.join(partial, "part-00000.parquet"), "wb") as f:
+        f.write(b"not a parquet file")
     restarted = _store(spark, scratch)
-    assert restarted.recover() == ["b2"]
+    late = [r for r in fixtures.order_rows() if r[0] == "o01"]
+    assert restarted.apply_batch(spark.createDataFrame(late, fixtures.schemas.RAW_ORDERS), "b3")
+    assert restarted.apply_batch(fixtures.raw_orders(spark, (2,)), "b2")
+    assert_same_rows(rows_of(restarted.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
+
+
+def test_full_refresh_wins_over_a_half_written_batch(spark, scratch):
+    store = _store(spark, scratch, keep_quarantine=True)
+    store.apply_batch(fixtures.raw_orders(spark, (1,)), "b1")
+    os.makedirs(os.path.join(scratch, "log=0000000001.batch.b2.aaaa", "kind=order"))
+    store.full_refresh(fixtures.raw_orders(spark))
+    restarted = _store(spark, scratch, keep_quarantine=True)
     assert_same_rows(rows_of(restarted.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
-    assert not restarted.apply_batch(fixtures.raw_orders(spark, (2,)), "b2")
+    _, quarantine = staging.stage_orders_with_quarantine(fixtures.raw_orders(spark))
+    assert_same_rows(rows_of(restarted.quarantine()), rows_of(quarantine))
+
+
+def test_merged_entries_read_the_same(spark, scratch, monkeypatch):
+    monkeypatch.setattr(revenue_store, "MERGE_AFTER", 2)
+    store = _store(spark, scratch, keep_quarantine=True)
+    for i, row in enumerate(fixtures.order_rows()):
+        store.apply_batch(spark.createDataFrame([row], fixtures.schemas.RAW_ORDERS), f"r{i}")
+    restarted = _store(spark, scratch, keep_quarantine=True)
+    assert_same_rows(rows_of(restarted.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
+    _, quarantine = staging.stage_orders_with_quarantine(fixtures.raw_orders(spark))
+    assert_same_rows(rows_of(restarted.quarantine()), rows_of(quarantine))
+
+
+def test_customers_that_arrive_after_their_orders(spark, scratch):
+    customers = fixtures.raw_customers(spark)
+    store = revenue_store.MonthlyRevenueStore(spark, scratch, customers.where(F.lit(False)))
+    store.apply_batch(fixtures.raw_orders(spark), "orders")
+    assert {r.country for r in store.mart().collect()} == {"UNKNOWN"}
+    store.customers = customers
+    assert store.update_countries("customers-1")
+    assert_same_rows(rows_of(store.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
+    store.update_countries("customers-2")
+    assert_same_rows(rows_of(store.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
 
 
 def test_full_refresh_equals_rebuild(spark, scratch):
@@ -114,19 +153,3 @@ def test_backfill_replaces_only_chosen_months(spark, scratch):
         ("UNKNOWN", "2024-03"): 1,
         ("US", "2024-03"): 1,
     }
-
-
-def test_half_written_staging_is_staged_again(spark, scratch):
-    import os
-
-    store = _store(spark, scratch)
-    store.apply_batch(fixtures.raw_orders(spark, (1,)), "b1")
-    # A staging write cut short: a partition folder with a stray file, no _SUCCESS.
-    partial = os.path.join(scratch, "staging", "b2", "state", "order_month=2024-02")
-    os.makedirs(partial)
-    with open(os.path.join(partial, "part-00000-partial.parquet"), "wb") as f:
-        f.write(b"not a parquet file")
-    restarted = _store(spark, scratch)
-    assert restarted.recover() == []
-    assert restarted.apply_batch(fixtures.raw_orders(spark, (2,)), "b2")
-    assert_same_rows(rows_of(restarted.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))

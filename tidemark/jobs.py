@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.parsing import utc_day
 from tidemark.operators import checks, enrichment, marts, profiles, staging, versions
+from tidemark.plans.revenue_store import MonthlyRevenueStore
 from tidemark.plans import build, incremental
 from tidemark.rules import DEFAULT_RULES
 from tidemark.schemas import MONTHLY_REVENUE_COLUMNS
@@ -442,7 +443,7 @@ def monthly_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
     skip data; the load days themselves are the only values collected.
     """
     raw = tables.raw_orders(spark, folder, spread_out=False)
-    store = incremental.MonthlyRevenueStore(
+    store = MonthlyRevenueStore(
         spark, fresh_folder(spark, "monthly_revenue_incremental"), tables.raw_customers(spark, folder), RULES
     )
     days = [r[0] for r in raw.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]

@@ -1,50 +1,18 @@
-"""Incremental maintenance of the order state and the monthly revenue mart.
+"""Selecting, logging and merging arriving order rows, and recomputing chosen months.
 
-Parquet has no MERGE, so the order state (the newest raw version of every order) and
-the mart are Parquet tables partitioned by month, and a batch rewrites only the month
-partitions it affects:
-
-1. The batch's newest version per order is ranked against the stored version of the
-   same orders; the newest of the two wins (replaying a batch therefore changes
-   nothing, and arrival order never matters).
-2. Affected months are the months of the stored versions of touched orders and of
-   the winners (an order can move to another month, or out of the valid range).
-3. The new content of those months is written to a staging folder. Only the winners
-   are joined with customers: the state keeps each order's country, so refreshing a
-   month never joins the whole month again.
-4. The staged months replace the state's partitions, and the mart's rows for those
-   months are recomputed from them by aggregation alone; a month left without rows
-   gets an empty marker row, so its stale content is replaced too. Then the batch is
-   marked done.
-
-A restart finishes a batch that is ready but not done before taking new ones, and a
-batch already done is skipped. Badly dated orders stay in the state under their own
-month (or 'invalid'), so a replayed older version can never win over them.
-
-Known limits: one writer at a time; finding stored versions reads the order_id column
-of the whole state; customers are taken as static (a changed country or a change of
-rules needs a full refresh).
+The incrementally kept mart itself is in revenue_store.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass, field
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schemas
-from tidemark.functions.parsing import month_label, parse_amount, parse_date
-from tidemark.operators import enrichment, marts, staging, versions
-from tidemark.operators.joins import lookup_join
-from tidemark.plans.steps import run_concurrently
-from tidemark.rules import DEFAULT_RULES, Rules
-from tidemark.sources.storage import replace_partitions, replace_table
-
-INVALID_MONTH = "invalid"
+from tidemark.functions.parsing import parse_date, utc_day
+from tidemark.operators import marts, versions
+from tidemark.sources.storage import balanced, exists, replace_partitions
 
 
 def changed_rows(source: DataFrame, target_staged: DataFrame, lookback_days: int = 30) -> DataFrame:
@@ -62,31 +30,25 @@ def changed_rows(source: DataFrame, target_staged: DataFrame, lookback_days: int
     return source.where(keep)
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def append_new(spark: SparkSession, changes: DataFrame, log_path: str) -> DataFrame:
     """Append to the log at log_path the rows of changes not already in it.
 
     Rows compare on all columns, nulls equal. The comparison key is the whole row, which
-    is distinct on both sides, so the anti join has no hot key. A replayed batch adds
-    nothing. Returns the log afterwards.
+    is distinct on both sides, so the anti join has no hot key. The log is partitioned by
+    load day, which identical rows share, so only the days of the batch are read again. A
+    replayed batch adds nothing. Returns the log afterwards.
     """
-    schema = changes.schema
-    log = _read_or_empty(spark, log_path, schema)
-    packed = F.struct(*[F.col(c) for c in changes.columns]).alias("_row")
-    fresh = (
-        changes.select(packed)
-        .distinct()
-        .join(log.select(packed), "_row", "left_anti")
-        .select("_row.*")
-    )
-    fresh.write.mode("append").parquet(log_path)
-    return spark.read.schema(schema).parquet(log_path)
+    columns = changes.columns
+    stored = T.StructType([*changes.schema.fields, T.StructField("load_day", T.DateType())])
+    day = utc_day("loaded_at").alias("load_day")
+    fresh = changes.select(day, F.struct(*columns).alias("_row")).distinct()
+    if exists(spark, log_path):
+        days = [r[0] for r in changes.select(day).distinct().collect()]
+        known = F.col("load_day").isin([d for d in days if d]) | F.col("load_day").isNull()
+        log = spark.read.schema(stored).parquet(log_path).where(known)
+        fresh = fresh.join(log.select(F.struct(*columns).alias("_row")), "_row", "left_anti")
+    balanced(fresh.select("_row.*", "load_day"), ("load_day",)).write.mode("append").partitionBy("load_day").parquet(log_path)
+    return spark.read.schema(stored).parquet(log_path).select(*columns)
 
 
 def merge_latest(target: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,266 +65,6 @@ def merge_latest(target: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(*schemas.RAW_ORDER_COLUMNS).unionByName(winners)
 
 
-def order_month(order_date_text) -> F.Column:
-    """State partition of a raw version: yyyy-MM of its order day, or 'invalid'."""
-    return F.coalesce(month_label(parse_date(order_date_text)), F.lit(INVALID_MONTH))
-
-
-# The order state: newest raw version of each order, the customer's country looked up
-# when the version arrived, and the month partition.
-STATE_SCHEMA = T.StructType(
-    list(schemas.RAW_ORDERS.fields)
-    + [
-        T.StructField("country", T.StringType()),
-        T.StructField("has_customer", T.BooleanType()),
-        T.StructField("order_month", T.StringType()),
-    ]
-)
-STATE_COLUMNS = STATE_SCHEMA.fieldNames()
-
-
-def with_country(
-    newest_raw: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES, split_heavy_keys: bool = True
-) -> DataFrame:
-    """State rows from newest raw versions: add country, has_customer and order_month."""
-    lookup = enrichment.customer_countries(customers, rules)
-    joined = lookup_join(newest_raw, lookup, "customer_id", split_heavy_keys=split_heavy_keys)
-    return joined.select(
-        *schemas.RAW_ORDER_COLUMNS,
-        F.coalesce("customer_country", F.lit(rules.unknown_country)).alias("country"),
-        F.coalesce("customer_found", F.lit(False)).alias("has_customer"),
-        order_month(F.col("order_date")).alias("order_month"),
-    )
-
-
-def monthly_revenue_from_state(state_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Mart rows from order-state rows: their in-range, valid orders by country and month."""
-    typed = state_rows.select(
-        "country",
-        parse_date("order_date").alias("order_date"),
-        "status",
-        parse_amount("total_amount").alias("total_amount"),
-    ).where(staging.in_range(F.col("order_date"), rules))
-    valid = typed.where(staging.is_valid_order(rules)).withColumn("year_month", month_label("order_date"))
-    return marts.monthly_revenue(valid).select(*schemas.MONTHLY_REVENUE_COLUMNS)
-
-
-@dataclass
-class MonthlyRevenueStore:
-    """Order state, mart, batch log and staging folders of one incrementally kept mart."""
-
-    spark: SparkSession
-    root: str
-    customers: DataFrame
-    rules: Rules = DEFAULT_RULES
-    keep_quarantine: bool = False
-    _valid_months: list[str] = field(default_factory=list)
-
-    def __post_init__(self) -> None:
-        first = self.rules.valid_from.replace(day=1)
-        months, d = [], first
-        while d <= self.rules.valid_to:
-            months.append(d.strftime("%Y-%m"))
-            d = d.replace(year=d.year + (d.month == 12), month=d.month % 12 + 1)
-        self._valid_months = months
-
-    # -- locations
-    def _p(self, *parts: str) -> str:
-        return os.path.join(self.root, *parts)
-
-    @property
-    def state_path(self) -> str:
-        return self._p("order_state")
-
-    @property
-    def mart_path(self) -> str:
-        return self._p("fct_monthly_revenue")
-
-    @property
-    def superseded_path(self) -> str:
-        return self._p("superseded")
-
-    # -- reading
-    def state(self) -> DataFrame:
-        """Newest raw version of every order seen so far (raw columns)."""
-        return (
-            _read_or_empty(self.spark, self.state_path, STATE_SCHEMA)
-            .where(F.col("order_id").isNotNull())
-            .select(*schemas.RAW_ORDER_COLUMNS)
-        )
-
-    def mart(self) -> DataFrame:
-        """The monthly revenue mart as it stands."""
-        return (
-            _read_or_empty(self.spark, self.mart_path, schemas.MONTHLY_REVENUE)
-            .where(F.col("country").isNotNull())
-            .select(*schemas.MONTHLY_REVENUE_COLUMNS)
-        )
-
-    def staged(self) -> DataFrame:
-        """Staged orders: the in-range part of the state, typed with amount flags."""
-        return staging.stage_newest(self.state(), self.rules)
-
-    def quarantine(self) -> DataFrame:
-        """Rejected raw rows: superseded deliveries plus badly dated newest versions."""
-        superseded = _read_or_empty(
-            self.spark, self.superseded_path, schemas.RAW_ORDERS
-        ).select(*schemas.RAW_ORDER_COLUMNS, F.lit("superseded").alias("reason"))
-        issue = staging.date_issue(parse_date("order_date"), self.rules)
-        dated = self.state().where(issue.isNotNull()).select(*schemas.RAW_ORDER_COLUMNS, issue.alias("reason"))
-        return superseded.unionByName(dated)
-
-    def _exists(self, path: str) -> bool:
-        """Whether a file or folder exists; resolved by a listing on the driver, no job."""
-        try:
-            self.spark.read.format("text").load(path)
-            return True
-        except AnalysisException:
-            return False
-
-    def _staging(self, batch_id: str) -> str:
-        return self._p("staging", batch_id, "state")
-
-    def _done_marker(self, batch_id: str) -> str:
-        return self._p("batch_log", f"batch_id={batch_id}")
-
-    def is_done(self, batch_id: str) -> bool:
-        return self._exists(self._done_marker(batch_id))
-
-    def _is_ready(self, batch_id: str) -> bool:
-        # Spark writes _SUCCESS only when the whole staging write has committed.
-        return self._exists(os.path.join(self._staging(batch_id), "_SUCCESS"))
-
-    def _mark_done(self, batch_id: str) -> None:
-        self.spark.range(1).select(F.lit(batch_id)).write.mode("overwrite").text(self._done_marker(batch_id))
-
-    # -- refreshing
-    def apply_batch(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of raw rows. Returns False when the batch was already done."""
-        if self.is_done(batch_id):
-            return False
-        if not self._is_ready(batch_id):
-            self._prepare(batch, batch_id)
-        self._finish(batch_id)
-        self._mark_done(batch_id)
-        return True
-
-    def recover(self) -> list[str]:
-        """Finish every batch that was staged completely but not applied."""
-        try:
-            staged_files = self.spark.read.format("text").option("recursiveFileLookup", "true")
-            listed = staged_files.load(self._p("staging", "*", "state")).inputFiles()
-        except AnalysisException:
-            return []
-        staging_root = self._p("staging").rstrip("/") + "/"
-        batch_ids = {f.split(staging_root, 1)[1].split("/", 1)[0] for f in listed if staging_root in f}
-        pending = sorted(b for b in batch_ids if self._is_ready(b) and not self.is_done(b))
-        for batch_id in pending:
-            self._finish(batch_id)
-            self._mark_done(batch_id)
-        return pending
-
-    def _prepare(self, batch: DataFrame, batch_id: str) -> None:
-        """Write the new content of every month the batch affects to its staging folder.
-
-        The touched orders, one row each with the winning version and the stored version
-        and its month, come from one map-side combined aggregate over the stored and
-        arriving versions and are computed once. The staged months are the kept stored
-        rows, the winners (joined with customers) and an empty marker row per affected
-        month.
-        """
-        spark = self.spark
-        rows = batch.select(*schemas.RAW_ORDER_COLUMNS)
-        arriving = rows.select(versions.row_struct().alias("row"), F.lit(None).cast("string").alias("stored_month"))
-        keys = rows.select("order_id").distinct()
-        state = _read_or_empty(spark, self.state_path, STATE_SCHEMA).where(F.col("order_id").isNotNull())
-        stored = state.join(keys, "order_id", "left_semi").select(
-            versions.row_struct().alias("row"), F.col("order_month").alias("stored_month")
-        )
-        candidates = stored.unionByName(arriving)
-        touched = candidates.groupBy(F.col("row.order_id").alias("order_id")).agg(
-            F.max(versions.rank_key(F.col("row")))["row"].alias("winner"),
-            F.max(F.when(F.col("stored_month").isNotNull(), F.col("row"))).alias("stored_row"),
-            F.max("stored_month").alias("stored_month"),
-        )
-        # Kept in memory for the writes below, which refer to it several times; a lost
-        # block is recomputed from the batch and the unchanged state files.
-        touched = touched.persist()
-        # One batch is small next to the state: its customer lookup is a plain join,
-        # left to adaptive execution's skew handling.
-        winners = with_country(
-            touched.select(*versions.unpack("winner")), self.customers, self.rules, split_heavy_keys=False
-        )
-        affected = (
-            winners.select("order_month")
-            .unionByName(touched.where(F.col("stored_month").isNotNull()).select(F.col("stored_month").alias("order_month")))
-            .distinct()
-        )
-        kept = (
-            state.join(affected, "order_month", "left_semi")
-            .join(touched.select("order_id"), "order_id", "left_anti")
-            .select(*STATE_COLUMNS)
-        )
-        markers = affected.select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields if f.name != "order_month"],
-            "order_month",
-        )
-        if self.keep_quarantine:
-            # Before the staging write: its completion marks the batch ready to apply.
-            self._write_superseded(rows, touched, batch_id)
-        staged = kept.unionByName(winners.select(*STATE_COLUMNS)).unionByName(markers)
-        replace_table(staged, self._staging(batch_id), ("order_month",))
-        touched.unpersist()
-
-    def _write_superseded(self, rows: DataFrame, touched: DataFrame, batch_id: str) -> None:
-        """Rows this batch rejects: every arriving copy except a winning one, and stored
-        versions that lost. Written under the batch id, so a rerun replaces, never adds."""
-        arriving = versions.distinct_rows(rows).select(F.col("row.order_id").alias("order_id"), "row", "copies")
-        verdict = touched.select(
-            "order_id",
-            "winner",
-            F.coalesce(F.col("stored_row") == F.col("winner"), F.lit(False)).alias("stored_won"),
-        )
-        judged = lookup_join(arriving, verdict, "order_id", split_heavy_keys=False)
-        keep_one = (F.col("row") == F.col("winner")) & ~F.col("stored_won")
-        rejected_arrivals = judged.select("row", (F.col("copies") - keep_one.cast("long")).alias("n"))
-        lost_stored = touched.where(F.col("stored_row").isNotNull() & (F.col("stored_row") != F.col("winner"))).select(
-            F.col("stored_row").alias("row"), F.lit(1).cast("long").alias("n")
-        )
-        superseded = versions.repeat_rows(rejected_arrivals.unionByName(lost_stored), "n").select(
-            *versions.unpack(), F.lit(batch_id).alias("batch_id")
-        )
-        replace_partitions(superseded, self.superseded_path, ("batch_id",))
-
-    def _finish(self, batch_id: str) -> None:
-        """Replace the affected month partitions of the state and recompute their mart rows.
-
-        Both writes read only the staged batch, so they run as two concurrent jobs; if
-        either fails, a restart applies both again from the same staged content.
-        """
-        spark = self.spark
-        staged_state = spark.read.schema(STATE_SCHEMA).parquet(self._staging(batch_id))
-        months = sorted(
-            {p.split("order_month=")[1].split("/")[0] for p in staged_state.inputFiles() if "order_month=" in p}
-        )
-        if not months:
-            return
-        writes = [lambda: replace_partitions(staged_state, self.state_path, ("order_month",))]
-        mart_months = [m for m in months if m in self._valid_months]
-        if mart_months:
-            rows = staged_state.where(F.col("order_id").isNotNull() & F.col("order_month").isin(mart_months))
-            fresh = monthly_revenue_from_state(rows, self.rules).unionByName(_mart_markers(spark, mart_months))
-            writes.append(lambda: replace_partitions(fresh, self.mart_path, ("year_month",)))
-        run_concurrently(*writes)
-
-    def full_refresh(self, raw: DataFrame) -> None:
-        """Rebuild state and mart from all raw rows, replacing whatever was stored."""
-        newest = versions.newest_versions(raw.select(*schemas.RAW_ORDER_COLUMNS))
-        replace_table(with_country(newest, self.customers, self.rules), self.state_path, ("order_month",))
-        state = _read_or_empty(self.spark, self.state_path, STATE_SCHEMA).where(F.col("order_id").isNotNull())
-        replace_table(monthly_revenue_from_state(state, self.rules), self.mart_path, ("year_month",))
-
-
 def _mart_markers(spark: SparkSession, months: list[str]) -> DataFrame:
     """One empty row per month, so a month partition is replaced even when it has no rows."""
     return spark.createDataFrame([(m,) for m in months], "year_month string").select(

@@ -75,3 +75,24 @@ def replace_partitions(df: DataFrame, path: str, partition_by: tuple[str, ...])
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The path as Hadoop's Path, and the file system it belongs to: any that Spark reads."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where, where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    where, files = _file_system(spark, path)
+    return files.exists(where)
+
+
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders under parent whose write has been committed, in order.
+
+    Spark puts a _SUCCESS file into a folder only when the whole write is complete, so
+    what a crash left half-written is not listed.
+    """
+    where, files = _file_system(spark, os.path.join(parent, "*", "_SUCCESS"))
+    return sorted(f.getPath().getParent().getName() for f in files.globStatus(where) or [])
