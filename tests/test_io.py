@@ -17,6 +17,8 @@ def test_csv_export_round_trip_keeps_nulls_commas_and_quotes(spark, scratch):
             ("o1", "c1", dt.date(2024, 1, 2), "completed", Decimal("12.50"), "USD", dt.date(2024, 1, 3), False, False),
             ("o2", 'c,"2', dt.date(2024, 2, 1), "pending", None, "USD", None, True, False),
             ("o3", None, dt.date(2024, 3, 31), "cancelled", Decimal("-0.01"), "USD", dt.date(2024, 3, 31), False, False),
+            # Made-up ids with white space at both ends, a line break and no text at all.
+            ("o4", " c1 ", dt.date(2024, 3, 31), "a\nb", None, "", None, False, False),
         ],
         "order_id string, customer_id string, order_date date, status string, total_amount decimal(18,2), "
         "currency string, updated_at date, is_amount_missing boolean, is_near_zero_cancelled boolean",
@@ -26,11 +28,12 @@ def test_csv_export_round_trip_keeps_nulls_commas_and_quotes(spark, scratch):
     header = next(open(os.path.join(path, f)).readline() for f in sorted(os.listdir(path)) if f.endswith(".csv"))
     assert header.strip() == ",".join(files.EXPORT_COLUMNS)
     text = schemas.T.StructType([schemas.T.StructField(c, schemas.S) for c in files.EXPORT_COLUMNS])
-    back = sorted(rows_of(spark.read.schema(text).option("header", True).csv(path)))
+    back = sorted(rows_of(files.read_landed(spark, path, text, "csv", multi_line=True)))
     assert back == [
         ("o1", "c1", "2024-01-02", "completed", "12.50", "USD", "2024-01-03"),
         ("o2", 'c,"2', "2024-02-01", "pending", None, "USD", None),
         ("o3", None, "2024-03-31", "cancelled", "-0.01", "USD", "2024-03-31"),
+        ("o4", " c1 ", "2024-03-31", "a\nb", None, "", None),
     ]
 
 

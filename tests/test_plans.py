@@ -38,7 +38,21 @@ def test_shuffle_join_partitions_by_the_salted_key(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(jobs.monthly_revenue(spark, data_dir("sf0.001")))
+        plan = _plan(jobs.order_value_quantiles(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "hashpartitioning(_join_key" in plan
+
+
+def test_monthly_mart_reads_each_table_once_and_only_what_it_needs(spark):
+    plan = _plan(jobs.monthly_revenue(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 2
+    assert "currency" not in plan
+    assert "_join_key" not in plan
+
+
+def test_versions_of_an_order_are_combined_before_they_are_shuffled(spark):
+    plan = _plan(jobs.orders_dedup_latest(spark, data_dir("sf0.001")))
+    # Read upwards from the scan: an aggregate comes before the first exchange.
+    steps = [line for line in reversed(plan.splitlines()) if "Aggregate" in line or "Exchange" in line]
+    assert "Aggregate" in steps[0]

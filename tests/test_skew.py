@@ -23,10 +23,10 @@ def test_repeat_rows_is_exact_for_small_and_large_counts(spark):
 def test_hot_keys_has_a_size_bound(spark):
     rows = [("hot", i) for i in range(600)] + [(f"k{i}", i) for i in range(400)] + [(f"r{i % 50}", i) for i in range(500)]
     df = spark.createDataFrame(rows, "key string, v long")
-    assert [r.key for r in hot_keys(df, "key", 1).collect()] == ["hot"]
-    assert hot_keys(df, "key", 8).count() == 8
-    # Keys seen once are never heavy.
-    assert hot_keys(df, "key", 1000).count() == 51
+    assert [r.key for r in hot_keys(df, "key", 4).collect()] == ["hot"]
+    # Fewer than partitions, and keys seen once are never heavy.
+    assert hot_keys(df, "key", 200).count() == 51
+    assert hot_keys(df, "key", 100_000).count() == 51
 
 
 def test_lookup_join_equals_plain_left_join(spark):
@@ -35,7 +35,7 @@ def test_lookup_join_equals_plain_left_join(spark):
         "key string, v long",
     )
     dim = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"K{i}") for i in range(37)], "key string, label string")
-    got = lookup_join(facts, dim, "key", max_hot_keys=8)
+    got = lookup_join(facts, dim, "key")
     want = facts.join(dim, "key", "left")
     assert_same_rows(rows_of(got.select("key", "v", "label")), rows_of(want.select("key", "v", "label")))
 

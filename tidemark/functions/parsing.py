@@ -14,8 +14,8 @@ AMOUNT_TYPE = DecimalType(18, 2)
 
 # Accepted text forms: a day written exactly yyyy-MM-dd, and an amount written as an
 # optional minus, digits and optionally a point with one or two digits.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # White space trimmed from both ends of free text: space, tab, line feed, carriage
 # return, form feed and vertical tab.

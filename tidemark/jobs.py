@@ -9,6 +9,7 @@ shared work folder (see sources.storage.work_root) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,15 @@ def _enriched(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _valid(spark: SparkSession, folder: str) -> DataFrame:
-    return enrichment.valid_orders(_enriched(spark, folder))
+def _sums(spark: SparkSession, folder: str, only_valid: bool = True) -> DataFrame:
+    """Staged (or only valid) orders summed per customer, day and status."""
+    orders = staging.dated_orders(tables.raw_orders(spark, folder), RULES)
+    return enrichment.customer_sums(orders.where(staging.is_valid_order(RULES)) if only_valid else orders)
+
+
+def _valid(spark: SparkSession, folder: str, only_valid: bool = True) -> DataFrame:
+    """The same with the customer's country, joined after summing."""
+    return enrichment.with_countries(_sums(spark, folder, only_valid), tables.raw_customers(spark, folder), RULES)
 
 
 # ---------------------------------------------------------------- staging
@@ -131,10 +139,10 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return marts.monthly_revenue(_valid(spark, folder)).select(*MONTHLY_REVENUE_COLUMNS)
 
 
-def monthly_revenue_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_rebuild(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Full rebuild: write the mart (replacing old contents), check its key, return it."""
-    warehouse = build.Warehouse(fresh_folder(spark, "monthly_revenue_rebuild"))
-    return build.build_monthly_revenue(spark, _enriched(spark, folder), warehouse)
+    warehouse = build.Warehouse(target or fresh_folder(spark, "monthly_revenue_rebuild"))
+    return build.build_monthly_revenue(spark, _valid(spark, folder), warehouse)
 
 
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,13 +165,13 @@ def mom_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Each ordering customer's first valid order day and month."""
-    return marts.customer_cohorts(_valid(spark, folder))
+    return marts.customer_cohorts(_sums(spark, folder))
 
 
 def cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Write and return cohort activity."""
     warehouse = build.Warehouse(fresh_folder(spark, "cohort_activity"))
-    return build.publish(spark, marts.cohort_activity(_valid(spark, folder)), warehouse, "marts", "fct_cohort_activity")
+    return build.publish(spark, marts.cohort_activity(_sums(spark, folder)), warehouse, "marts", "fct_cohort_activity")
 
 
 def cohort_retention_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,12 +196,12 @@ def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Staged order counts and amounts per country, month and status."""
-    return marts.status_mix_monthly(_enriched(spark, folder))
+    return marts.status_mix_monthly(_valid(spark, folder, only_valid=False))
 
 
 def refund_rate_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Refunded orders and amounts per country and month, and the refund rate."""
-    return marts.refund_rate_monthly(_enriched(spark, folder))
+    return marts.refund_rate_monthly(_valid(spark, folder, only_valid=False))
 
 
 def monthly_revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,7 +221,7 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile order value per country and month."""
-    return marts.order_value_quantiles(_valid(spark, folder))
+    return marts.order_value_quantiles(enrichment.valid_orders(_enriched(spark, folder)))
 
 
 def orphan_order_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,13 +233,12 @@ def monthly_revenue_by_canonical_customer(spark: SparkSession, folder: str) -> D
     """Monthly revenue with customers sharing an email counted as their canonical one."""
     raw_customers = tables.raw_customers(spark, folder)
     customers = staging.stage_customers(raw_customers)
-    return marts.monthly_revenue_by_canonical_customer(_valid(spark, folder), customers, RULES, countries=raw_customers)
+    return marts.monthly_revenue_by_canonical_customer(_sums(spark, folder), customers, RULES, countries=raw_customers)
 
 
 def mart_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    """One row comparing the monthly mart's totals with the valid orders."""
-    valid = _valid(spark, folder)
-    return marts.mart_consistency(marts.monthly_revenue(valid), valid)
+    """One row comparing the totals of the monthly mart, as stored, with the valid orders."""
+    return marts.mart_consistency(monthly_revenue_rebuild(spark, folder), _sums(spark, folder))
 
 
 # ---------------------------------------------------------------- profiles
@@ -330,41 +337,41 @@ def quality_check_run(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- loading, export, full build
 
 
-def ingest_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load landed orders into the raw layer under the fixed all-text schema."""
-    target = build.Warehouse(fresh_folder(spark, "ingest_raw_orders"))
+    warehouse = build.Warehouse(target or fresh_folder(spark, "ingest_raw_orders"))
     df, _ = files.ingest(
         spark,
         tables.table_path(folder, "raw_orders"),
         schemas.RAW_ORDERS,
-        target.path("raw", "orders"),
-        load_log=target.path("raw", "load_log"),
+        warehouse.path("raw", "orders"),
+        load_log=warehouse.path("raw", "load_log"),
     )
     return df
 
 
-def ingest_raw_customers(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_customers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the customer file into the raw layer under the fixed all-text schema."""
-    target = build.Warehouse(fresh_folder(spark, "ingest_raw_customers"))
+    warehouse = build.Warehouse(target or fresh_folder(spark, "ingest_raw_customers"))
     df, _ = files.ingest(
         spark,
         tables.table_path(folder, "raw_customers"),
         schemas.RAW_CUSTOMERS,
-        target.path("raw", "customers"),
-        load_log=target.path("raw", "load_log"),
+        warehouse.path("raw", "customers"),
+        load_log=warehouse.path("raw", "load_log"),
     )
     return df
 
 
-def ingest_raw_products(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_raw_products(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the product file into the raw layer under the fixed all-text schema."""
-    target = build.Warehouse(fresh_folder(spark, "ingest_raw_products"))
+    warehouse = build.Warehouse(target or fresh_folder(spark, "ingest_raw_products"))
     df, _ = files.ingest(
         spark,
         tables.table_path(folder, "raw_products"),
         schemas.RAW_PRODUCTS,
-        target.path("raw", "products"),
-        load_log=target.path("raw", "load_log"),
+        warehouse.path("raw", "products"),
+        load_log=warehouse.path("raw", "load_log"),
     )
     return df
 
@@ -374,7 +381,7 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_folder(spark, "orders_csv")
     files.export_csv(files.orders_as_text(_staged(spark, folder)), target, files.EXPORT_COLUMNS)
     text = schemas.T.StructType([schemas.T.StructField(c, schemas.S) for c in files.EXPORT_COLUMNS])
-    return spark.read.schema(text).option("header", True).csv(target)
+    return files.read_landed(spark, target, text, "csv", multi_line=True)
 
 
 def full_build_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,15 +443,18 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return staging.orders_typed(merged)
 
 
-def monthly_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the mart from nothing by processing one batch per load day, in order.
+def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Bring the mart in `target` up to date, one batch per load day, in order.
+
+    Days that the mart already holds are skipped, so a run after a crash or on the next day
+    continues where the last one ended. Without a target the mart is built from nothing.
 
     Each day's rows are selected by a loaded_at range that the Parquet scan can use to
     skip data; the load days themselves are the only values collected.
     """
-    raw = tables.raw_orders(spark, folder, spread_out=False)
+    raw = tables.raw_orders(spark, folder)
     store = MonthlyRevenueStore(
-        spark, fresh_folder(spark, "monthly_revenue_incremental"), tables.raw_customers(spark, folder), RULES
+        spark, target or fresh_folder(spark, "monthly_revenue_incremental"), tables.raw_customers(spark, folder), RULES
     )
     days = [r[0] for r in raw.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
     for d in days:
@@ -454,14 +464,14 @@ def monthly_revenue_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return store.mart()
 
 
-# Months recomputed by the backfill job.
+# Months recomputed by the backfill job unless told otherwise.
 BACKFILL_MONTHS = ["2024-02", "2024-03"]
 
 
-def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_months(spark: SparkSession, folder: str, months: Sequence[str] = BACKFILL_MONTHS) -> DataFrame:
     """Rebuild the mart, then recompute the chosen months; return the whole mart."""
     mart_path = build.Warehouse(fresh_folder(spark, "backfill")).path("marts", "fct_monthly_revenue")
     valid = _valid(spark, folder)
     replace_table(marts.monthly_revenue(valid).select(*MONTHLY_REVENUE_COLUMNS), mart_path, ("year_month",))
-    incremental.backfill_months(spark, mart_path, valid, BACKFILL_MONTHS)
+    incremental.backfill_months(spark, mart_path, valid, list(months))
     return incremental.read_mart(spark, mart_path)

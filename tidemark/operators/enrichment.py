@@ -65,5 +65,30 @@ def enrich_orders(
 
 
 def valid_orders(enriched: DataFrame) -> DataFrame:
-    """Orders that count as earned revenue."""
-    return enriched.where("is_valid")
+    """Orders that count as earned revenue, each with its revenue and as one order."""
+    valid = enriched.where("is_valid")
+    return valid.withColumn("revenue", F.col("total_amount")).withColumn("orders", F.lit(1).cast("long"))
+
+
+def customer_sums(orders: DataFrame) -> DataFrame:
+    """Orders summed per customer, day and status: orders, revenue, missing_amounts.
+
+    Even a customer with a third of all orders has only as many rows as there are days and
+    statuses afterwards, so what follows needs no care for heavy keys.
+    """
+    sums = orders.groupBy("customer_id", "order_date", "status").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_amount").alias("revenue"),
+        F.count(F.when(F.col("total_amount").isNull(), F.lit(1))).alias("missing_amounts"),
+    )
+    return sums.withColumn("year_month", month_label("order_date"))
+
+
+def with_countries(sums: DataFrame, raw_customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """customer_sums with country and has_customer, under the same rules as enrich_orders."""
+    joined = sums.join(customer_countries(raw_customers, rules), "customer_id", "left")
+    return joined.select(
+        *sums.columns,
+        F.coalesce("customer_country", F.lit(rules.unknown_country)).alias("country"),
+        F.coalesce("customer_found", F.lit(False)).alias("has_customer"),
+    )

@@ -2,13 +2,9 @@
 
 One bulk buyer may place a third of all orders. A plain shuffle join sends all of
 that buyer's orders to one task. Here the most frequent keys are found first; their
-matching dimension rows are at most a fixed number and are broadcast, so heavy-key
+matching dimension rows are fewer than the shuffle has partitions and are broadcast, so heavy-key
 facts get their dimension columns where they are, and in the one shuffle join that
 serves all other keys they travel under salted keys, spread over every task.
-
-For small inputs, such as one incremental batch, the extra pass costs more than it
-saves; there the join is left to adaptive execution, whose skew-join handling splits
-an oversized shuffle partition of the fact side across tasks at run time.
 """
 
 from __future__ import annotations
@@ -16,27 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The heavy keys are the MAX_HOT_KEYS most frequent ones: any key holding more than
-# 1/MAX_HOT_KEYS of the rows is among them, and there are never more than that many,
-# a size bound that makes broadcasting their dimension rows safe.
-MAX_HOT_KEYS = 64
-
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """The max_hot_keys most frequent non-null keys of df (keys seen once never count).
+def hot_keys(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Keys of df that hold more rows than an even share of one of `partitions` partitions.
 
-    Counted with a map-side combined aggregate; each task keeps only its own top keys
-    before the final merge.
+    There are fewer of them than partitions, whatever the data, which makes broadcasting
+    their dimension rows safe. Counted with a map-side combined aggregate; keys seen once
+    never count.
     """
-    return (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > 1)
-        .orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(max_hot_keys)
-        .select(key)
-    )
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    return counts.where((F.col("_rows") > 1) & (F.col("_rows") * F.lit(partitions) > total)).select(key)
 
 
 def lookup_join(
@@ -44,26 +30,21 @@ def lookup_join(
     dim: DataFrame,
     key: str,
     hot_source: DataFrame | None = None,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    split_heavy_keys: bool = True,
 ) -> DataFrame:
     """Left join facts to dim, which holds at most one row per key, in one pass over facts.
 
     Facts with a heavy key take their dim columns from a broadcast of the heavy keys'
-    dim rows (at most max_hot_keys rows). The remaining facts join dim through one
+    dim rows (fewer than there are shuffle partitions). The remaining facts join dim through one
     shuffle; heavy-key and null-key facts enter that shuffle under a salted key that
     matches nothing, so they spread over all tasks instead of piling into one.
 
     hot_source is where heavy keys are counted (by default facts itself; a cheap scan of
     the key column is better when facts are expensive to compute). Any frame with the
     key column works: the split decides how rows travel, never which rows match.
-    With split_heavy_keys off it is a plain left join, balanced by adaptive execution.
     """
-    if not split_heavy_keys:
-        return facts.join(dim, key, "left")
     spark = facts.sparkSession
     spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(hot_source if hot_source is not None else facts.select(key), key, max_hot_keys)
+    hot = hot_keys(hot_source if hot_source is not None else facts.select(key), key, spread)
     dim_columns = [c for c in dim.columns if c != key]
     heavy_dim = dim.join(F.broadcast(hot), key, "left_semi").select(
         key, F.lit(True).alias("_heavy"), *[F.col(c).alias(f"_heavy_{c}") for c in dim_columns]
@@ -71,7 +52,8 @@ def lookup_join(
     marked = facts.join(F.broadcast(heavy_dim), key, "left")
     salt = F.when(
         F.col("_heavy").isNotNull() | F.col(key).isNull(),
-        F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(spread)) + 1,
+        # With the number of the task, so that identical rows do not all share one salt.
+        F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in facts.columns]), F.lit(spread)) + 1,
     ).otherwise(F.lit(0).cast("long"))
     # The join key is one struct of (key, salt) on both sides: with separate columns the
     # optimizer would fold the dimension's constant salt away and partition by key alone.

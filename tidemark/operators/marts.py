@@ -4,6 +4,9 @@ Every metric aggregates before it windows or joins: per-customer metrics first
 collapse orders to one row per customer and month (map-side combined, so a bulk
 buyer is one row per task), and per-country windows run over days or months, whose
 number is bounded by the calendar rather than by the data.
+
+Every row of the input stands for `orders` orders with `revenue` in total: a single order
+(enrichment.valid_orders) or a customer's orders of a day (enrichment.customer_sums).
 """
 
 from __future__ import annotations
@@ -13,11 +16,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import month_index
 from tidemark.operators.enrichment import country_or_unknown
-from tidemark.operators.joins import lookup_join
 from tidemark.rules import DEFAULT_RULES, Rules
 
 
-def _revenue(c: str = "total_amount") -> Column:
+def _revenue(c: str = "revenue") -> Column:
     """Exact decimal sum; converted to double only when reported."""
     return F.sum(c)
 
@@ -35,7 +37,7 @@ def _with_average(df: DataFrame) -> DataFrame:
 def monthly_revenue(valid: DataFrame) -> DataFrame:
     """Monthly revenue mart: one row per country and month with valid orders."""
     agg = valid.groupBy("country", "year_month").agg(
-        _revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count")
+        _revenue().alias("revenue"), F.sum("orders").alias("order_count")
     )
     return _with_average(agg)
 
@@ -43,16 +45,17 @@ def monthly_revenue(valid: DataFrame) -> DataFrame:
 def monthly_revenue_rollup(valid: DataFrame, all_label: str = "ALL") -> DataFrame:
     """Monthly revenue with subtotals per country, per month and overall ('ALL').
 
-    One cube over (country, year_month) gives all four grouping levels in a single
-    aggregation; grouping() tells a subtotal from a real value.
+    Orders are summed to country and month first; the cube then works on that small table.
+    grouping() tells a subtotal from a real value.
     """
-    agg = valid.cube("country", "year_month").agg(
+    monthly = valid.groupBy("country", "year_month").agg(_revenue().alias("revenue"), F.sum("orders").alias("orders"))
+    agg = monthly.cube("country", "year_month").agg(
         _revenue().alias("revenue"),
-        F.count(F.lit(1)).alias("order_count"),
+        F.sum("orders").alias("order_count"),
         F.grouping("country").alias("g_country"),
         F.grouping("year_month").alias("g_month"),
     )
-    labelled = agg.select(
+    labelled = agg.where("order_count is not null").select(
         F.when(F.col("g_country") == 1, F.lit(all_label)).otherwise(F.col("country")).alias("country"),
         F.when(F.col("g_month") == 1, F.lit(all_label)).otherwise(F.col("year_month")).alias("year_month"),
         "revenue",
@@ -64,7 +67,7 @@ def monthly_revenue_rollup(valid: DataFrame, all_label: str = "ALL") -> DataFram
 def daily_revenue(valid: DataFrame) -> DataFrame:
     """Valid revenue and order count per country and order day."""
     return valid.groupBy("country", "order_date").agg(
-        _revenue().cast("double").alias("revenue"), F.count(F.lit(1)).alias("order_count")
+        _revenue().cast("double").alias("revenue"), F.sum("orders").alias("order_count")
     )
 
 
@@ -112,14 +115,15 @@ def month_over_month(valid: DataFrame) -> DataFrame:
 def customer_months(valid: DataFrame) -> DataFrame:
     """One row per customer and month with valid orders, with its cohort month.
 
-    Columns: customer_id, country, year_month, m (month number), orders, revenue,
+    Columns: customer_id, country (if valid has it), year_month, m (month number), orders, revenue,
     cohort_m, cohort_month, months_since. All orders of one customer_id share its
     country. The cohort is the month of the customer's first valid order.
     """
+    country = [F.first("country").alias("country")] if "country" in valid.columns else []
     per_month = valid.groupBy("customer_id", "year_month").agg(
-        F.first("country").alias("country"),
+        *country,
         F.min(month_index("order_date")).alias("m"),
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("orders").alias("orders"),
         _revenue().alias("revenue"),
     )
     cohort = Window.partitionBy("customer_id")
@@ -201,7 +205,7 @@ def customer_order_summary(valid: DataFrame) -> DataFrame:
         F.first("country").alias("country"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
-        F.count(F.lit(1)).alias("order_count"),
+        F.sum("orders").alias("order_count"),
         _revenue().cast("double").alias("total_revenue"),
         F.date_format(F.min("order_date"), "yyyy-MM").alias("cohort_month"),
     )
@@ -214,7 +218,7 @@ def top_customers(valid: DataFrame, n: int = 100) -> DataFrame:
     sorts the whole customer base in one place.
     """
     per_customer = valid.groupBy("customer_id").agg(
-        F.first("country").alias("country"), _revenue().alias("revenue"), F.count(F.lit(1)).alias("order_count")
+        F.first("country").alias("country"), _revenue().alias("revenue"), F.sum("orders").alias("order_count")
     )
     top = per_customer.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("customer_id").asc()))
@@ -227,23 +231,24 @@ def top_customers(valid: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def status_mix_monthly(enriched: DataFrame) -> DataFrame:
-    """Order counts and amounts per country, month and status over all staged orders."""
-    return enriched.groupBy("country", "year_month", "status").agg(
-        F.count(F.lit(1)).alias("order_count"),
+def status_mix_monthly(sums: DataFrame) -> DataFrame:
+    """Order counts and amounts per country, month and status, from customer sums of all
+    staged orders."""
+    return sums.groupBy("country", "year_month", "status").agg(
+        F.sum("orders").alias("order_count"),
         _revenue().cast("double").alias("amount_sum"),
-        F.count(F.when(F.col("total_amount").isNull(), F.lit(1))).alias("missing_amount_count"),
+        F.sum("missing_amounts").alias("missing_amount_count"),
     )
 
 
-def refund_rate_monthly(enriched: DataFrame, refunded_status: str = "refunded") -> DataFrame:
+def refund_rate_monthly(sums: DataFrame, refunded_status: str = "refunded") -> DataFrame:
     """Per country and month of staged orders: orders, refunded orders, refunded amount
     (non-null amounts) and the share of orders whose newest status is a refund."""
     refunded = F.col("status") == refunded_status
-    agg = enriched.groupBy("country", "year_month").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.count(F.when(refunded, F.lit(1))).alias("refunded_orders"),
-        F.coalesce(F.sum(F.when(refunded, F.col("total_amount"))), F.lit(0)).cast("double").alias("refunded_amount"),
+    agg = sums.groupBy("country", "year_month").agg(
+        F.sum("orders").alias("order_count"),
+        F.coalesce(F.sum(F.when(refunded, F.col("orders"))), F.lit(0)).alias("refunded_orders"),
+        F.coalesce(F.sum(F.when(refunded, F.col("revenue"))), F.lit(0)).cast("double").alias("refunded_amount"),
     )
     return agg.withColumn("refund_rate", F.col("refunded_orders") / F.col("order_count"))
 
@@ -253,11 +258,11 @@ def monthly_active_customers(valid: DataFrame) -> DataFrame:
     return valid.groupBy("country", "year_month").agg(F.count_distinct("customer_id").alias("active_customers"))
 
 
-def approx_monthly_active_customers(valid: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_monthly_active_customers(valid: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct ordering customers per country and month, from mergeable sketches.
 
     HyperLogLog sketches are built map-side and merged, so no task holds a set of
-    customer ids. With 2**12 buckets the relative error is about 1.6%, and small
+    customer ids. With 2**14 buckets the relative error is about 0.8%, and small
     counts are kept as exact lists of hashed ids inside the sketch.
     """
     return valid.groupBy("country", "year_month").agg(
@@ -286,8 +291,8 @@ def orphan_order_impact(valid: DataFrame) -> DataFrame:
     """Per month: valid orders and revenue with no known customer, and their share."""
     orphan = ~F.col("has_customer")
     agg = valid.groupBy("year_month").agg(
-        F.count(F.when(orphan, F.lit(1))).alias("orphan_orders"),
-        F.coalesce(F.sum(F.when(orphan, F.col("total_amount"))), F.lit(0)).alias("orphan"),
+        F.coalesce(F.sum(F.when(orphan, F.col("orders"))), F.lit(0)).alias("orphan_orders"),
+        F.coalesce(F.sum(F.when(orphan, F.col("revenue"))), F.lit(0)).alias("orphan"),
         _revenue().alias("total"),
     )
     return agg.select(
@@ -319,7 +324,8 @@ def monthly_revenue_by_canonical_customer(
     mapping = staged_customers.select("customer_id", "canonical_customer_id").join(
         canonical_country, "canonical_customer_id", "left"
     ).select("customer_id", F.col("cc").alias("canonical_country"))
-    moved = lookup_join(valid.drop("country"), mapping, "customer_id").withColumn(
+    per_month = valid.groupBy("customer_id", "year_month").agg(_revenue().alias("revenue"), F.sum("orders").alias("orders"))
+    moved = per_month.join(mapping, "customer_id", "left").withColumn(
         "country", F.coalesce("canonical_country", F.lit(rules.unknown_country))
     )
     return monthly_revenue(moved)
@@ -328,7 +334,7 @@ def monthly_revenue_by_canonical_customer(
 def mart_consistency(mart: DataFrame, valid: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """One row comparing the mart's totals with the valid orders it should carry."""
     m = mart.agg(F.sum("total_revenue").alias("mart_revenue"), F.sum("order_count").alias("mart_orders"))
-    v = valid.agg(_revenue().cast("double").alias("valid_revenue"), F.count(F.lit(1)).alias("valid_orders"))
+    v = valid.agg(_revenue().cast("double").alias("valid_revenue"), F.coalesce(F.sum("orders"), F.lit(0)).alias("valid_orders"))
     mart_revenue = m.select("mart_revenue").scalar()
     mart_orders = m.select("mart_orders").scalar()
     out = v.select(

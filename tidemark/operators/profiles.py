@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import clean_text, parse_amount, parse_date, utc_day
 from tidemark.operators import versions
 from tidemark.operators.staging import in_range, quarantine_counts
+from tidemark.sources.storage import stored
 from tidemark.rules import DEFAULT_RULES, Rules
 
 
@@ -58,6 +59,8 @@ def status_transitions(raw: DataFrame, slices: int | None = None) -> DataFrame:
         F.col("row.status").alias("status"),
     )
     sliced = distinct.repartitionByRange(n, "order_id", "rank").withColumn("slice", F.spark_partition_id())
+    # Written, because both uses below need the same numbering even if a task runs again.
+    sliced = stored(sliced, "version_slices")
     within = Window.partitionBy("order_id", "slice").orderBy("rank")
     inside = sliced.select(F.lag("status").over(within).alias("from_status"), F.col("status").alias("to_status"))
     ends = sliced.groupBy("order_id", "slice").agg(

@@ -99,6 +99,15 @@ def stage_orders(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return stage_newest(versions.newest_versions(raw), rules)
 
 
+def dated_orders(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Newest version of each order if validly dated, with only what revenue depends on:
+    customer_id, order_date, status, total_amount."""
+    columns = ("customer_id", "order_date", "status", "total_amount")
+    newest = versions.newest_versions(raw, columns)
+    typed = newest.select("customer_id", parse_date("order_date").alias("order_date"), "status", parse_amount("total_amount").alias("total_amount"))
+    return typed.where(in_range(F.col("order_date"), rules))
+
+
 def quarantine_counts(marked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rejected rows as (row, reason, rows) from distinct rows marked by version.
 

@@ -13,6 +13,8 @@ the newest version is a map-side combined max over a ranking struct.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ TIE_BREAK_COLUMNS = (
 )
 
 
+RANKING_COLUMNS = TIE_BREAK_COLUMNS[:6]
+
+
 def row_struct(prefix: str = "") -> Column:
     """All raw order columns packed in ranking order into one non-null struct.
 
@@ -81,9 +86,15 @@ def newest_rows(rows: DataFrame, row: str = "row") -> DataFrame:
     )
 
 
-def newest_versions(raw: DataFrame) -> DataFrame:
-    """The newest raw row of every order_id, raw columns unchanged."""
-    return newest_rows(raw.select(row_struct().alias("row"))).select(unpack())
+def newest_versions(raw: DataFrame, columns: Sequence[str] = RAW_ORDER_COLUMNS) -> DataFrame:
+    """The newest raw row of every order_id, with the given raw columns unchanged.
+
+    Only the order's id, what ranks versions and the given columns are shuffled.
+    """
+    packed = [c for c in TIE_BREAK_COLUMNS if c != "order_id" and (c in RANKING_COLUMNS or c in columns)]
+    key = F.struct(parse_date("updated_at").alias("_day"), parse_amount("total_amount").alias("_amount"), *packed)
+    newest = raw.groupBy("order_id").agg(F.max(key).alias("newest"))
+    return newest.select(*(F.col(c if c == "order_id" else f"newest.{c}").alias(c) for c in columns))
 
 
 def marked_versions(raw: DataFrame) -> DataFrame:

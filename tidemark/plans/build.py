@@ -82,12 +82,12 @@ def assert_mart_key(mart: DataFrame) -> None:
 
 
 def build_monthly_revenue(
-    spark: SparkSession, enriched: DataFrame, warehouse: Warehouse
+    spark: SparkSession, valid: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Write the monthly revenue mart (partitioned by month), then check its key."""
     mart = publish(
         spark,
-        marts.monthly_revenue(enrichment.valid_orders(enriched)).select(*schemas.MONTHLY_REVENUE_COLUMNS),
+        marts.monthly_revenue(valid).select(*schemas.MONTHLY_REVENUE_COLUMNS),
         warehouse,
         "marts",
         "fct_monthly_revenue",
@@ -138,14 +138,14 @@ def full_build(
 
     enriched = publish(
         spark,
-        enrichment.enrich_orders(staged, raw_customers, rules, hot_source=staged.select("customer_id")),
+        enrichment.enrich_orders(staged, raw_customers, rules).select(*enrichment.ENRICHED_COLUMNS),
         warehouse,
         "intermediate",
         "int_orders_enriched",
     )
     valid = enrichment.valid_orders(enriched)
     mart, _, _, _ = run_concurrently(
-        lambda: build_monthly_revenue(spark, enriched, warehouse),
+        lambda: build_monthly_revenue(spark, valid, warehouse),
         lambda: publish(spark, marts.rolling_revenue(valid, 30), warehouse, "marts", "fct_rolling_revenue_30d"),
         lambda: publish(spark, marts.month_over_month(valid), warehouse, "marts", "fct_mom_revenue_growth"),
         lambda: publish(spark, marts.cohort_activity(valid), warehouse, "marts", "fct_cohort_activity"),

@@ -27,16 +27,16 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 MB = 1024 * 1024
 
 
-def scale_settings(input_bytes: int, partition_bytes: int = 256 * MB, max_partitions: int = 200_000) -> dict[str, str]:
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * MB) -> dict[str, str]:
     """Session settings sized for a run over input_bytes of raw data.
 
-    Shuffles start with about one partition per partition_bytes of input (at least 200,
-    at most max_partitions) and adaptive execution merges partitions that turn out
+    Shuffles start with about one partition per partition_bytes of input (at least 200)
+    and adaptive execution merges partitions that turn out
     small and splits skewed ones, so each task's share fits executor memory. Scans
     read files in splits of the same size. Broadcasting stays limited by Spark's own
     size check (10 MB, measured at run time).
     """
-    partitions = max(200, min(max_partitions, -(-input_bytes // partition_bytes)))
+    partitions = max(200, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

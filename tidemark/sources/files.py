@@ -16,11 +16,14 @@ NEVER_IN_TEXT = "\u0000"
 ORDER_FILE_COLUMNS = [c for c in schemas.RAW_ORDER_COLUMNS if c not in ("source_file", "loaded_at")]
 
 
-def read_landed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+def read_landed(
+    spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet", multi_line: bool = False
+) -> DataFrame:
     """Landed rows under a fixed schema: never inferred, nothing parsed or trimmed.
 
     CSV files must have a header matching the schema; an empty field is null and a
-    quoted empty field ("") is empty text.
+    quoted empty field ("") is empty text. Large CSV files are read by several tasks; only
+    files whose fields contain line breaks need multi_line, which takes one task per file.
     """
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
@@ -34,7 +37,8 @@ def read_landed(spark: SparkSession, path: str, schema: StructType, fmt: str = "
             .option("nullValue", NEVER_IN_TEXT)
             .option("enforceSchema", False)
             .option("mode", "FAILFAST")
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
+            .option("escape", '"')
             .csv(path)
         )
     raise ValueError(f"unsupported landing format: {fmt}")
@@ -86,8 +90,10 @@ def ingest(
 
 def export_csv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Headed CSV in a fixed column order; null is an empty field, text with a comma or
-    quote is quoted, and empty text is written as a quoted empty field."""
-    df.select(*columns).write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    quote is quoted with quotes doubled, empty text is a quoted empty field, and white space
+    stays. Read back with read_landed, multi_line if text may hold line breaks."""
+    writer = df.select(*columns).write.mode("overwrite").option("header", True).option("nullValue", "").option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def orders_as_text(staged: DataFrame) -> DataFrame:

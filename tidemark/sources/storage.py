@@ -33,6 +33,13 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """df written to a new folder under the work root and read back."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, layer: str, name: str) -> str:
     """Make df queryable from Spark SQL as the temporary view <layer>_<name>.
 
