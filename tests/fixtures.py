@@ -69,6 +69,21 @@ PRODUCTS = [
     ("p7", "Kettle", "Home", "2000.00"),
 ]
 
+# (order_id, line_number, product_id, quantity, unit_price)
+ORDER_LINES = [
+    ("o01", "1", "p1", "2", "40.00"),
+    ("o01", "2", "p2", "1", "20.00"),  # adds up to the order
+    ("o01", "2", "p2", "1", "20.00"),  # delivered twice
+    ("o02", "1", "p7", "1", "49.99"),  # a cent short
+    ("o03", "1", "p5", "4", "5.00"),  # product without a category
+    ("o12", "1", "p9", "3", "85.00"),  # unknown product
+    ("o12", "2", "p1", "0", "1.00"),
+    ("o12", "3", "p1", "1.5", "1.00"),
+    ("o13", "1", "p1", "1", "N/A"),
+    ("o13", "2", "p1", None, None),
+    ("o99", "1", "p1", "1", "9.00"),  # unknown order
+]
+
 
 def write_tables(spark, folder: str) -> None:
     """The hand-written rows as a folder of raw tables, spread over several load days."""
@@ -81,3 +96,4 @@ def write_tables(spark, folder: str) -> None:
     spark.createDataFrame(rows, schemas.RAW_ORDERS).write.parquet(f"{folder}/raw_orders.parquet")
     spark.createDataFrame(CUSTOMERS, schemas.RAW_CUSTOMERS).write.parquet(f"{folder}/raw_customers.parquet")
     spark.createDataFrame(PRODUCTS, schemas.RAW_PRODUCTS).write.parquet(f"{folder}/raw_products.parquet")
+    spark.createDataFrame(ORDER_LINES, schemas.RAW_ORDER_LINES).write.parquet(f"{folder}/raw_order_lines.parquet")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.parsing import utc_day
-from tidemark.operators import checks, enrichment, marts, profiles, staging, versions
+from tidemark.operators import checks, enrichment, lines, marts, profiles, staging, versions
 from tidemark.plans.revenue_store import MonthlyRevenueStore
 from tidemark.plans import build, incremental
 from tidemark.rules import DEFAULT_RULES
@@ -334,6 +334,67 @@ def quality_check_run(spark: SparkSession, folder: str) -> DataFrame:
     return build.run_check_suite(spark, staged, raw_customers, mart, warehouse)
 
 
+DECLARED_CHECKS = (
+    checks.Declaration("order_amount_positive", "positive_amount", "stage_orders", ("total_amount",)),
+    checks.Declaration("product_price_positive", "positive_amount", "stage_products", ("unit_price",)),
+    checks.Declaration("order_line_unique", "unique", "raw_order_lines", ("order_id", "line_number")),
+    checks.Declaration("customer_country_filled", "not_null", "raw_customers", ("country",)),
+    checks.Declaration("line_order_exists", "relationships", "raw_order_lines", ("order_id",), parent=("raw_orders", "order_id")),
+    checks.Declaration("line_product_exists", "relationships", "raw_order_lines", ("product_id",), parent=("raw_products", "product_id")),
+    checks.Declaration(
+        "change_customer_exists", "relationships", "raw_customer_changes", ("customer_id",), "warn", ("raw_customers", "customer_id")
+    ),
+)
+
+
+def declared_checks_run(
+    spark: SparkSession, folder: str, declarations: Sequence[checks.Declaration] = DECLARED_CHECKS, target: str | None = None
+) -> DataFrame:
+    """Run declared checks over the raw and staged tables; one report row per check.
+
+    Failing rows and the run's verdict are kept in the target folder.
+    """
+    raw = {
+        "raw_orders": tables.raw_orders(spark, folder),
+        "raw_order_lines": tables.raw_order_lines(spark, folder),
+        "raw_customers": tables.raw_customers(spark, folder),
+        "raw_customer_changes": tables.raw_customer_changes(spark, folder),
+        "raw_products": tables.raw_products(spark, folder),
+    }
+    staged = {
+        "stage_orders": staging.stage_orders(raw["raw_orders"], RULES),
+        "stage_products": staging.stage_products(raw["raw_products"]),
+        "stage_customers": staging.stage_customers(raw["raw_customers"]),
+    }
+    suite = checks.declared_checks(raw | staged, declarations)
+    return build.run_checks(spark, suite, build.Warehouse(target or fresh_folder(spark, "declared_checks")))
+
+
+# ---------------------------------------------------------------- order lines
+
+
+def _staged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return lines.stage_order_lines(tables.raw_order_lines(spark, folder), tables.raw_products(spark, folder), RULES)
+
+
+def stage_order_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write staged order lines and the quarantined raw lines; return the staged table."""
+    warehouse = build.Warehouse(target or fresh_folder(spark, "stage_order_lines"))
+    build.publish(spark, lines.quarantined_lines(tables.raw_order_lines(spark, folder)), warehouse, "staging", "lines_quarantine")
+    return build.publish(spark, _staged_lines(spark, folder), warehouse, "staging", "stg_order_lines")
+
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and orders per product category and month."""
+    return lines.revenue_by_category(_staged_lines(spark, folder), lines.valid_order_amounts(tables.raw_orders(spark, folder), RULES))
+
+
+def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders whose amount doesn't agree with their lines."""
+    valid = lines.valid_order_amounts(tables.raw_orders(spark, folder), RULES)
+    return lines.order_total_reconciliation(_staged_lines(spark, folder), valid)
+
+
 # ---------------------------------------------------------------- loading, export, full build
 
 

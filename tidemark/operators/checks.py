@@ -6,7 +6,7 @@ verdict; a failing check at severity 'error' fails the run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -79,6 +79,37 @@ class Check:
     count_column: str | None = None
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """A check that a user declares for a table: a kind from CHECK_KINDS or one of their own."""
+
+    name: str
+    kind: str
+    table: str
+    columns: tuple[str, ...]
+    severity: str = "error"
+    parent: tuple[str, str] | None = None  # table and column, for relationships
+
+
+Tables = Mapping[str, DataFrame]
+CHECK_KINDS: dict[str, Callable[[Tables, Declaration], DataFrame]] = {
+    "positive_amount": lambda tables, d: positive_amount(tables[d.table], d.columns[0]),
+    "unique": lambda tables, d: duplicates(tables[d.table], d.columns),
+    "not_null": lambda tables, d: not_null(tables[d.table], d.columns),
+    "relationships": lambda tables, d: relationships(tables[d.table], d.columns[0], tables[d.parent[0]], d.parent[1]),
+}
+
+
+def declared_checks(
+    tables: Tables,
+    declarations: Sequence[Declaration],
+    own_kinds: Mapping[str, Callable[[Tables, Declaration], DataFrame]] | None = None,
+) -> list[Check]:
+    """The declared checks as a suite. own_kinds adds kinds: functions that return violating rows."""
+    kinds = CHECK_KINDS | dict(own_kinds or {})
+    return [Check(d.name, lambda d=d: kinds[d.kind](tables, d), d.severity) for d in declarations]
+
+
 def check_report(checks: Sequence[Check]) -> DataFrame:
     """One row per check: check_name, severity, failures, passed.
 

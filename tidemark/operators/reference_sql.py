@@ -1,6 +1,6 @@
 """Reference SQL that states what a job returns, for testing jobs against a second engine.
 
-The text is DuckDB SQL over views named raw_orders, raw_customers and raw_products.
+The text is DuckDB SQL over views named like the raw tables.
 Each job's statement is the shared steps in sql/orders_base.sql followed by the job's
 own final SELECT in sql/<name>.sql.
 """
@@ -33,13 +33,19 @@ SAME_RESULT_AS = {
 }
 
 
+# Jobs over order lines; their statements also build on sql/lines_base.sql.
+LINE_JOBS = {"stage_order_lines", "revenue_by_category", "order_total_reconciliation"}
+
+
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    own = {p.stem for p in SQL_FOLDER.glob("*.sql") if p.stem != "orders_base"}
+    own = {p.stem for p in SQL_FOLDER.glob("*.sql") if not p.stem.endswith("_base")}
     return sorted(own | set(SAME_RESULT_AS))
 
 
 def statement(name: str) -> str:
     """Full reference statement of one job."""
     base = (SQL_FOLDER / "orders_base.sql").read_text()
+    if name in LINE_JOBS:
+        base += (SQL_FOLDER / "lines_base.sql").read_text()
     return base + (SQL_FOLDER / f"{SAME_RESULT_AS.get(name, name)}.sql").read_text()

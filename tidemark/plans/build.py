@@ -177,8 +177,12 @@ def run_check_suite(
     """Run the suite; with a warehouse, keep each check's failing rows, the report and the
     run's verdict (checks/run_status) there."""
     suite = standard_checks(staged, raw_customers, mart)
-    if warehouse is None:
-        return checks.check_report(suite)
+    return checks.check_report(suite) if warehouse is None else run_checks(spark, suite, warehouse)
+
+
+def run_checks(spark: SparkSession, suite: list[checks.Check], warehouse: Warehouse) -> DataFrame:
+    """Run any suite and return its report. The failing rows of each check, the report and
+    the verdict, which only checks at severity 'error' can fail, are kept in the warehouse."""
     failing = run_concurrently(
         *[
             (lambda check=check: publish(spark, check.violations(), warehouse, "checks", f"failures_{check.name}"))

@@ -17,6 +17,7 @@ class Rules:
     near_zero_threshold: cancelled orders from 0 up to this amount are flagged.
     lookback_days: how far before the high-water mark incremental selection looks.
     unknown_country: country used for orders with no known customer or country.
+    unknown_category: category used for lines with no known product or category.
     """
 
     valid_from: dt.date = dt.date(2024, 1, 1)
@@ -27,6 +28,7 @@ class Rules:
     near_zero_threshold: Decimal = Decimal("0.01")
     lookback_days: int = 30
     unknown_country: str = "UNKNOWN"
+    unknown_category: str = "UNKNOWN"
 
 
 DEFAULT_RULES = Rules()

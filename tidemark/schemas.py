@@ -31,6 +31,12 @@ RAW_CUSTOMERS = T.StructType(
 RAW_PRODUCTS = T.StructType(
     [T.StructField(c, S) for c in ("product_id", "name", "category", "unit_price")]
 )
+RAW_ORDER_LINES = T.StructType(
+    [T.StructField(c, S) for c in ("order_id", "line_number", "product_id", "quantity", "unit_price")]
+)
+RAW_CUSTOMER_CHANGES = T.StructType(
+    [T.StructField(c, S) for c in ("customer_id", "country", "updated_at")] + [T.StructField("loaded_at", TS)]
+)
 
 RAW_ORDER_COLUMNS = RAW_ORDERS.fieldNames()
 

@@ -31,3 +31,11 @@ def raw_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_products(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, "raw_products"), schemas.RAW_PRODUCTS)
+
+
+def raw_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet(spark, table_path(folder, "raw_order_lines"), schemas.RAW_ORDER_LINES)
+
+
+def raw_customer_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet(spark, table_path(folder, "raw_customer_changes"), schemas.RAW_CUSTOMER_CHANGES)
