@@ -47,7 +47,7 @@ TRANSDUCERS = {
 }
 WEIGHTS = {"aimed": 0.5, "negated": -5.0, "reported": -4.0, "threat": 7.0}
 NO_EVIDENCE = -4.0
-STEMS = (4, 5)
+STEMS = (4, 5, 6, 7, 8, 9)
 LABELLED_ROWS = 20_000
 VOCABULARY = 5000
 CLAUSE_WORDS = 24
@@ -120,6 +120,14 @@ def score(clauses: list[tuple[float, set[str]]]) -> float:
     return 1 / (1 + math.exp(-total))
 
 
+def _weight(toxic: int, clean: int) -> float:
+    """Weight that alone gives a text the odds of being toxic that texts with the word have.
+
+    Bounded, so that negation and reported speech can outweigh any word.
+    """
+    return min(6.5, max(0.1, math.log((toxic + 2) / (clean + 1)) - NO_EVIDENCE))
+
+
 def _terms(batches):
     """Texts of each label that hold a word or stem, summed within a slice."""
     for batch in text_slices(batches, "text"):
@@ -165,13 +173,9 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     # probability share ** n; a million terms may be tried.
     enough = math.ceil(math.log(1e-7) / math.log(min(max(share, 1e-3), 0.9)))
     known = F.col("term").isin(INSULTS)
-    telling = known | ((F.col("toxic") >= enough) & (F.col("clean") <= 0.05 * F.col("toxic")))
+    telling = known | ((F.col("toxic") >= enough) & (F.col("clean") <= 0.1 * F.col("toxic")))
     rows = terms.where(telling).orderBy(F.desc("toxic"), "term").limit(VOCABULARY).collect()
-    insults = dict.fromkeys(INSULTS, math.log(2 / 0.02))
-    insults |= {r.term: weight for r in rows if (weight := math.log((r.toxic + 2) / (r.clean + 0.02))) > 0}
-    for r in rows:
-        if (r.toxic + 2) <= (r.clean + 0.02):
-            insults.pop(r.term, None)
+    insults = dict.fromkeys(INSULTS, _weight(0, 0)) | {r.term: _weight(r.toxic, r.clean) for r in rows}
     grammar = Grammar(insults)
     weights = dict(WEIGHTS)
     excused = rated.mapInArrow(_excuses(grammar), "name string, toxic long, clean long").groupBy("name").agg(F.sum("toxic"), F.sum("clean"))
