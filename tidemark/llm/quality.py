@@ -51,11 +51,14 @@ class OrdinalModel:
 
     def above(self, features: np.ndarray) -> np.ndarray:
         """P(grade > k) for each row and each grade but the last."""
-        return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - (features @ self.weights)[:, None], -50, 50)))
+        return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - (features @ self.weights.astype(np.float32))[:, None], -50, 50)))
 
 
 def fit_ordinal(features: np.ndarray, ratings: np.ndarray, penalty: float = 1e-4) -> OrdinalModel:
-    """Maximum likelihood by Adam over all rows; grades weigh alike however rare they are."""
+    """Maximum likelihood by Adam over all rows; grades weigh alike however rare they are.
+
+    Features stay in single precision: a product with doubles would copy them in every step.
+    """
     grades, level = np.unique(ratings, return_inverse=True)
     cuts = max(len(grades) - 1, 0)
     weights, first, gaps = np.zeros(features.shape[1]), np.zeros(min(cuts, 1)), np.zeros(max(cuts - 1, 0))
@@ -69,7 +72,7 @@ def fit_ordinal(features: np.ndarray, ratings: np.ndarray, penalty: float = 1e-4
         weights = parameters[:width]
         steps = np.exp(parameters[width + 1 :])
         thresholds = parameters[width] + np.concatenate([[0], np.cumsum(steps)])
-        above = 1 / (1 + np.exp(np.clip(thresholds[None, :] - (features @ weights)[:, None], -50, 50)))
+        above = 1 / (1 + np.exp(np.clip(thresholds[None, :] - (features @ weights.astype(np.float32))[:, None], -50, 50)))
         padded = np.hstack([np.ones((len(level), 1)), above, np.zeros((len(level), 1))])
         rows = np.arange(len(level))
         chance = np.maximum(padded[rows, level] - padded[rows, level + 1], 1e-9)
@@ -83,7 +86,7 @@ def fit_ordinal(features: np.ndarray, ratings: np.ndarray, penalty: float = 1e-4
             ]
         )
         gradient = np.concatenate(
-            [by_score @ features - penalty * weights, [by_cut.sum()], [by_cut[k + 1 :].sum() * steps[k] for k in range(cuts - 1)]]
+            [by_score.astype(np.float32) @ features - penalty * weights, [by_cut.sum()], [by_cut[k + 1 :].sum() * steps[k] for k in range(cuts - 1)]]
         )
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         parameters = parameters + 0.3 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
