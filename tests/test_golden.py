@@ -1,10 +1,12 @@
 """Hand-computed results on the hand-written shop data."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import checks, enrichment, marts, staging
+from tidemark import schemas
+from tidemark.operators import checks, enrichment, marts, profiles, staging
 
 import fixtures
 from helpers import rows_of
@@ -120,3 +122,47 @@ def test_checks_pass_on_clean_input(spark):
     assert checks.completed_positive(staged).isEmpty()
     assert checks.duplicate_orders(staged).isEmpty()
     assert checks.relationships(staged, "customer_id", fixtures.raw_customers(spark), "customer_id").isEmpty()
+
+
+def test_new_and_returning_customers(spark):
+    got = {tuple(r) for r in marts.new_vs_returning_revenue(_valid(spark)).collect()}
+    assert got == {
+        ("US", "2024-01", 170.0, 0.0, 2, 0),
+        ("US", "2024-03", 0.0, 255.0, 0, 1),
+        ("JP", "2024-03", 40.0, 0.0, 1, 0),  # the order in February was refunded
+        ("UNKNOWN", "2024-03", 30.0, 0.0, 1, 0),
+    }
+
+
+def test_revenue_moves_to_the_canonical_customer(spark):
+    raw = fixtures.raw_customers(spark)
+    mart = marts.monthly_revenue_by_canonical_customer(_valid(spark), staging.stage_customers(raw), countries=raw)
+    assert {(r.country, r.year_month): (r.total_revenue, r.order_count) for r in mart.collect()} == {
+        ("JP", "2024-01"): (120.0, 2),  # c1 shares an address with c2, who signed up first
+        ("JP", "2024-03"): (295.0, 3),
+        ("US", "2024-01"): (50.0, 1),
+        ("UNKNOWN", "2024-03"): (30.0, 1),
+    }
+
+
+def test_how_repeated_orders_changed(spark):
+    history = {r.order_id: tuple(r)[1:] for r in profiles.order_version_history(fixtures.raw_orders(spark)).collect()}
+    assert history == {
+        "o03": (2, 1, "completed", "completed", False, False, Decimal("10.00")),
+        "o04": (2, 2, "completed", "refunded", True, False, Decimal("0.00")),
+        "o13": (2, 2, "shipped", "shipped", False, True, Decimal("0.00")),
+    }
+
+
+def test_every_load_day_balances(spark):
+    days = {tuple(r) for r in profiles.reconcile_row_counts(fixtures.raw_orders(spark)).collect()}
+    assert days == {(dt.date(2024, 2, 15), 14, 8, 6, True), (dt.date(2024, 4, 6), 3, 3, 0, True)}
+
+
+def test_catalogue_profile(spark):
+    products = spark.createDataFrame(fixtures.PRODUCTS, schemas.RAW_PRODUCTS)
+    assert {tuple(r) for r in profiles.product_catalog_profile(products).collect()} == {
+        ("Sports", 1, 1, 0, 42.5, 42.5, 42.5),
+        ("Home", 4, 1, 3, 2000.0, 2000.0, 2000.0),
+        ("UNKNOWN", 2, 0, 2, None, None, None),
+    }

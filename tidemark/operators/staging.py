@@ -176,16 +176,18 @@ def null_amount_policy(staged: DataFrame, policy: str, default: float = 0.0) ->
 
 def null_amount_policies(staged: DataFrame) -> DataFrame:
     """All three null-amount policies side by side, told apart by `policy`."""
-    blocks = [
-        null_amount_policy(staged, p).select(
-            F.lit(p).alias("policy"), "order_id", "total_amount", "is_amount_missing"
-        )
-        for p in ("drop", "default", "flag")
-    ]
-    out = blocks[0]
-    for b in blocks[1:]:
-        out = out.unionByName(b)
-    return out
+    missing = F.col("total_amount").isNull()
+    filled = F.coalesce("total_amount", F.lit(0).cast("decimal(18,2)"))
+    outcomes = F.array(
+        F.struct(F.lit("drop").alias("policy"), F.col("total_amount").alias("amount")),
+        F.struct(F.lit("default").alias("policy"), filled.alias("amount")),
+        F.struct(F.lit("flag").alias("policy"), F.col("total_amount").alias("amount")),
+    )
+    # One pass: every order gives a row per policy, and `drop` then drops.
+    rows = staged.select("order_id", missing.alias("is_amount_missing"), F.explode(outcomes).alias("o"))
+    return rows.where("not (is_amount_missing and o.policy = 'drop')").select(
+        "o.policy", "order_id", F.col("o.amount").alias("total_amount"), "is_amount_missing"
+    )
 
 
 def near_zero_cancelled(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

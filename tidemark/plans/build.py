@@ -18,7 +18,7 @@ from tidemark.operators import checks, enrichment, marts, staging, versions
 from tidemark.rules import DEFAULT_RULES, Rules
 from tidemark.plans.steps import run_concurrently
 from tidemark.sources import files
-from tidemark.sources.storage import replace_table
+from tidemark.sources.storage import replace_table, stored
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,10 @@ def stage_orders(
     """Write staged orders and the quarantine; staged plus quarantined rows equal raw rows.
 
     The distinct raw rows, marked with their copies and whether they are their order's
-    newest version, are written once; both outputs are derived from that table, so
+    newest version, are written once to the work folder; both outputs are derived from that table, so
     the deduplication runs once and the two writes never recompute the raw input.
     """
-    marked = publish(spark, versions.marked_versions(raw), warehouse, "staging", "order_versions")
+    marked = stored(versions.marked_versions(raw), "order_versions")
     staged_t, quarantine_t = run_concurrently(
         lambda: publish(spark, staging.staged_from_marked(marked, rules), warehouse, "staging", "stg_orders"),
         lambda: publish(
