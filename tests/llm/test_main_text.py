@@ -22,3 +22,17 @@ def test_odd_pages(spark):
     assert texts[2] == texts[3] == texts[6] == "" and texts[None] == "just text <b>" and texts[5] == "deep"
     assert all(r.n_chars == len(r.text) for r in got)
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_containers_named_like_surroundings_keep_the_article():
+    article = f'<article><header class="entry-header"><h1>Title</h1></header><p>{LONG}</p><p>{LONG}</p></article>'
+    want = ["Title", LONG, LONG]
+    assert main_text(f'<body><div class="has-sidebar">{article}</div><div class="sidebar">{LONG}</div></body>').split("\n") == want
+    assert main_text(f"<html><head><title>Title</title><body>{article}</body></html>").split("\n") == want
+    assert main_text(f"<title>Title</title><meta charset=utf-8>{article}").split("\n") == want
+    menu = '<nav><a href="/">Home</a></nav>'
+    assert main_text(f"<body><form>{menu}{article}<footer>{LONG}</footer></form></body>").split("\n") == want
+    assert main_text(f"<body><form>{menu}<div><p>{LONG}</p><p>{LONG}</p></div></form></body>").split("\n") == want[1:]
+    assert main_text(article.replace("entry-header", "header")).split("\n") == want
+    comments = f'<div id="comments">{f"<p>{LONG}</p>" * 9}</div>'
+    assert main_text(f"<body>{article}{comments}</body>").split("\n") == want

@@ -9,8 +9,9 @@ stands; all other blocks of the same part of the page belong to it, however shor
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,42 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose text is never part of an article.
-SKIPPED = set("script style noscript template head title nav aside footer form menu select textarea button iframe object svg math dialog".split())
-# Words in class, id and role values of parts that surround an article.
-SURROUNDINGS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright disqus "
-    "footer header masthead menu modal nav navbar navigation newsletter notice popup promo related replies share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+# Elements whose text is never shown as part of a page's text.
+HIDDEN = set("script style noscript template title select textarea button iframe object svg math".split())
+# Elements that surround an article, unless they hold it.
+AROUND = set("nav aside footer form menu dialog header".split())
+# Elements that may stand in a page's head; any other begins its body.
+HEAD = set("head title style script noscript template base link meta".split())
+
+
+def _names(first: str, second: str) -> set[str]:
+    return {f"{a}-{b}" for a in first.split() for b in second.split()}
+
+
+# Whole class names, ids and roles of parts that surround an article.
+SURROUNDINGS = (
+    set(
+        "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+        "cookies copyright disqus disqus_thread footer header masthead menu modal nav navbar navigation newsletter notice popup promo "
+        "related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    )
+    | _names("site global", "header footer nav navigation menu")
+    | _names("main top primary secondary footer header", "nav navigation menu")
+    | _names("page main", "footer")
+    | _names("left right primary secondary", "sidebar")
+    | _names("sidebar footer", "widget widgets")
+    | _names("widget comments sidebar", "area")
+    | _names("cookie cookies consent gdpr", "notice banner bar popup consent message")
+    | _names("related recommended", "posts articles stories links")
+    | _names("share sharing social", "buttons links icons bar")
+    | _names("comment comments", "list section form")
+    | _names("ad ads advert", "container wrapper slot banner unit box")
+    | _names("newsletter", "signup form box")
 )
-PARTS = {"article", "main", "section", "div", "td", "body", "html"}
+PARTS = {"article", "main", "section", "div", "table", "td", "body"}
+HEADINGS = {"h1", "h2", "h3"}
 # Elements that an opening tag of the same kind (or of a block, for p) closes.
-SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
+SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option", "a"}
 SPACE = re.compile(r"\s+")
 SMOOTHING = 1.0
 
@@ -43,58 +69,111 @@ SMOOTHING = 1.0
 class Line:
     text: str
     tags: int
-    part: int  # number of the enclosing part of the page
+    part: int  # number of the innermost part of the page that holds it
+    heading: bool
+    linked: int  # characters inside links
+
+
+@dataclass
+class Part:
+    parent: int
+    tag: str
+    surrounding: bool
+    article: int  # number of the innermost article or main element, itself included; 0 for none
+    leads: bool = False  # holds the first heading, article or main element of the page
+    titled: bool = False  # holds the first heading of the article around it
+
+
+class Open(NamedTuple):
+    tag: str
+    hidden: bool
+    part: int
+    linked: bool
+    heading: bool
 
 
 class _Lines(HTMLParser):
-    """Collects a page's lines from parser events, holding no tree."""
+    """Collects a page's lines and parts from parser events, holding no tree of elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, surrounding, part
-        self.parts = 0
+        self.parts = [Part(0, "html", False, 0)]
+        self.open = [Open("", False, 0, False, False)]
+        self.seen: set[tuple[str, int]] = set()
         self.text: list[str] = []
-        self.tags = 0
+        self.title: list[str] = []
+        self.tags = self.linked = 0
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            self.lines.append(Line(text, self.tags, self.open[-1][2] if self.open else 0))
+            self.lines.append(Line(text, self.tags, self.open[-1].part, self.open[-1].heading, self.linked))
             self.tags = 0
-        self.text = []
+        self.text, self.linked = [], 0
+
+    def end_head(self) -> None:
+        at = next((i for i, element in enumerate(self.open[:3]) if element.tag == "head"), None)
+        if at is not None:
+            del self.open[at:]
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
+        if tag == "body" or tag not in HEAD and not self.open[-1].hidden:
+            self.end_head()
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
-        if tag in BLOCKS and self.open and self.open[-1][0] == "p" or tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
+        if tag in BLOCKS and self.open[-1].tag == "p" or tag in SELF_CLOSING and self.open[-1].tag == tag:
             self.open.pop()
-        _, surrounding, part = self.open[-1] if self.open else ("", False, 0)
-        words = {w for name, value in attrs if name in ("class", "id", "role") and value for w in re.split(r"[^a-z]+", value.lower())}
-        inside = any(t in ("article", "main") for t, _, _ in self.open)
-        surrounding = surrounding or tag in SKIPPED or (tag == "header" and not inside)
-        surrounding = surrounding or (tag not in ("html", "body", "article", "main") and not words.isdisjoint(SURROUNDINGS))
-        if tag in PARTS and not (inside and tag not in ("article", "main")):
-            self.parts += 1
-            part = self.parts
-        self.open.append((tag, surrounding, part))
+        _, hidden, part, linked, heading = self.open[-1]
+        hidden = hidden or tag in HIDDEN
+        article = self.parts[part].article
+        names = {w for name, value in attrs if name in ("class", "id", "role") and value for w in value.lower().split()}
+        surrounding = tag in AROUND and not (tag == "header" and article)
+        surrounding = surrounding or (tag not in ("html", "body", "article", "main") and not names.isdisjoint(SURROUNDINGS))
+        if not hidden and tag in ("h1", "article", "main"):
+            self.note_first(tag, part)
+        if not hidden and (surrounding or tag in PARTS):
+            self.parts.append(Part(part, tag, surrounding, article))
+            part = len(self.parts) - 1
+            if tag in ("article", "main"):
+                self.parts[part].article = part
+        heading = tag in HEADINGS or heading and tag not in BLOCKS
+        self.open.append(Open(tag, hidden, part, linked or tag == "a", heading))
+
+    def note_first(self, tag: str, part: int) -> None:
+        """Mark the parts around the page's first element of this kind, and around an article's first heading."""
+        article = self.parts[part].article
+        first, titles = (tag, 0) not in self.seen, tag == "h1" and article and (tag, article) not in self.seen
+        self.seen |= {(tag, 0), (tag, article)}
+        while part and (first or titles):
+            titles = titles and part != article
+            self.parts[part].leads |= first
+            self.parts[part].titled |= bool(titles)
+            part = self.parts[part].parent
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.end_line()
         self.tags += 1
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag), None)
         if at is not None:
             del self.open[at:]
 
     def handle_data(self, data):
-        if not self.open or not self.open[-1][1]:
-            self.text.append(data)
+        if self.open[-1].tag == "title":
+            self.title.append(data)
+        if self.open[-1].hidden:
+            return
+        if self.open[-1].tag == "head" and not data.isspace():
+            self.end_head()
+        self.text.append(data)
+        if self.open[-1].linked:
+            self.linked += len(data)
 
 
 def _ratios(lines: list[Line]) -> np.ndarray:
@@ -122,24 +201,70 @@ def _threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
+def _dense(lines: list[Line]) -> list[Line]:
+    """The lines of the text cluster."""
+    ratios = _ratios(lines)
+    return [line for line, is_text in zip(lines, ratios >= _threshold(ratios)) if is_text]
+
+
+def _sizes(parts: list[Part], lines: list[Line], size=lambda line: len(line.text)) -> list[int]:
+    """The size of all lines in each part, those of inner parts included."""
+    sizes = [0] * len(parts)
+    for line in lines:
+        sizes[line.part] += size(line)
+    for number in range(len(parts) - 1, 0, -1):
+        sizes[parts[number].parent] += sizes[number]
+    return sizes
+
+
+def _without_surroundings(parts: list[Part], lines: list[Line]) -> list[Line]:
+    """The lines outside menus, sidebars and the like.
+
+    A part that looks like surroundings but holds the article is a plain container: a form
+    around the whole page, or the header of an article with its title.
+    """
+    dense = _dense(lines)
+    sizes = _sizes(parts, dense)
+
+    def outside(holds_article) -> list[bool]:
+        kept = [True] * len(parts)
+        for number, part in enumerate(parts[1:], 1):
+            plain = not part.surrounding or part.titled or 2 * sizes[number] > sizes[0] and holds_article(part)
+            kept[number] = kept[part.parent] and plain
+        return kept
+
+    kept = outside(lambda part: part.leads or part.tag == "form")
+    if not any(kept[line.part] for line in dense):
+        kept = outside(lambda part: part.tag not in ("nav", "menu"))
+    left, tags = [], 0
+    for line in lines:
+        tags += line.tags
+        if kept[line.part]:
+            left.append(replace(line, tags=tags))
+            tags = 0
+    return left
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without_surroundings(parser.parts, parser.lines) if parser.lines else []
     if not lines:
         return ""
-    ratios = _ratios(lines)
-    dense = ratios >= _threshold(ratios)
     weight: dict[int, int] = {}
-    for line, is_text in zip(lines, dense):
-        if is_text:
-            weight[line.part] = weight.get(line.part, 0) + len(line.text)
+    for line in _dense(lines):
+        part = parser.parts[line.part].article or line.part
+        weight[part] = weight.get(part, 0) + len(line.text)
     # Parts with a fair share of the dense text; an article may be cut into several.
     chosen = {part for part, size in weight.items() if 5 * size >= max(weight.values())}
-    return "\n".join(line.text for line in lines if line.part in chosen)
+    texts = [line.text for line in lines if (parser.parts[line.part].article or line.part) in chosen]
+    # A heading that the page is named after is the article's title, wherever it stands.
+    name = SPACE.sub(" ", "".join(parser.title)).strip()
+    title = next((line.text for line in parser.lines if line.heading and name.startswith(line.text)), None)
+    return "\n".join(texts if title is None or title in texts else [title, *texts])
 
 
 def _extract(batches, columns):
