@@ -36,3 +36,14 @@ def test_containers_named_like_surroundings_keep_the_article():
     assert main_text(article.replace("entry-header", "header")).split("\n") == want
     comments = f'<div id="comments">{f"<p>{LONG}</p>" * 9}</div>'
     assert main_text(f"<body>{article}{comments}</body>").split("\n") == want
+
+
+def test_short_parts_of_an_article_without_article_element():
+    menu = "<div>" + '<a href="/x">Another page</a> ' * 9 + "</div>"
+    text = f"<div><p>{LONG}</p>" + f"<p>{LONG}</p>" * 8 + "</div>"
+    page = f"<body>{menu}<div><div><h2>Title</h2></div>{text}<section><p>A short section.</p></section><div>The end.</div></div></body>"
+    assert main_text(page).split("\n") == ["Title", *[LONG] * 9, "A short section.", "The end."]
+    cells = f"<table><tr><td>Title</td></tr><tr><td>{text}</td></tr><tr><td>The end.</td></tr></table>"
+    assert main_text(f"<body>{menu}{cells}</body>").split("\n") == ["Title", *[LONG] * 9, "The end."]
+    apart = f"<title>Title - Site</title><body><div class=header><h1>Title</h1></div>{menu}{text}</body>"
+    assert main_text(apart).split("\n") == ["Title", *[LONG] * 9]

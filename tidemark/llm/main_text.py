@@ -2,8 +2,8 @@
 
 A streaming parser turns the page into lines, one per block of text, and notes how much text
 and how many tags each has. The ratios, smoothed along the page with a Gaussian, fall into
-two clusters, text and surroundings. Blocks of the text cluster mark where the article
-stands; all other blocks of the same part of the page belong to it, however short.
+two clusters, text and surroundings. The smallest part of the page that holds all lines of
+the text cluster is the article; all other lines in it belong to it, however short.
 """
 
 from __future__ import annotations
@@ -245,6 +245,28 @@ def _without_surroundings(parts: list[Part], lines: list[Line]) -> list[Line]:
     return left
 
 
+def _article(parts: list[Part], lines: list[Line]) -> tuple[int, int]:
+    """The first and last number of the parts that make up the article."""
+    dense = _dense(lines)
+    inside = [replace(line, part=parts[line.part].article) for line in dense if parts[line.part].article]
+    if 2 * sum(len(line.text) for line in inside) > sum(len(line.text) for line in dense):
+        dense = inside
+    sizes = _sizes(parts, dense)
+    # Parts are numbered as they open, so the last one that holds everything is the smallest.
+    chosen = max(number for number, size in enumerate(sizes) if size == sizes[0])
+    # Short sections beside the text belong to it, unless they are mostly links.
+    linked, total = _sizes(parts, lines, lambda line: line.linked), _sizes(parts, lines)
+    while chosen and parts[chosen].tag != "main":
+        parent = parts[chosen].parent
+        if parts[chosen].article and not parts[parent].article or 2 * (linked[parent] - linked[chosen]) > total[parent] - total[chosen]:
+            break
+        chosen = parent
+    last = list(range(len(parts)))
+    for number in range(len(parts) - 1, 0, -1):
+        last[parts[number].parent] = max(last[parts[number].parent], last[number])
+    return chosen, last[chosen]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, one per line."""
     parser = _Lines()
@@ -254,13 +276,8 @@ def main_text(html: str) -> str:
     lines = _without_surroundings(parser.parts, parser.lines) if parser.lines else []
     if not lines:
         return ""
-    weight: dict[int, int] = {}
-    for line in _dense(lines):
-        part = parser.parts[line.part].article or line.part
-        weight[part] = weight.get(part, 0) + len(line.text)
-    # Parts with a fair share of the dense text; an article may be cut into several.
-    chosen = {part for part, size in weight.items() if 5 * size >= max(weight.values())}
-    texts = [line.text for line in lines if (parser.parts[line.part].article or line.part) in chosen]
+    first, last = _article(parser.parts, lines)
+    texts = [line.text for line in lines if first <= line.part <= last]
     # A heading that the page is named after is the article's title, wherever it stands.
     name = SPACE.sub(" ", "".join(parser.title)).strip()
     title = next((line.text for line in parser.lines if line.heading and name.startswith(line.text)), None)
