@@ -1,4 +1,6 @@
-from tidemark.llm.licenses import SENTENCES, find_licences, licences_of
+import re
+
+from tidemark.llm.licenses import HINT, RULES, SENTENCES, find_licences, licences_of
 
 from texts import SCHEMA, documents
 
@@ -21,3 +23,26 @@ def test_places_and_odd_rows(spark):
     assert [r.licences for r in got] == [["MIT", "All-Rights-Reserved"], [], [], []]
     assert [text[s.start : s.end] for s in got[0].licence_spans] == ["Released under the MIT License.", "All rights reserved."]
     assert find_licences(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_every_known_sentence_is_found_in_plain_text_and_in_comments():
+    for licence, rule in RULES:
+        for i in range(max(len(SENTENCES[name]) for name in rule)):
+            text = "\n".join(SENTENCES[name][i % len(SENTENCES[name])] for name in rule)
+            wrapped = re.sub(r"((?:\S+ ){8})", r"\1\n", text)
+            for mark in ("", "# ", " * ", "// "):
+                block = "Some code\n" + "".join(f"{mark}{line}\n" for line in wrapped.split("\n")) + "more code"
+                assert [x[0] for x in licences_of(block)] == [licence], block
+            assert re.search(HINT, text)
+
+
+def test_licence_tags():
+    assert [x[0] for x in licences_of("// SPDX-License-Identifier: MIT\nimport x;")] == ["MIT"]
+    assert [x[0] for x in licences_of("# SPDX-License-Identifier: (GPL-2.0-or-later OR Apache-2.0)")] == ["GPL-2.0-or-later", "Apache-2.0"]
+    assert [x[0] for x in licences_of("/* SPDX-License-Identifier: LGPL-3.0-only */")] == ["LGPL-3.0"]
+
+
+def test_sentences_on_one_line():
+    line = "Licensed under the MIT License. All rights reserved. L\u0131censed under nothing."
+    assert [x[0] for x in licences_of(line)] == ["MIT", "All-Rights-Reserved"]
+    assert licences_of("Nothing here is licensed under the MIT License.") == []

@@ -1,6 +1,6 @@
 """Recognises licences from the sentences they consist of.
 
-Every sentence of a text is normalised and looked up among known licence sentences. A text
+Every sentence of a text is reduced to its words and looked up among known licence sentences. A text
 thus becomes a short sequence of sentence identifiers with their places, and a licence is
 found where the identifiers of one of its rules follow each other in order.
 """
@@ -8,6 +8,7 @@ found where the identifiers of one of its rules follow each other in order.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,13 +16,36 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.words import text_slices
 
+
+def _notices(*names: str) -> list[str]:
+    """The usual short statements that something is under the licence with these names."""
+    begins = ["", "This project is ", "This work is ", "This software is ", "This program is ", "This file is "]
+    return [f"{begin}{verb} under {name}." for name in names for begin in begins for verb in ("licensed", "released", "distributed")]
+
+
+def _gnu(what: str, name: str, version: str) -> str:
+    return (
+        f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        f"by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+
+
+def _gnu_only(what: str, name: str, version: str) -> list[str]:
+    begin = f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU {name}"
+    return [
+        f"{begin} version {version} as published by the Free Software Foundation.",
+        f"{begin}, version {version}, as published by the Free Software Foundation.",
+        f"{begin} as published by the Free Software Foundation, version {version} of the License.",
+        f"{begin} as published by the Free Software Foundation; version {version}.",
+    ]
+
+
+GPL, LGPL, AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
+
 # Sentences of licence texts and notices, by identifier.
 SENTENCES = {
     "rights": ["All rights reserved."],
-    "mit-notice": [
-        "Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License.",
-        "This software is released under the MIT License.", "SPDX-License-Identifier: MIT",
-    ],
+    "mit-notice": _notices("the MIT License", "the MIT licence", "MIT"),
     "mit-grant": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -32,21 +56,48 @@ SENTENCES = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
     ],
     "apache-notice": [
-        "Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0",
+        *_notices("the Apache License, Version 2.0", "the Apache License 2.0", "Apache 2.0"),
         "Licensed under the Apache License, Version 2.0 (the \"License\");",
     ],
+    "apache-title": ["Apache License Version 2.0, January 2004"],
     "apache-use": ["you may not use this file except in compliance with the License."],
-    "gpl3-notice": [
-        "This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only",
-        "SPDX-License-Identifier: GPL-3.0-or-later", "Licensed under the GNU General Public License, version 3.",
+    "gpl2-notice": [*_notices(f"the GNU {GPL}, version 2", "the GPL-2.0 license"), *_gnu_only("program", GPL, "2")],
+    "gpl2-title": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "gpl2-redistribute": [_gnu("program", GPL, "2")],
+    "gpl3-notice": [*_notices(f"the GNU {GPL}, version 3", "the GPL-3.0 license"), *_gnu_only("program", GPL, "3")],
+    "gpl3-title": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "gpl3-redistribute": [_gnu("program", GPL, "3")],
+    "lgpl21-notice": [
+        *_notices(f"the GNU {LGPL}, version 2.1"), *_gnu_only("library", LGPL, "2.1"), *_gnu_only("program", LGPL, "2.1"),
     ],
-    "gpl-redistribute": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "lgpl21-title": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "lgpl21-redistribute": [_gnu("library", LGPL, "2.1"), _gnu("program", LGPL, "2.1")],
+    "lgpl3-notice": [*_notices(f"the GNU {LGPL}, version 3"), *_gnu_only("library", LGPL, "3"), *_gnu_only("program", LGPL, "3")],
+    "lgpl3-title": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "lgpl3-redistribute": [_gnu("library", LGPL, "3"), _gnu("program", LGPL, "3")],
+    "agpl3-notice": [*_notices(f"the GNU {AGPL}, version 3"), *_gnu_only("program", AGPL, "3")],
+    "agpl3-title": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "agpl3-redistribute": [_gnu("program", AGPL, "3")],
+    "gnu-no-warranty": [
+        f"This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;" for what in ("program", "library")
     ],
-    "gpl-no-warranty": [
-        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
+    "mpl2-notice": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        *_notices("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
     ],
+    "mpl2-title": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+    "isc-grant": [
+        f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies." for both in ("and/or", "and")
+    ],
+    "isc-notice": _notices("the ISC License"),
+    "0bsd-grant": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "unlicense": ["This is free and unencumbered software released into the public domain."],
+    "boost-notice": _notices("the Boost Software License, Version 1.0"),
+    "bsd2-notice": _notices("the BSD 2-Clause License", "the 2-Clause BSD License"),
+    "bsd3-notice": _notices("the BSD 3-Clause License", "the 3-Clause BSD License"),
     "bsd-grant": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
@@ -62,13 +113,13 @@ SENTENCES = {
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
         "derived from this software without specific prior written permission.",
     ],
-    "cc-by-notice": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-sa-notice": [
-        "Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "cc-by-nc-notice": [
-        "Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
+    "cc0-notice": _notices("CC0 1.0", "CC0 1.0 Universal"),
+} | {
+    f"cc-{kind}-notice": _notices(f"CC {kind.upper()} 4.0", f"a Creative Commons {name} 4.0 International License")
+    for kind, name in {
+        "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
+        "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    }.items()
 }
 
 # Licence and the sentence identifiers that state it, in order; the first rule that fits a
@@ -78,55 +129,98 @@ RULES = [
     ("MIT", ["mit-notice"]),
     ("Apache-2.0", ["apache-notice", "apache-use"]),
     ("Apache-2.0", ["apache-notice"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-no-warranty"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute"]),
-    ("GPL-3.0", ["gpl3-notice"]),
+    ("Apache-2.0", ["apache-title"]),
+    *(
+        (licence + suffix, rule)
+        for licence, name in [
+            ("GPL-2.0", "gpl2"), ("GPL-3.0", "gpl3"), ("LGPL-2.1", "lgpl21"), ("LGPL-3.0", "lgpl3"), ("AGPL-3.0", "agpl3"),
+        ]
+        for suffix, rule in [
+            ("-or-later", [f"{name}-redistribute", "gnu-no-warranty"]), ("-or-later", [f"{name}-redistribute"]),
+            ("", [f"{name}-notice", "gnu-no-warranty"]), ("", [f"{name}-notice"]), ("", [f"{name}-title"]),
+        ]
+    ),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("MPL-2.0", ["mpl2-title"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-notice"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Unlicense", ["unlicense"]),
+    ("BSL-1.0", ["boost-notice"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
-    ("CC-BY-4.0", ["cc-by-notice"]),
+    ("BSD-3-Clause", ["bsd3-notice"]),
+    ("BSD-2-Clause", ["bsd2-notice"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    *((f"CC-{kind}-4.0", [f"cc-{kind.lower()}-notice"]) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
     ("All-Rights-Reserved", ["rights"]),
 ]
 
-SENTENCE_END = re.compile(r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=\s*(?:[-*#]|\d+\.)\s)|(?<=[.;:!?])$")
-SEPARATORS = re.compile(r"[\W_]+")
-NUMBERING = re.compile(r"^\s*(?:[-*#/]+|\(?[0-9a-z]{1,2}[.)])\s+")
+# Licence tags of source files may name several licences: "(MIT OR Apache-2.0)".
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+TAGGED = re.compile(r"[A-Za-z0-9][\w.+-]*")
+NAMES = {licence.lower(): licence for licence, _ in RULES if licence != "All-Rights-Reserved"}
+NAMES |= {f"{name}-only": licence for name, licence in NAMES.items() if "gpl" in name and not name.endswith("-or-later")}
+NAMES |= {name.replace("-or-later", "+"): licence for name, licence in NAMES.items() if name.endswith("-or-later")}
+
+WORD = re.compile(r"[^\W_]+")
+# What stands between two words where a sentence, a line or a list item begins or ends.
+BREAK = re.compile(r"[.;:!?)](?:\s|$)|\n")
 # A text without any of these words holds no known sentence.
-HINT = r"(?i)licen[cs]|rights\s+reserved|permission|redistribut|warrant|copyright"
+HINT = r"(?i)licen[cs]|rights\s+reserved|permission|redistribut|warrant|copyright|public\s+domain|under\s+(?:mit|apache|cc)|free\s+software"
 
 
-def normalised(sentence: str) -> str:
-    """Lower-cased words and numbers with single spaces; list numbering is left out."""
-    return SEPARATORS.sub(" ", NUMBERING.sub("", sentence).lower()).strip()
+def sentence_words(sentence: str) -> tuple[str, ...]:
+    """Lower-cased words and numbers; comment marks, punctuation and line ends do not count."""
+    return tuple(WORD.findall(sentence.lower()))
 
 
-KNOWN = {normalised(text): identifier for identifier, texts in SENTENCES.items() for text in texts}
+def _by_first_word() -> dict[str, list[tuple[tuple[str, ...], str]]]:
+    known: dict[str, list[tuple[tuple[str, ...], str]]] = {}
+    for identifier, texts in SENTENCES.items():
+        for words in map(sentence_words, texts):
+            known.setdefault(words[0], []).append((words, identifier))
+    return {first: sorted(same, key=lambda x: -len(x[0])) for first, same in known.items()}
+
+
+KNOWN = _by_first_word()
+FIRST = re.compile(rf"(?<![^\W_])(?:{'|'.join(KNOWN)})(?![^\W_])", re.IGNORECASE | re.ASCII)
 
 
 def sentence_identifiers(text: str) -> list[tuple[str, int, int]]:
     """(identifier, start, end) of each known sentence, in text order.
 
-    A sentence may run over line ends; a line alone is a sentence too.
+    A sentence begins and ends at a line end or punctuation, and may run over line ends and
+    the comment marks of source files.
     """
-    found = []
-    start = 0
-    for part in [*(m.span() for m in SENTENCE_END.finditer(text)), (len(text), len(text))]:
-        whole = KNOWN.get(normalised(text[start : part[0]])) if part[0] > start else None
-        if whole:
-            found.append((whole, start, part[0]))
-        elif "\n" in text[start : part[0]]:
-            at = start
-            for line in text[start : part[0]].split("\n"):
-                if identifier := KNOWN.get(normalised(line)):
-                    found.append((identifier, at, at + len(line)))
-                at += len(line) + 1
-        start = part[1]
+    found, done = [], 0
+    for first in FIRST.finditer(text):
+        start = first.start()
+        if start < done:
+            continue
+        before = start
+        while before > done and not text[before - 1].isalnum():
+            before -= 1
+        if before > done and not BREAK.search(text, before, start):
+            continue
+        candidates = KNOWN[first[0].lower()]
+        words = list(islice(WORD.finditer(text, start), len(candidates[0][0]) + 1))
+        own = tuple(w[0].lower() for w in words)
+        for known, identifier in candidates:
+            if own[: len(known)] != known:
+                continue
+            end = words[len(known) - 1].end()
+            following = words[len(known)].start() if len(words) > len(known) else len(text)
+            if following == len(text) or BREAK.search(text, end, following):
+                done = end + text.startswith((".", ";", ":", "!", "?"), end)
+                found.append((identifier, start, done))
+                break
     return found
 
 
 def licences_of(text: str) -> list[tuple[str, int, int]]:
-    """(licence, start, end) for each rule whose sentences follow each other in the text."""
+    """(licence, start, end) for each rule whose sentences follow each other in the text, and
+    for each licence that a tag names."""
     sentences, found, at = sentence_identifiers(text), [], 0
     while at < len(sentences):
         for licence, rule in RULES:
@@ -136,7 +230,11 @@ def licences_of(text: str) -> list[tuple[str, int, int]]:
                 break
         else:
             at += 1
-    return found
+    for tag in TAG.finditer(text):
+        for name in TAGGED.finditer(text, *tag.span(1)):
+            if licence := NAMES.get(name[0].lower()):
+                found.append((licence, tag.start(), name.end()))
+    return sorted(found, key=lambda x: x[1:])
 
 
 def _scan(batches, columns):
