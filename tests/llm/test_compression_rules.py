@@ -1,6 +1,7 @@
 import base64
 import random
 import re
+import string
 from collections import Counter
 
 from tidemark.llm.compression_rules import judge_quality
@@ -38,3 +39,15 @@ def test_bands(spark):
     rows = [(1, plain, "en", "s", 1), (2, noise, "en", "s", 1), (3, repetitive, "en", "s", 1)]
     assert {r.doc_id: r.kept for r in judge_quality(documents(spark, rows)).collect()} == {1: True, 2: False, 3: False}
     assert judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_encoded_data_and_random_words_of_every_length(spark):
+    rng = random.Random(2)
+    plain = " ".join(words(rng, 6000))
+    made_up = " ".join("".join(rng.choices(string.ascii_letters + string.digits, k=rng.randint(3, 10))) for _ in range(6000))
+    encoded = base64.encodebytes(rng.randbytes(30_000)).decode()
+    bad = [made_up[:n] for n in (450, 600, 900, 1400, 2000, 3000, 4096, 8192, 30_000)] + [encoded[:n] for n in (4000, 4096, 6000, 8192, 30_000)]
+    bad += [plain[:12_288] + encoded[:8192], encoded[:4096] + plain[:4096]]
+    good = [plain[:n] for n in (450, 600, 900, 1400, 2000, 3000, 4096, 8192, 30_000)] + [plain[:24_576] + encoded[:2000]]
+    rows = [(i, text, "en", "s", 1) for i, text in enumerate(bad + good)]
+    assert {r.doc_id for r in judge_quality(documents(spark, rows)).where("kept").collect()} == set(range(len(bad), len(rows)))

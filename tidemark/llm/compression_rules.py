@@ -2,7 +2,7 @@
 
 Text that repeats itself compresses too well, and random characters or encoded data hardly
 at all. Ratios depend on length, since short texts offer less to learn from, so each length
-has its own band. A text must lie within its band as a whole, and so must most of its
+has its own band. A text must lie within its band as a whole, and so must four fifths of its
 chunks of CHUNK_BYTES: one bad part of a long document does not hide behind the good ones.
 """
 
@@ -17,15 +17,24 @@ from pyspark.sql import DataFrame
 from tidemark.llm.words import split_words, text_slices
 
 # Least number of bytes, and the lowest and highest compressed share accepted from there on.
+# The highest lie between prose in a dozen languages and random letters and digits in words,
+# which compress a little better than base64.
 BANDS = [
     (0, 0.00, 9.00),
     (128, 0.35, 1.00),
-    (512, 0.28, 0.85),
-    (2048, 0.22, 0.78),
-    (8192, 0.16, 0.75),
+    (256, 0.35, 0.86),
+    (350, 0.35, 0.81),
+    (512, 0.28, 0.78),
+    (700, 0.28, 0.76),
+    (1024, 0.28, 0.74),
+    (1536, 0.28, 0.73),
+    (2048, 0.22, 0.71),
+    (3072, 0.22, 0.66),
+    (4096, 0.22, 0.64),
+    (8192, 0.16, 0.62),
 ]
 CHUNK_BYTES = 4096
-BAD_CHUNKS = 0.5
+BAD_CHUNKS = 0.2
 LEVEL = 3
 WORD_WINDOW = 3
 MIN_WORDS = 50
@@ -107,7 +116,7 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     with a word, equal to an earlier one) and n_repeat_words (words in three-word windows
     found at least twice) describe the whole text. base_failed marks fewer than 50 words or
     more than half of them repeated. kept needs a text that passes this and whose
-    compressed_share, and that of at least half of its chunks, lies in the band for its
+    compressed_share, and that of at least four fifths of its chunks, lies in the band for its
     length. Null texts count as empty and are not kept; their compressed_share is null.
     Input columns with the names of added ones are replaced.
     """
