@@ -1,8 +1,9 @@
 import hashlib
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tidemark.llm.substring_dedup import WINDOW, remove_repeated_passages
+from tidemark.llm.substring_dedup import WINDOW, _refine, remove_repeated_passages
 
 from texts import SCHEMA, documents, sample_rows
 
@@ -45,3 +46,11 @@ def test_every_byte_is_judged_as_by_comparing_all_windows(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_surroundings_are_equal_only_if_their_whole_hashes_are():
+    around = [7 << 32, (7 << 32) + 1, (7 << 32) + 1, 8 << 32]
+    columns = {"bucket": [5] * 4, "around": around, "halves": [(i << 32) + i for i in range(4)], "doc_id": [1, 2, 3, 4], "place": [0] * 4}
+    batch = pa.RecordBatch.from_pydict(columns | {"known": [False] * 4})
+    found = [row for out in _refine([batch]) for row in out.to_pylist()]
+    assert [(row["doc_id"], row["compare"]) for row in found] == [(3, False)]

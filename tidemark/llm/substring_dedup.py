@@ -34,7 +34,7 @@ HALF = (WINDOW - GRAM) // 2
 ROWS_AT_ONCE = 400_000
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 BASE = 0x9E3779B97F4A7C15
-SUFFIXES = "bucket long, detail long, doc_id long, place long, known boolean"
+SUFFIXES = "bucket long, around long, halves long, doc_id long, place long, known boolean"
 FOUND = "bucket long, doc_id long, place long, compare boolean"
 
 
@@ -105,8 +105,7 @@ def _suffixes(batches):
         left = np.where(anchor - HALF >= first, hashes.of(np.maximum(anchor - HALF, 0), anchor), own)
         after = anchor + GRAM
         right = np.where(after + HALF <= last, hashes.of(after, np.minimum(after + HALF, len(data))), mix(own))
-        sixteen = np.uint64(0xFFFF)
-        detail = (around >> np.uint64(32) << np.uint64(32)) | ((left & sixteen) << np.uint64(16)) | (right & sixteen)
+        halves = (left >> np.uint64(32) << np.uint64(32)) | (right >> np.uint64(32))
 
         doc_id = batch.column("doc_id").to_numpy()[document]
         tag = batch.column("tag").to_numpy()[document].astype(np.int64)
@@ -121,8 +120,8 @@ def _suffixes(batches):
         known = doc_id > least
         bucket = np.where(known, own, bucket)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (bucket.view(np.int64), detail.view(np.int64), doc_id, place, known)],
-            names=["bucket", "detail", "doc_id", "place", "known"],
+            [pa.array(x) for x in (bucket.view(np.int64), around.view(np.int64), halves.view(np.int64), doc_id, place, known)],
+            names=["bucket", "around", "halves", "doc_id", "place", "known"],
         )
 
 
@@ -145,12 +144,15 @@ def _by_bucket(batches, size=lambda batch: batch.num_rows):
         yield pa.Table.from_batches(held)
 
 
-def _span_of_group(key: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Least and greatest doc_id among the rows with the same key, for each row."""
-    order = np.lexsort((doc_id, key))
-    sorted_key, sorted_id = key[order], doc_id[order]
-    heads = np.flatnonzero(np.concatenate([[True], sorted_key[1:] != sorted_key[:-1]]))
-    sizes = np.diff(np.append(heads, len(key)))
+def _span_of_group(doc_id: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest doc_id among the rows with the same keys, for each row."""
+    order = np.lexsort((doc_id, *keys))
+    sorted_id, new = doc_id[order], np.zeros(len(order), bool)
+    new[0] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    heads = np.flatnonzero(new)
+    sizes = np.diff(np.append(heads, len(order)))
     least, greatest = np.empty_like(doc_id), np.empty_like(doc_id)
     least[order] = np.repeat(sorted_id[heads], sizes)
     greatest[order] = np.repeat(sorted_id[heads + sizes - 1], sizes)
@@ -161,7 +163,8 @@ def _refine(batches):
     """Repeats that equal surroundings prove, and suffixes that need a closer comparison."""
     for table in _by_bucket(batches):
         bucket, doc_id = table.column("bucket").to_numpy(), table.column("doc_id").to_numpy()
-        known, detail = table.column("known").to_numpy(), table.column("detail").to_numpy().view(np.uint64)
+        known, around = table.column("known").to_numpy(), table.column("around").to_numpy()
+        halves = table.column("halves").to_numpy().view(np.uint64)
         place = table.column("place").to_numpy()
         heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
         sizes = np.diff(np.append(heads, len(bucket)))
@@ -169,12 +172,12 @@ def _refine(batches):
         repeat, compare = known.copy(), np.zeros(len(bucket), bool)
         rows = np.flatnonzero((np.repeat(sizes, sizes) > 1) & ~known)
         if len(rows):
-            least, _ = _span_of_group((number[rows] << np.uint64(32)) | (detail[rows] >> np.uint64(32)), doc_id[rows])
+            least, _ = _span_of_group(doc_id[rows], around[rows], number[rows])
             repeat[rows] = doc_id[rows] > least
             rows = rows[~repeat[rows]]
-            for shift in (16, 0):
-                half = (detail[rows] >> np.uint64(shift)) & np.uint64(0xFFFF)
-                least, greatest = _span_of_group((number[rows] << np.uint64(16)) | half, doc_id[rows])
+            for shift in (32, 0) if len(rows) else ():
+                half = (halves[rows] >> np.uint64(shift)) & np.uint64(0xFFFFFFFF)
+                least, greatest = _span_of_group(doc_id[rows], (number[rows] << np.uint64(32)) | half)
                 compare[rows] |= least != greatest
         found = np.flatnonzero(repeat | compare)
         yield pa.RecordBatch.from_arrays(
@@ -214,7 +217,7 @@ def _compare(batches):
         longer = _refined(eight[:-8], eight[8:])
         longer = _refined(longer[:-16], longer[16:])
         number = _refined(_refined(longer[at], longer[at + 16]), eight[at + WINDOW - 8])
-        least, _ = _span_of_group(number, doc_id[row])
+        least, _ = _span_of_group(doc_id[row], number)
         hit = np.flatnonzero(doc_id[row] > least)
         if not len(hit):
             continue
