@@ -1,11 +1,14 @@
 import hashlib
+import random
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tidemark.llm import substring_dedup
 from tidemark.llm.substring_dedup import WINDOW, _refine, remove_repeated_passages
 
-from texts import SCHEMA, documents, sample_rows
+from texts import SCHEMA, documents, sample_rows, words
 
 
 def by_brute_force(rows):
@@ -54,3 +57,26 @@ def test_surroundings_are_equal_only_if_their_whole_hashes_are():
     batch = pa.RecordBatch.from_pydict(columns | {"known": [False] * 4})
     found = [row for out in _refine([batch]) for row in out.to_pylist()]
     assert [(row["doc_id"], row["compare"]) for row in found] == [(3, False)]
+
+
+def test_frequent_strings_are_dealt_over_many_buckets(spark, monkeypatch):
+    rows = sample_rows()
+    passage = "A passage that many texts hold, each with other words around it. "
+    rows += [(30_000 + i, f"{i * 7919} before {i} {passage[i % 9 :]}{i * 104729} after {i} " * 2, "en", "s", 1) for i in range(300)]
+    rng = random.Random(3)
+    phrase = " some twenty letters "
+    short = [(40_000 + i, " ".join(words(rng, 12)) + phrase + " ".join(words(rng, 12)), "en", "s", 1) for i in range(400)]
+    rows += short
+    monkeypatch.setattr(substring_dedup, "FREQUENT", 16 * 3)
+    df = documents(spark, rows)
+    frequent = substring_dedup._frequent_grams(df.where("doc_id is not null").withColumn("tag", F.lit(0)))
+    assert len(frequent)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in short], "text": [r[1] for r in short], "tag": [0] * len(short)})
+
+    def largest(split):
+        found = [row for out in substring_dedup._suffixes([batch], split) for row in out.to_pylist()]
+        return max(Counter(row["bucket"] for row in found if not row["known"]).values())
+
+    assert 4 * largest(frequent) < largest(frequent[:0])
+    got = remove_repeated_passages(df).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(by_brute_force(rows), key=str)

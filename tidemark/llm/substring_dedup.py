@@ -13,6 +13,10 @@ refined by what stands at later (and earlier) offsets:
 3. For these, bucket numbers of 8 bytes are combined to bucket numbers of 16, 32 and
    finally WINDOW bytes. Each step sorts pairs of numbers from the step before and drops
    windows that are alone in their bucket.
+
+A q-gram that very many suffixes begin with would make one huge bucket. Equal windows agree
+on the bytes before or after their q-gram, so these suffixes go to two smaller buckets
+instead: one for the q-gram with the bytes before it, one for it with the bytes after it.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ WINDOW = 50
 GRAM = 12
 HALF = (WINDOW - GRAM) // 2
 ROWS_AT_ONCE = 400_000
+# Suffixes, as estimated from one document in SAMPLE, from which on a bucket is split. The
+# estimate only decides how suffixes are dealt, not what is found.
+FREQUENT = 32_768
+SAMPLE = 16
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 BASE = 0x9E3779B97F4A7C15
 SUFFIXES = "bucket long, around long, halves long, doc_id long, place long, known boolean"
@@ -76,8 +84,9 @@ def _least(values: np.ndarray) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def _suffixes(batches):
-    """One row for each run of windows with the same representative q-gram."""
+def _suffixes(batches, frequent=np.zeros(0, np.int64)):
+    """One row for each run of windows with the same representative q-gram; two rows, for the
+    bytes before and after, if the q-gram is among the frequent ones (ascending)."""
     for batch in text_slices(batches, "text", 2 << 20):
         data, offsets = _bytes(batch.column("text"))
         if len(data) < WINDOW:
@@ -118,7 +127,13 @@ def _suffixes(batches):
         least = np.empty_like(doc_id)
         least[order] = np.repeat(doc_id[order][heads], np.diff(np.append(heads, len(order))))
         known = doc_id > least
+        split = np.flatnonzero(np.isin(bucket.view(np.int64), frequent) & ~known)
         bucket = np.where(known, own, bucket)
+        if len(split):
+            before, after = mix(bucket[split] ^ mix(left[split])), mix(bucket[split] + mix(right[split]))
+            bucket[split] = before
+            bucket = np.concatenate([bucket, after])
+            around, halves, doc_id, place, known = (np.concatenate([x, x[split]]) for x in (around, halves, doc_id, place, known))
         yield pa.RecordBatch.from_arrays(
             [pa.array(x) for x in (bucket.view(np.int64), around.view(np.int64), halves.view(np.int64), doc_id, place, known)],
             names=["bucket", "around", "halves", "doc_id", "place", "known"],
@@ -259,13 +274,21 @@ def _cut(batches, columns, keep_text):
         )
 
 
+def _frequent_grams(documents: DataFrame) -> np.ndarray:
+    """Buckets that would hold about FREQUENT suffixes or more, ascending."""
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).mapInArrow(_suffixes, SUFFIXES)
+    counts = sample.where("not known").groupBy("bucket").count().where(F.col("count") >= FREQUENT // SAMPLE)
+    return np.sort(np.array([row.bucket for row in counts.select("bucket").collect()], np.int64))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(doc_id, tag, start, end): byte ranges of windows that a smaller doc_id also holds.
 
     Ranges may overlap. tag tells apart different texts under one doc_id.
     """
     documents = documents.where("doc_id is not null and octet_length(text) >= 50")
-    suffixes = documents.mapInArrow(_suffixes, SUFFIXES).repartition("bucket").sortWithinPartitions("bucket")
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_grams(documents))
+    suffixes = documents.mapInArrow(lambda batches: _suffixes(batches, frequent.value), SUFFIXES).repartition("bucket").sortWithinPartitions("bucket")
     found = saved(suffixes.mapInArrow(_refine, FOUND).withColumn("tag", F.col("place").bitwiseAND(0xFFFF).cast("int")), "suffixes")
 
     compared = found.where("compare").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("bucket", "place")).alias("suffixes"))
