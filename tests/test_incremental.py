@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tidemark import jobs
 from tidemark.operators import enrichment, marts, staging, versions
 from tidemark.plans import incremental, revenue_store
 
@@ -153,3 +154,16 @@ def test_backfill_replaces_only_chosen_months(spark, scratch):
         ("UNKNOWN", "2024-03"): 1,
         ("US", "2024-03"): 1,
     }
+
+
+def test_next_run_takes_in_late_rows_and_customers(spark, scratch):
+    raw, customers = fixtures.raw_orders(spark), fixtures.raw_customers(spark)
+    last = raw.agg(F.max(F.to_date("loaded_at"))).first()[0]
+    kept = (F.to_date("loaded_at") < F.lit(last)) | (F.crc32("order_id") % 2 == 0)
+    for name, orders, known in (("early", raw.where(kept), customers.where(F.lit(False))), ("late", raw, customers)):
+        orders.write.parquet(f"{scratch}/{name}/raw_orders.parquet")
+        known.write.parquet(f"{scratch}/{name}/raw_customers.parquet")
+    expected = rows_of(_rebuild(spark, raw))
+    jobs.monthly_revenue_incremental(spark, f"{scratch}/early", f"{scratch}/mart")
+    for _ in range(2):
+        assert_same_rows(rows_of(jobs.monthly_revenue_incremental(spark, f"{scratch}/late", f"{scratch}/mart")), expected)

@@ -9,6 +9,7 @@ shared work folder (see sources.storage.work_root) and return what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -508,7 +509,9 @@ def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str |
     """Bring the mart in `target` up to date, one batch per load day, in order.
 
     Days that the mart already holds are skipped, so a run after a crash or on the next day
-    continues where the last one ended. Without a target the mart is built from nothing.
+    continues where the last one ended. The newest of them is taken in again, since more of
+    its rows may have landed, and revenue moves to the countries that customers have by now.
+    Without a target the mart is built from nothing.
 
     Each day's rows are selected by a loaded_at range that the Parquet scan can use to
     skip data; the load days themselves are the only values collected.
@@ -518,10 +521,13 @@ def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str |
         spark, target or fresh_folder(spark, "monthly_revenue_incremental"), tables.raw_customers(spark, folder), RULES
     )
     days = [r[0] for r in raw.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    newest = max((d for d in days if store.is_done(d.isoformat())), default=None)
     for d in days:
         start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
         batch = raw.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1))))
-        store.apply_batch(batch, d.isoformat())
+        store.apply_batch(batch, f"{d.isoformat()}-again-{uuid.uuid4().hex}" if d == newest else d.isoformat())
+    if newest:
+        store.update_countries(f"countries-{uuid.uuid4().hex}")
     return store.mart()
 
 
