@@ -3,9 +3,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tidemark.llm.packing import END_OF_DOCUMENT, _best_fit, evolve, pack_documents
+from tidemark.llm.packing import END_OF_DOCUMENT, _best_fit, _Encoder, evolve, pack_documents
 
 from texts import SCHEMA, documents, sample_rows
 
@@ -48,3 +49,10 @@ def test_evolution_improves_on_best_fit():
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), TOKENIZER).count() == 0
+
+
+def test_capitals_with_combining_marks():
+    text = "J\u030c T\u0308 H\u0331 E\u0301"
+    with open(TOKENIZER, encoding="utf-8") as file:
+        ids, _ = _Encoder(file.read()).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(TOKENIZER).encode(text, add_special_tokens=False).ids

@@ -60,9 +60,10 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids begin."""
         # The tokenizer ignores case and parts letters from full stops and commas; doing so
-        # first leaves fewer distinct words. Texts that may spell a special token stay.
+        # first leaves fewer distinct words. Texts that may spell a special token stay, and so do
+        # those with combining marks, which the tokenizer joins to letters before it ignores case.
         plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z])([.,])", r"\1 \2")
-        words = split_words(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
+        words = split_words(pc.if_else(pc.match_substring_regex(texts, r"<\||\p{M}"), texts, plain))
         values = words.values.to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
