@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of text tables, one per operator.
 
-The folder holds documents (doc_id, text, lang, source), pages (page_id, url, html) and
-labels (doc_id, quality, toxic) as Parquet.
+The folder holds documents (doc_id, text, lang, source), pages (page_id, url, html),
+labels (doc_id, quality, toxic) and benchmark (item_id, text) as Parquet.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.compression_rules import judge_quality
 from tidemark.llm.fingerprints import fingerprints_with_edits
+from tidemark.llm.lexical_search import search_documents
 from tidemark.llm.licenses import find_licences
 from tidemark.llm.main_text import extract_main_text
 from tidemark.llm.mixing import mixture_sizes
@@ -90,3 +91,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licences that each document states, with their places."""
     return find_licences(table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
