@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("raw_orders", "raw_customers", "raw_products", "raw_order_lines")
+TABLES = ("raw_orders", "raw_customers", "raw_products", "raw_order_lines", "raw_customer_changes")
 
 
 def duck(folder: str | None = None, frames: dict | None = None) -> duckdb.DuckDBPyConnection:

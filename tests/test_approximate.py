@@ -37,7 +37,7 @@ def test_approx_counts_are_exact_for_every_small_group(spark):
 
 def test_quantiles_are_group_values_within_one_percent_of_rank(spark):
     folder = data_dir("sf0.01")
-    valid = jobs._valid(spark, folder)
+    valid = jobs.enrich_orders(spark, folder).where("is_valid")
     amounts = {}
     for r in valid.select("country", "year_month", F.col("total_amount").cast("double").alias("a")).collect():
         amounts.setdefault((r.country, r.year_month), []).append(r.a)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.parsing import utc_day
-from tidemark.operators import checks, enrichment, lines, marts, profiles, staging, versions
+from tidemark.operators import baskets, checks, enrichment, history, lines, marts, profiles, restatement, staging, versions
 from tidemark.plans.revenue_store import MonthlyRevenueStore
 from tidemark.plans import build, incremental
 from tidemark.rules import DEFAULT_RULES
@@ -396,6 +396,34 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return lines.order_total_reconciliation(_staged_lines(spark, folder), valid)
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that valid orders hold together, and their lift over chance."""
+    valid = lines.valid_order_amounts(tables.raw_orders(spark, folder), RULES)
+    products = lines.usable_products(tables.raw_order_lines(spark, folder))
+    return baskets.products_bought_together(baskets.basket_products(products, valid))
+
+
+# ---------------------------------------------------------------- history
+
+
+def customer_history_snapshot(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write and return the dated history of every customer's country."""
+    warehouse = build.Warehouse(target or fresh_folder(spark, "customer_history"))
+    df = history.customer_history(tables.raw_customers(spark, folder), tables.raw_customer_changes(spark, folder))
+    return build.publish(spark, df, warehouse, "staging", "customer_history")
+
+
+def customer_country_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue by the country each customer had on the day of the order."""
+    versions_of = history.customer_history(tables.raw_customers(spark, folder), tables.raw_customer_changes(spark, folder))
+    return marts.monthly_revenue(history.with_countries_then(_sums(spark, folder), versions_of, RULES))
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's revenue as it was known at every month-end close."""
+    return restatement.revenue_restatement(tables.raw_orders(spark, folder), RULES)
+
+
 # ---------------------------------------------------------------- loading, export, full build
 
 

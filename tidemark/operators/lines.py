@@ -14,15 +14,24 @@ QUANTITY_PATTERN = r"^[0-9]{1,9}\z"
 LINE_AMOUNT = "decimal(28,2)"
 
 
-def _judged(raw_lines: DataFrame) -> DataFrame:
-    """Distinct raw lines with their copies, parsed values and `reason` (null if usable)."""
-    distinct = raw_lines.groupBy(*raw_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+def _with_reason(raw_lines: DataFrame) -> DataFrame:
+    """Raw lines with their parsed values and `reason`, which is null if they are usable."""
     quantity = F.when(F.col("quantity").rlike(QUANTITY_PATTERN), F.col("quantity").cast("long"))
-    typed = distinct.withColumn("units", quantity).withColumn("price", parse_amount("unit_price"))
+    typed = raw_lines.withColumn("units", quantity).withColumn("price", parse_amount("unit_price"))
     reason = F.when(F.coalesce("units", F.lit(0)) == 0, "bad_quantity").when(F.coalesce("price", F.lit(0)) <= 0, "bad_price")
     return typed.withColumn("reason", reason)
 
 
+def _judged(raw_lines: DataFrame) -> DataFrame:
+    """The same for distinct raw lines, with their copies."""
+    return _with_reason(raw_lines.groupBy(*raw_lines.columns).agg(F.count(F.lit(1)).alias("copies")))
+
+
+def usable_products(raw_lines: DataFrame) -> DataFrame:
+    """order_id and product_id of every usable raw line, repeats included."""
+    return _with_reason(raw_lines).where("reason is null").select("order_id", "product_id")
+
+
 def stage_order_lines(raw_lines: DataFrame, raw_products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Usable order lines, typed and without repeats, with the category of their product.
 

@@ -34,7 +34,10 @@ SAME_RESULT_AS = {
 
 
 # Jobs over order lines; their statements also build on sql/lines_base.sql.
-LINE_JOBS = {"stage_order_lines", "revenue_by_category", "order_total_reconciliation"}
+LINE_JOBS = {"stage_order_lines", "revenue_by_category", "order_total_reconciliation", "products_bought_together"}
+
+# Jobs over the history of customers; their statements also build on sql/history_base.sql.
+HISTORY_JOBS = {"customer_history_snapshot", "customer_country_history", "refresh_build_run"}
 
 
 def available() -> list[str]:
@@ -48,4 +51,6 @@ def statement(name: str) -> str:
     base = (SQL_FOLDER / "orders_base.sql").read_text()
     if name in LINE_JOBS:
         base += (SQL_FOLDER / "lines_base.sql").read_text()
+    if name in HISTORY_JOBS:
+        base += (SQL_FOLDER / "history_base.sql").read_text()
     return base + (SQL_FOLDER / f"{SAME_RESULT_AS.get(name, name)}.sql").read_text()
