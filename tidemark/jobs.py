@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.parsing import utc_day
 from tidemark.operators import baskets, checks, enrichment, history, lines, marts, profiles, restatement, staging, versions
-from tidemark.plans.revenue_store import MonthlyRevenueStore
 from tidemark.plans import build, incremental
+from tidemark.plans.refresh import RefreshedBuild
+from tidemark.plans.revenue_store import MonthlyRevenueStore
 from tidemark.rules import DEFAULT_RULES
 from tidemark.schemas import MONTHLY_REVENUE_COLUMNS
 from tidemark.sources import files, tables
-from tidemark.sources.storage import fresh_folder, replace_table
+from tidemark.sources.storage import Scratch, fresh_folder, replace_table
 
 RULES = DEFAULT_RULES
 
@@ -396,11 +397,14 @@ def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return lines.order_total_reconciliation(_staged_lines(spark, folder), valid)
 
 
-def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of products that valid orders hold together, and their lift over chance."""
+def products_bought_together(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write and return the pairs of products that valid orders hold together, and their lift."""
+    warehouse = build.Warehouse(target or fresh_folder(spark, "products_bought_together"))
     valid = lines.valid_order_amounts(tables.raw_orders(spark, folder), RULES)
     products = lines.usable_products(tables.raw_order_lines(spark, folder))
-    return baskets.products_bought_together(baskets.basket_products(products, valid))
+    with Scratch(spark) as scratch:
+        held = scratch.keep(baskets.basket_products(products, valid), "baskets")
+        return build.publish(spark, baskets.products_bought_together(held), warehouse, "marts", "product_pairs")
 
 
 # ---------------------------------------------------------------- history
@@ -533,6 +537,25 @@ def incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     return staging.orders_typed(merged)
 
 
+def refresh_build_run(spark: SparkSession, folder: str, target: str | None = None, full: bool = False) -> DataFrame:
+    """Bring the stored build in `target` up to date and return its monthly mart.
+
+    The first run takes the customer file and what was loaded before SECOND_BATCH_FROM, the
+    second the rest. Runs that the build has had are skipped. With `full`, the whole build is
+    made anew from all rows.
+    """
+    orders, changes = tables.raw_orders(spark, folder), tables.raw_customer_changes(spark, folder)
+    customers = tables.raw_customers(spark, folder)
+    stored = RefreshedBuild(spark, target or fresh_folder(spark, "refreshed_build"), RULES)
+    if full:
+        stored.refresh(orders, customers, changes, f"full-{uuid.uuid4().hex}", full=True)
+        return stored.mart()
+    early = F.col("loaded_at") < F.lit(SECOND_BATCH_FROM)
+    stored.refresh(orders.where(early), customers, changes.where(early), "first")
+    stored.refresh(orders.where(~early), customers.limit(0), changes.where(~early), "second")
+    return stored.mart()
+
+
 def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Bring the mart in `target` up to date, one batch per load day, in order.
 

@@ -140,13 +140,23 @@ def customer_cohorts(valid: DataFrame) -> DataFrame:
     return first.select("customer_id", F.date_format("first_order_date", "yyyy-MM").alias("cohort_month"), "first_order_date")
 
 
-def cohort_activity(valid: DataFrame) -> DataFrame:
-    """Per cohort month and months since: active customers, size, retention, orders, revenue."""
-    cells = customer_months(valid).groupBy("cohort_month", "months_since").agg(
+def cohort_cells(valid: DataFrame) -> DataFrame:
+    """Active customers, orders and revenue per cohort month and months since. Each customer
+    adds to them on its own, so cells of different customers can be summed."""
+    return customer_months(valid).groupBy("cohort_month", "months_since").agg(
         F.count(F.lit(1)).alias("active_customers"),
         F.sum("orders").alias("order_count"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def cohort_activity(valid: DataFrame) -> DataFrame:
+    """Per cohort month and months since: active customers, size, retention, orders, revenue."""
+    return cohort_report(cohort_cells(valid))
+
+
+def cohort_report(cells: DataFrame) -> DataFrame:
+    """cohort_cells with each cohort's size and retention."""
     size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
         Window.partitionBy("cohort_month")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.parsing import month_label, parse_amount, parse_date, utc_day
+from tidemark.functions.parsing import month_label, parse_amount, utc_day
 from tidemark.operators import staging, versions
 from tidemark.rules import DEFAULT_RULES, Rules
 
@@ -14,9 +14,8 @@ REVENUE = "decimal(28,2)"
 
 def _contribution(row: Column, sign: int, rules: Rules) -> Column:
     """What a version adds to its month at a close; the month is null if it counts nowhere."""
-    day, amount = parse_date(row["order_date"]), parse_amount(row["total_amount"])
-    counts = staging.in_range(day, rules) & row["status"].isin(*rules.revenue_statuses) & (amount > 0)
-    return F.struct(F.when(counts, month_label(day)).alias("year_month"), (amount * sign).alias("revenue"), F.lit(sign).alias("orders"))
+    month, amount = month_label(staging.revenue_day(row, rules)), parse_amount(row["total_amount"])
+    return F.struct(month.alias("year_month"), (amount * sign).alias("revenue"), F.lit(sign).alias("orders"))
 
 
 def revenue_restatement(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

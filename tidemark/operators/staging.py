@@ -157,6 +157,22 @@ def stage_orders_with_quarantine(raw: DataFrame, rules: Rules = DEFAULT_RULES) -
     return staged_from_marked(marked, rules), quarantine_from_marked(marked, rules)
 
 
+def superseded_rows(arriving: DataFrame, touched: DataFrame) -> DataFrame:
+    """Raw rows that arriving rows make superseded, or that are superseded themselves.
+
+    `touched` has one row per arriving order: order_id, `row`, its newest version by now, and
+    `before`, the newest one until now, if any. Every arriving copy but a winning one loses,
+    and so does a stored version that is replaced.
+    """
+    copies = versions.distinct_rows(arriving).select(F.col("row.order_id").alias("order_id"), F.col("row").alias("own"), "copies")
+    verdict = touched.select("order_id", "row", F.coalesce(F.col("before") == F.col("row"), F.lit(False)).alias("kept_old"))
+    judged = lookup_join(copies, verdict, "order_id")
+    wins = (F.col("own") == F.col("row")) & ~F.col("kept_old")
+    lost = judged.select(F.col("own").alias("row"), (F.col("copies") - wins.cast("long")).alias("n"))
+    replaced = touched.where(F.col("before") != F.col("row")).select(F.col("before").alias("row"), F.lit(1).cast("long").alias("n"))
+    return versions.repeat_rows(lost.unionByName(replaced), "n").select(*versions.unpack())
+
+
 def null_amount_policy(staged: DataFrame, policy: str, default: float = 0.0) -> DataFrame:
     """Apply one null-amount policy to staged orders.
 
@@ -204,6 +220,13 @@ def is_valid_order(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
+def revenue_day(row: Column, rules: Rules = DEFAULT_RULES) -> Column:
+    """The order day of a packed raw row if it counts as earned revenue, else null."""
+    day = parse_date(row["order_date"])
+    counts = in_range(day, rules) & row["status"].isin(*rules.revenue_statuses) & (parse_amount(row["total_amount"]) > 0)
+    return F.when(counts, day)
+
+
 def order_derived_fields(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Staged orders with year_month and is_valid."""
     return staged.select(
@@ -300,4 +323,3 @@ def stage_products(raw_products: DataFrame) -> DataFrame:
         clean_text("category").alias("category"),
         parse_amount("unit_price").alias("unit_price"),
     )
-

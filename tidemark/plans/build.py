@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -18,7 +18,7 @@ from tidemark.operators import checks, enrichment, marts, staging, versions
 from tidemark.rules import DEFAULT_RULES, Rules
 from tidemark.plans.steps import run_concurrently
 from tidemark.sources import files
-from tidemark.sources.storage import replace_table, stored
+from tidemark.sources.storage import Scratch, replace_table
 
 
 @dataclass(frozen=True)
@@ -46,25 +46,23 @@ def stage_orders(
     """Write staged orders and the quarantine; staged plus quarantined rows equal raw rows.
 
     The distinct raw rows, marked with their copies and whether they are their order's
-    newest version, are written once to the work folder; both outputs are derived from that table, so
-    the deduplication runs once and the two writes never recompute the raw input.
+    newest version, are written once; both outputs are derived from that table, so the
+    deduplication runs once. It is removed again at the end. Rows are counted as they are written.
     """
-    marked = stored(versions.marked_versions(raw), "order_versions")
-    staged_t, quarantine_t = run_concurrently(
-        lambda: publish(spark, staging.staged_from_marked(marked, rules), warehouse, "staging", "stg_orders"),
-        lambda: publish(
-            spark, staging.quarantine_from_marked(marked, rules), warehouse, "staging", "orders_quarantine"
-        ),
-    )
-    raw_rows, staged_rows, quarantined_rows = run_concurrently(
-        lambda: marked.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0],
-        staged_t.count,
-        quarantine_t.count,
-    )
-    if raw_rows != staged_rows + quarantined_rows:
-        raise checks.ChecksFailed(
-            f"staging lost rows: {raw_rows} raw, {staged_rows} staged, {quarantined_rows} quarantined"
+    raw_rows, staged_rows, quarantined_rows = Observation(), Observation(), Observation()
+    count = F.count(F.lit(1)).alias("rows")
+    with Scratch(spark) as scratch:
+        marked = versions.marked_versions(raw).observe(raw_rows, F.sum("copies").alias("rows"))
+        marked = scratch.keep(marked, "order_versions")
+        staged = staging.staged_from_marked(marked, rules).observe(staged_rows, count)
+        quarantine = staging.quarantine_from_marked(marked, rules).observe(quarantined_rows, count)
+        staged_t, quarantine_t = run_concurrently(
+            lambda: publish(spark, staged, warehouse, "staging", "stg_orders"),
+            lambda: publish(spark, quarantine, warehouse, "staging", "orders_quarantine"),
         )
+    n_raw, n_staged, n_quarantined = (o.get.get("rows") or 0 for o in (raw_rows, staged_rows, quarantined_rows))
+    if n_raw != n_staged + n_quarantined:
+        raise checks.ChecksFailed(f"staging lost rows: {n_raw} raw, {n_staged} staged, {n_quarantined} quarantined")
     return staged_t, quarantine_t
 
 

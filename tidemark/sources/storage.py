@@ -40,6 +40,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Tables that a job needs only while it runs: `with Scratch(spark) as scratch: ...`.
+
+    They are written to new folders under the work root, which are removed at the end. What
+    is derived from them must be written by then.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark, self._paths = spark, []
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """df written to a new folder and read back."""
+        path = fresh_folder(self.spark, name)
+        self._paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for path in self._paths:
+            remove_folder(self.spark, path)
+
+
 def publish_view(df: DataFrame, layer: str, name: str) -> str:
     """Make df queryable from Spark SQL as the temporary view <layer>_<name>.
 
@@ -95,6 +120,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(where)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in the same run."""
+    where, files = _file_system(spark, path)
+    files.delete(where, True)
+
+
+def subfolders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """Names of the folders under parent that match a glob pattern, in order."""
+    where, files = _file_system(spark, os.path.join(parent, pattern))
+    return sorted(f.getPath().getName() for f in files.globStatus(where) or [])
+
+
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders under parent whose write has been committed, in order.
 
