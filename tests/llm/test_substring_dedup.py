@@ -53,8 +53,9 @@ def test_empty_table(spark):
 
 def test_surroundings_are_equal_only_if_their_whole_hashes_are():
     around = [7 << 32, (7 << 32) + 1, (7 << 32) + 1, 8 << 32]
-    columns = {"bucket": [5] * 4, "around": around, "halves": [(i << 32) + i for i in range(4)], "doc_id": [1, 2, 3, 4], "place": [0] * 4}
-    batch = pa.RecordBatch.from_pydict(columns | {"known": [False] * 4})
+    # One bucket, different bytes on both sides.
+    sides = {"key": [(5 << 24) + i for i in range(4)], "place": [i << 40 | 1 for i in range(4)]}
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3, 4], "tag": [0] * 4, "around": around} | sides)
     found = [row for out in _refine([batch]) for row in out.to_pylist()]
     assert [(row["doc_id"], row["compare"]) for row in found] == [(3, False)]
 
@@ -70,13 +71,13 @@ def test_frequent_strings_are_dealt_over_many_buckets(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "FREQUENT", 16 * 3)
     df = documents(spark, rows)
     frequent = substring_dedup._frequent_grams(df.where("doc_id is not null").withColumn("tag", F.lit(0)))
-    assert len(frequent)
+    assert frequent.any()
     batch = pa.RecordBatch.from_pydict({"doc_id": [r[0] for r in short], "text": [r[1] for r in short], "tag": [0] * len(short)})
 
     def largest(split):
         found = [row for out in substring_dedup._suffixes([batch], split) for row in out.to_pylist()]
-        return max(Counter(row["bucket"] for row in found if not row["known"]).values())
+        return max(Counter(row["key"] >> 24 for row in found if row["tag"] < substring_dedup.KNOWN).values())
 
-    assert 4 * largest(frequent) < largest(frequent[:0])
+    assert 4 * largest(frequent) < largest(frequent * 0)
     got = remove_repeated_passages(df).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(by_brute_force(rows), key=str)

@@ -29,21 +29,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import likely_in, saved
+from tidemark.llm.tables import likely_in, quoted, saved, with_likely_in
 from tidemark.llm.words import mix, text_slices
 
 WINDOW = 50
 GRAM = 12
 HALF = (WINDOW - GRAM) // 2
 ROWS_AT_ONCE = 400_000
-# Suffixes, as estimated from one document in SAMPLE, from which on a bucket is split. The
-# estimate only decides how suffixes are dealt, not what is found.
+# Suffixes, as estimated from one document in SAMPLE, from which on a bucket is split. They are
+# counted for GRAM_SLOTS groups of q-grams, however many q-grams there are. The estimate only
+# decides how suffixes are dealt, not what is found.
 FREQUENT = 32_768
 SAMPLE = 16
+GRAM_SLOTS = 1 << 26
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 BASE = 0x9E3779B97F4A7C15
-SUFFIXES = "bucket long, around long, halves long, doc_id long, place long, known boolean"
-FOUND = "bucket long, doc_id long, place long, compare boolean"
+# Suffixes are most of what is shuffled, so their numbers share columns, and what neighbouring
+# rows have in common comes first, where compression finds it.
+#   tag    the text's tag, plus KNOWN for a repeat that needs no comparison
+#   key    the bucket (40 bits), then a hash of the bytes before the q-gram (24)
+#   around a hash of the bytes of all windows
+#   place  a hash of the bytes after the q-gram (24), then the first window (34) and their number (6)
+SUFFIXES = "doc_id long, tag int, key long, around long, place long"
+KNOWN = 1 << 16
+BUCKET_SHIFT = 24
+FOUND = "bucket long, doc_id long, tag int, start long, count int, compare boolean"
 
 
 class _RollingHash:
@@ -84,9 +94,14 @@ def _least(values: np.ndarray) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
 
 
-def _suffixes(batches, frequent=np.zeros(0, np.int64)):
+def _top(values: np.ndarray, bits: int) -> np.ndarray:
+    """The leading bits of 64-bit hashes."""
+    return values >> np.uint64(64 - bits)
+
+
+def _suffixes(batches, frequent=np.zeros(GRAM_SLOTS // 64, np.uint64)):
     """One row for each run of windows with the same representative q-gram; two rows, for the
-    bytes before and after, if the q-gram is among the frequent ones (ascending)."""
+    bytes before and after, if the q-gram's bit is set in `frequent`."""
     for batch in text_slices(batches, "text", 2 << 20):
         data, offsets = _bytes(batch.column("text"))
         if len(data) < WINDOW:
@@ -112,13 +127,13 @@ def _suffixes(batches, frequent=np.zeros(0, np.int64)):
         first, last = offsets[document], offsets[document + 1]
         own = mix(start.astype(np.uint64) + np.uint64(document[0]) * bucket)  # stands for a half that the text does not have
         left = np.where(anchor - HALF >= first, hashes.of(np.maximum(anchor - HALF, 0), anchor), own)
-        after = anchor + GRAM
-        right = np.where(after + HALF <= last, hashes.of(after, np.minimum(after + HALF, len(data))), mix(own))
-        halves = (left >> np.uint64(32) << np.uint64(32)) | (right >> np.uint64(32))
+        end = anchor + GRAM
+        right = np.where(end + HALF <= last, hashes.of(end, np.minimum(end + HALF, len(data))), mix(own))
+        before, after = _top(left, 24), _top(right, 24)
 
         doc_id = batch.column("doc_id").to_numpy()[document]
-        tag = batch.column("tag").to_numpy()[document].astype(np.int64)
-        place = ((start - first) << 24) | (count << 16) | tag
+        tag = batch.column("tag").to_numpy()[document].astype(np.int32)
+        place = ((start - first) << 6 | count).astype(np.uint64)
         # Repeats within the slice are settled here, so that a passage found in very many
         # documents reaches the shuffle once per slice.
         order = np.lexsort((doc_id, bucket ^ around))
@@ -127,21 +142,30 @@ def _suffixes(batches, frequent=np.zeros(0, np.int64)):
         least = np.empty_like(doc_id)
         least[order] = np.repeat(doc_id[order][heads], np.diff(np.append(heads, len(order))))
         known = doc_id > least
-        split = np.flatnonzero(np.isin(bucket.view(np.int64), frequent) & ~known)
+        slot = _top(bucket, 26)
+        often = (frequent[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)
+        split = np.flatnonzero((often == 1) & ~known)
         bucket = np.where(known, own, bucket)
         if len(split):
-            before, after = mix(bucket[split] ^ mix(left[split])), mix(bucket[split] + mix(right[split]))
-            bucket[split] = before
-            bucket = np.concatenate([bucket, after])
-            around, halves, doc_id, place, known = (np.concatenate([x, x[split]]) for x in (around, halves, doc_id, place, known))
+            # A bucket that stands for the bytes on one side as well needs no hash of either.
+            other = mix(bucket[split] + mix(right[split]))
+            bucket[split] = mix(bucket[split] ^ mix(left[split]))
+            before[split] = after[split] = 0
+            bucket = np.concatenate([bucket, other])
+            before, after, around, doc_id, tag, place, known = (
+                np.concatenate([x, x[split]]) for x in (before, after, around, doc_id, tag, place, known)
+            )
+        key = _top(bucket, 40) << np.uint64(BUCKET_SHIFT) | before
+        place |= after << np.uint64(40)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (bucket.view(np.int64), around.view(np.int64), halves.view(np.int64), doc_id, place, known)],
-            names=["bucket", "around", "halves", "doc_id", "place", "known"],
+            [pa.array(x) for x in (doc_id, tag + known * np.int32(KNOWN), key.view(np.int64), around.view(np.int64), place.view(np.int64))],
+            names=["doc_id", "tag", "key", "around", "place"],
         )
 
 
-def _by_bucket(batches, size=lambda batch: batch.num_rows):
-    """Tables of whole buckets from batches that are sorted by bucket."""
+def _by_bucket(batches, column, shift=0, size=lambda batch: batch.num_rows):
+    """Tables of whole buckets from batches that are sorted by them. A row's bucket is the
+    column without its last `shift` bits."""
     held, total = [], 0
     for batch in batches:
         held.append(batch)
@@ -149,7 +173,7 @@ def _by_bucket(batches, size=lambda batch: batch.num_rows):
         if total < ROWS_AT_ONCE:
             continue
         table = pa.Table.from_batches(held)
-        buckets = table.column("bucket").to_numpy()
+        buckets = table.column(column).to_numpy() >> shift
         cut = int(np.searchsorted(buckets, buckets[-1], side="left"))
         if cut:
             yield table.slice(0, cut)
@@ -176,27 +200,26 @@ def _span_of_group(doc_id: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, n
 
 def _refine(batches):
     """Repeats that equal surroundings prove, and suffixes that need a closer comparison."""
-    for table in _by_bucket(batches):
-        bucket, doc_id = table.column("bucket").to_numpy(), table.column("doc_id").to_numpy()
-        known, around = table.column("known").to_numpy(), table.column("around").to_numpy()
-        halves = table.column("halves").to_numpy().view(np.uint64)
-        place = table.column("place").to_numpy()
+    for table in _by_bucket(batches, "key", BUCKET_SHIFT):
+        doc_id, tag, key, around, place = (table.column(c).to_numpy() for c in ("doc_id", "tag", "key", "around", "place"))
+        bucket, known = key >> BUCKET_SHIFT, tag >= KNOWN
         heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
         sizes = np.diff(np.append(heads, len(bucket)))
-        number = np.repeat(np.arange(len(heads), dtype=np.uint64), sizes)
+        number = np.repeat(np.arange(len(heads), dtype=np.int64), sizes)
         repeat, compare = known.copy(), np.zeros(len(bucket), bool)
         rows = np.flatnonzero((np.repeat(sizes, sizes) > 1) & ~known)
         if len(rows):
             least, _ = _span_of_group(doc_id[rows], around[rows], number[rows])
             repeat[rows] = doc_id[rows] > least
             rows = rows[~repeat[rows]]
-            for shift in (32, 0) if len(rows) else ():
-                half = (halves[rows] >> np.uint64(shift)) & np.uint64(0xFFFFFFFF)
-                least, greatest = _span_of_group(doc_id[rows], (number[rows] << np.uint64(32)) | half)
+            for half in (key & 0xFFFFFF, place >> 40 & 0xFFFFFF) if len(rows) else ():
+                least, greatest = _span_of_group(doc_id[rows], number[rows] << 24 | half[rows])
                 compare[rows] |= least != greatest
         found = np.flatnonzero(repeat | compare)
+        start, count = place >> 6 & (1 << 34) - 1, (place & 63).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(x[found]) for x in (bucket, doc_id, place, compare)], names=["bucket", "doc_id", "place", "compare"]
+            [pa.array(x[found]) for x in (bucket, doc_id, tag & KNOWN - 1, start, count, compare)],
+            names=["bucket", "doc_id", "tag", "start", "count", "compare"],
         )
 
 
@@ -207,8 +230,7 @@ def _surroundings(batches):
         for doc_id, tag, text, suffixes in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag", "text", "suffixes"))):
             data = text.encode()
             for s in suffixes:
-                start, count = s["place"] >> 24, (s["place"] >> 16) & 0xFF
-                rows.append((s["bucket"], doc_id, tag, start, data[start : start + count + WINDOW - 1]))
+                rows.append((s["bucket"], doc_id, tag, s["start"], data[s["start"] : s["start"] + s["count"] + WINDOW - 1]))
         if rows:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
@@ -218,7 +240,7 @@ def _surroundings(batches):
 
 def _compare(batches):
     """Runs of windows that also occur under a smaller doc_id."""
-    for table in _by_bucket(batches, size=lambda batch: batch.num_rows * 16):
+    for table in _by_bucket(batches, "bucket", size=lambda batch: batch.num_rows * 16):
         table = table.combine_chunks()
         doc_id, tag, begin = (table.column(c).to_numpy() for c in ("doc_id", "tag", "start"))
         data, offsets = _bytes(table.column("data").combine_chunks())
@@ -275,10 +297,15 @@ def _cut(batches, columns, keep_text):
 
 
 def _frequent_grams(documents: DataFrame) -> np.ndarray:
-    """Buckets that would hold about FREQUENT suffixes or more, ascending."""
+    """One bit for each slot of q-grams, set if they begin about FREQUENT suffixes or more."""
     sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).mapInArrow(_suffixes, SUFFIXES)
-    counts = sample.where("not known").groupBy("bucket").count().where(F.col("count") >= FREQUENT // SAMPLE)
-    return np.sort(np.array([row.bucket for row in counts.select("bucket").collect()], np.int64))
+    slot = F.shiftrightunsigned("key", 38)
+    counts = sample.where(F.col("tag") < KNOWN).groupBy(slot.alias("slot")).count().where(F.col("count") >= FREQUENT // SAMPLE)
+    words = counts.groupBy(F.shiftright("slot", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits"))
+    frequent = np.zeros(GRAM_SLOTS // 64, np.int64)
+    for word, bits in words.collect():
+        frequent[word] = bits
+    return frequent.view(np.uint64)
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -288,18 +315,17 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     documents = documents.where("doc_id is not null and octet_length(text) >= 50")
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent_grams(documents))
-    suffixes = documents.mapInArrow(lambda batches: _suffixes(batches, frequent.value), SUFFIXES).repartition("bucket").sortWithinPartitions("bucket")
-    found = saved(suffixes.mapInArrow(_refine, FOUND).withColumn("tag", F.col("place").bitwiseAND(0xFFFF).cast("int")), "suffixes")
+    suffixes = documents.mapInArrow(lambda batches: _suffixes(batches, frequent.value), SUFFIXES)
+    suffixes = suffixes.repartition(F.shiftright("key", BUCKET_SHIFT)).sortWithinPartitions("key")
+    found = saved(suffixes.mapInArrow(_refine, FOUND), "suffixes")
 
-    compared = found.where("compare").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("bucket", "place")).alias("suffixes"))
+    compared = found.where("compare").groupBy("doc_id", "tag").agg(F.collect_list(F.struct("bucket", "start", "count")).alias("suffixes"))
     around = likely_in(documents, compared, "doc_id").join(compared, ["doc_id", "tag"]).select("doc_id", "tag", "text", "suffixes")
     around = around.mapInArrow(_surroundings, "bucket long, doc_id long, tag int, start long, data binary")
     partly = around.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         _compare, "doc_id long, tag int, start long, end long"
     )
-    start = F.shiftright("place", 24)
-    count = F.shiftright("place", 16).bitwiseAND(0xFF)
-    whole = found.where("not compare").select("doc_id", "tag", start.alias("start"), (start + count + WINDOW - 1).alias("end"))
+    whole = found.where("not compare").select("doc_id", "tag", "start", F.expr(f"start + count + {WINDOW - 1}").alias("end"))
     return whole.union(partly)
 
 
@@ -320,10 +346,16 @@ def remove_repeated_passages(documents: DataFrame, keep_text: bool = True) -> Da
     tag = F.pmod(F.xxhash64("text"), F.lit(65536)).cast("int")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", tag.alias("tag"))
     found = repeated_spans(texts).groupBy(F.col("doc_id").alias("__id"), F.col("tag").alias("__tag"))
-    spans = found.agg(F.collect_list(F.struct("start", "end")).alias("__spans"))
+    spans = saved(found.agg(F.collect_list(F.struct("start", "end")).alias("__spans")), "repeated-spans")
+    # Texts that lose nothing stay where they are; only the others are shuffled.
+    own = quoted(columns)
+    marked = with_likely_in(documents.select(*own), spans.select(F.col("__id").alias("doc_id")), "doc_id", "__repeats")
     same = (F.col("doc_id") == F.col("__id")) & (tag == F.col("__tag"))
-    joined = documents.select(*columns).join(spans, same, "left").select(*columns, "__spans")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*columns).schema)
+    joined = marked.where("__repeats").join(spans, same, "left").select(*own, "__spans")
+    none = F.lit(None).cast(spans.schema["__spans"].dataType)
+    joined = joined.union(marked.where("not __repeats").select(*own, none))
+    types = [f.dataType.simpleString() for f in documents.select(*own).schema]
+    schema = ", ".join(f"{name} {kind}" for name, kind in zip(own, types))
     return joined.mapInArrow(
         lambda batches: _cut(batches, columns, keep_text),
         f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",

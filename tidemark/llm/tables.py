@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.storage import fresh_folder
@@ -29,6 +29,19 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 FILTER_SLOTS = 1 << 20
 
 
+def quoted(names: list[str]) -> list[str]:
+    """Column names as Spark SQL reads them, whatever characters they hold."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
+def _words(wanted: DataFrame, column: str) -> tuple[DataFrame, Column, Column]:
+    """The marked values of a column as 64-bit words, and the word and place of any value."""
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS * 64))
+    slot, place = (bit / 64).cast("long"), (bit % 64).cast("int")
+    marks = wanted.select(slot.alias("__slot"), place.alias("__place")).distinct()
+    return marks.groupBy("__slot").agg(F.bit_or(F.expr("shiftleft(1L, __place)")).alias("__word")), slot, place
+
+
 def likely_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """rows without most of those whose `column` has no match in `wanted`, before a join.
 
@@ -36,8 +49,13 @@ def likely_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     never grows with the data, so it can be broadcast: long texts that nothing asks for are
     then not shuffled. Some others pass; the join itself decides.
     """
-    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS * 64))
-    marks = wanted.select((bit / 64).cast("long").alias("slot"), (bit % 64).cast("int").alias("place")).distinct()
-    words = marks.groupBy("slot").agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("word"))
-    marked = rows.withColumn("slot", (bit / 64).cast("long")).withColumn("place", (bit % 64).cast("int"))
-    return marked.join(F.broadcast(words), "slot").where("getbit(word, place) = 1").select(*rows.columns)
+    marked = with_likely_in(rows, wanted, column, "__likely")
+    return marked.where("__likely").drop("__likely")
+
+
+def with_likely_in(rows: DataFrame, wanted: DataFrame, column: str, name: str) -> DataFrame:
+    """rows with a column that is false only where `column` has no match in `wanted`."""
+    words, slot, place = _words(wanted, column)
+    marked = rows.withColumn("__slot", slot).withColumn("__place", place).join(F.broadcast(words), "__slot", "left")
+    found = F.coalesce(F.expr("getbit(__word, __place) = 1"), F.lit(False))
+    return marked.select(*quoted(rows.columns), found.alias(name))
