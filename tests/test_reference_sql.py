@@ -5,24 +5,41 @@ keys), so cleaning steps are tested on input that actually needs cleaning.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark import jobs
 from tidemark.operators import reference_sql
+from tidemark.sources import tables
 
 from conftest import data_dir
-from helpers import assert_matches_sql, duck
+from helpers import TABLES, assert_matches_sql, duck
 
-# The per-day incremental job runs one refresh per load day (hundreds on these
-# tables); it is checked on the hand-written table folder instead.
-LONG_RUNNING = {"monthly_revenue_incremental"}
-JOBS = [n for n in reference_sql.available() if hasattr(jobs, n)]
+# Takes one batch per load day, hundreds in these tables; tested below on some of the days.
+DAY_BY_DAY = "monthly_revenue_incremental"
+JOBS = [n for n in reference_sql.available() if hasattr(jobs, n) and n != DAY_BY_DAY]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_reference_sql(spark, name, folder):
-    if name in LONG_RUNNING:
-        pytest.skip("one refresh per load day: checked in test_jobs_on_fixture")
     path = data_dir(folder)
     df = getattr(jobs, name)(spark, path)
     assert_matches_sql(df, duck(path), reference_sql.statement(name))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_day_by_day_job_matches_reference_sql(spark, scratch, folder):
+    """Every tenth load day; a first run over the early ones, a second over all of them."""
+    given, early, late = data_dir(folder), f"{scratch}/early", f"{scratch}/late"
+    orders = tables.raw_orders(spark, given).where(F.dayofyear("loaded_at") % 10 == 5)
+    for path, rows in ((early, orders.where("loaded_at < '2024-03-01'")), (late, orders)):
+        rows.write.parquet(tables.table_path(path, "raw_orders"))
+        for name in ("raw_customers", "raw_products", "raw_order_lines", "raw_customer_changes"):
+            spark.read.parquet(tables.table_path(given, name)).write.parquet(tables.table_path(path, name))
+    sql = reference_sql.statement(DAY_BY_DAY)
+    for path, options in ((early, {}), (late, {}), (late, {"full_refresh": True}), (late, {})):
+        mart = jobs.monthly_revenue_incremental(spark, path, f"{scratch}/store", **options)
+        con = duck()
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}/{t}.parquet/*.parquet')")
+        assert_matches_sql(mart, con, sql)

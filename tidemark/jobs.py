@@ -10,21 +10,21 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.parsing import utc_day
-from tidemark.operators import baskets, checks, enrichment, history, lines, marts, profiles, restatement, staging, versions
-from tidemark.plans import build, incremental
+from tidemark.operators import arrivals, audience, baskets, checks, enrichment, history, lines, marts, profiles, restatement, staging, versions
+from tidemark.plans import build, catalog, incremental
 from tidemark.plans.refresh import RefreshedBuild
 from tidemark.plans.revenue_store import MonthlyRevenueStore
 from tidemark.rules import DEFAULT_RULES
 from tidemark.schemas import MONTHLY_REVENUE_COLUMNS
 from tidemark.sources import files, tables
-from tidemark.sources.storage import Scratch, fresh_folder, replace_table
+from tidemark.sources.storage import Scratch, exists, fresh_folder, replace_table
 
 RULES = DEFAULT_RULES
 
@@ -350,11 +350,15 @@ DECLARED_CHECKS = (
 
 
 def declared_checks_run(
-    spark: SparkSession, folder: str, declarations: Sequence[checks.Declaration] = DECLARED_CHECKS, target: str | None = None
+    spark: SparkSession,
+    folder: str,
+    declarations: Sequence[checks.Declaration] = DECLARED_CHECKS,
+    target: str | None = None,
+    own_kinds: Mapping[str, Callable[[checks.Tables, checks.Declaration], DataFrame]] | None = None,
 ) -> DataFrame:
     """Run declared checks over the raw and staged tables; one report row per check.
 
-    Failing rows and the run's verdict are kept in the target folder.
+    own_kinds adds kinds of check: functions that return the rows violating a declaration. Failing rows and the run's verdict are kept in the target folder.
     """
     raw = {
         "raw_orders": tables.raw_orders(spark, folder),
@@ -368,7 +372,7 @@ def declared_checks_run(
         "stage_products": staging.stage_products(raw["raw_products"]),
         "stage_customers": staging.stage_customers(raw["raw_customers"]),
     }
-    suite = checks.declared_checks(raw | staged, declarations)
+    suite = checks.declared_checks(raw | staged, declarations, own_kinds)
     return build.run_checks(spark, suite, build.Warehouse(target or fresh_folder(spark, "declared_checks")))
 
 
@@ -407,6 +411,26 @@ def products_bought_together(spark: SparkSession, folder: str, target: str | Non
         return build.publish(spark, baskets.products_bought_together(held), warehouse, "marts", "product_pairs")
 
 
+# ---------------------------------------------------------------- periods and arrivals
+
+# The last days of the periods that the audience job reports.
+AUDIENCE_FROM, AUDIENCE_TO = dt.date(2024, 2, 29), dt.date(2024, 3, 31)
+
+
+def active_customers_any_period(spark: SparkSession, folder: str, target: str | None = None, days: int = 30) -> DataFrame:
+    """Store customer sketches per country and day; report from them the customers of every
+    period of `days` days, those of the period before, and those in both."""
+    warehouse = build.Warehouse(target or fresh_folder(spark, "audience"))
+    sketches = build.publish(spark, audience.audience_days(_valid(spark, folder)), warehouse, "marts", "audience_days")
+    return audience.active_customers(sketches, AUDIENCE_FROM, AUDIENCE_TO, days)
+
+
+def unusual_load_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which deliveries were missing, unusually large or small, or unusually faulty."""
+    counts = arrivals.defect_counts(tables.raw_orders(spark, folder), tables.raw_customers(spark, folder), RULES)
+    return arrivals.unusual_days(counts)
+
+
 # ---------------------------------------------------------------- history
 
 
@@ -497,6 +521,23 @@ def full_build_run(spark: SparkSession, folder: str) -> DataFrame:
     return result.mart
 
 
+def build_catalog_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Publish every layer under names that SQL can query, and describe and profile it.
+
+    Until the folder has its tables, all relations are published empty.
+    """
+    names = {"orders": "raw_orders", "customers": "raw_customers", "products": "raw_products"}
+    stored = {}
+    if all(exists(spark, tables.table_path(folder, name)) for name in names.values()):
+        warehouse = build.Warehouse(target or fresh_folder(spark, "catalog"))
+        for relation, name in names.items():
+            path = tables.table_path(folder, name)
+            stored[relation], _ = files.ingest(spark, path, catalog.RAW_SCHEMAS[relation], warehouse.path("raw", relation))
+        stored["fct_monthly_revenue"] = build.build_monthly_revenue(spark, _valid(spark, folder), warehouse)
+    catalog.publish_build(spark, stored, RULES)
+    return catalog.describe_build(spark)
+
+
 # ---------------------------------------------------------------- incremental processing
 
 # Loads before this instant form the first batch of the two-batch jobs; the rest the second.
@@ -556,9 +597,11 @@ def refresh_build_run(spark: SparkSession, folder: str, target: str | None = Non
     return stored.mart()
 
 
-def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str | None = None, full_refresh: bool = False) -> DataFrame:
     """Bring the mart in `target` up to date, one batch per load day, in order.
 
+    With full_refresh, the mart is rebuilt from all rows at once instead.
+
     Days that the mart already holds are skipped, so a run after a crash or on the next day
     continues where the last one ended. The newest of them is taken in again, since more of
     its rows may have landed, and revenue moves to the countries that customers have by now.
@@ -572,8 +615,12 @@ def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str |
         spark, target or fresh_folder(spark, "monthly_revenue_incremental"), tables.raw_customers(spark, folder), RULES
     )
     days = [r[0] for r in raw.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()]
-    newest = max((d for d in days if store.is_done(d.isoformat())), default=None)
-    for d in days:
+    if full_refresh:
+        store.full_refresh(raw, days[-1].isoformat() if days else "")
+        return store.mart()
+    through = store.refreshed_through()
+    newest = max((d for d in days if store.is_done(d.isoformat()) or d.isoformat() <= through), default=None)
+    for d in days if newest is None else [d for d in days if d >= newest]:
         start = dt.datetime.combine(d, dt.time(), tzinfo=dt.timezone.utc)
         batch = raw.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1))))
         store.apply_batch(batch, f"{d.isoformat()}-again-{uuid.uuid4().hex}" if d == newest else d.isoformat())
