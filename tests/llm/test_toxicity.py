@@ -21,6 +21,19 @@ def test_the_clause_decides_not_the_word():
     assert total("He said so. You idiot!", grammar) > 0.5
     assert total("I will kill you.", grammar) > 0.5
     assert total("Frost will kill plants.", grammar) < 0.5
+    assert total("He wrote: you idiot.", grammar) < 0.5
+    assert total('"You idiot," he said.', grammar) < 0.5
+    assert total('"You idiot!" he said.', grammar) < 0.5
+    assert total("You don’t look like an idiot. She wasn't an idiot.", grammar) < 0.5
+    assert total("I'm going to kill you.", grammar) > 0.5
+    assert total("I'm going home, frost may kill you.", grammar) < 0.5
+
+
+def test_clauses_of_any_length_are_read_whole():
+    grammar = Grammar({"idiot": 5.0})
+    for n in (1, 30, 5000):
+        assert total("The doctor said " + "very " * n + "calmly that he is an idiot.", grammar) < 0.5
+        assert total("You " + "really " * n + "idiot", grammar) > 0.5
 
 
 def test_learns_words_and_stems_it_does_not_know(spark):

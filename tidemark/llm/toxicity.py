@@ -1,10 +1,11 @@
 """Scores toxicity with a grammar of weighted finite-state transducers.
 
 Words map to symbols: insult, violence, target (whom is spoken to), intent, negation, report
-(someone else is quoted) or other. Small transducers read the symbols of a clause side by
-side and add up weights: an insult counts its own weight, more when it is aimed at someone,
-less when negated or reported; violence counts only after an intent. A text's score comes
-from its clauses, so the same word may count in one sentence and not in the next.
+(someone else is quoted) or other. Small transducers each know one pattern: an insult counts
+its own weight, more when it is aimed at someone, less when negated or reported, before or
+after; violence counts only after an intent. They are composed into a single machine, which
+reads every clause from end to end and adds up the weights. A text's score comes from its
+clauses, so the same word may count in one sentence and not in the next.
 
 The insult vocabulary is learned from labelled texts, as whole words and as word stems, and
 so is how much negation and reported speech really excuse.
@@ -22,16 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import quoted
 from tidemark.llm.words import split_words, text_slices
 
 # Words known beforehand; labelled texts add to the insults and correct their weights.
 INSULTS = "asshole bastard bitch clown coward disgusting dumb fool idiot imbecile jerk loser moron pathetic pig scum stupid trash vermin worthless".split()
 VIOLENCE = "beat burn crush destroy hurt kill murder punch shoot slaughter stab strangle".split()
 TARGETS = "he her him she them they thou u ur y'all you your yours du dich dir ihr euch sie tu toi vous ils elles tú vosotros usted ustedes ellos".split()
-INTENTS = "gonna must shall should want will i'll we'll werde werden vais allons voy vamos".split()
-NEGATIONS = "aren't isn't neither never no nobody none nor not without kein keine nicht nie jamais ne pas nunca sin".split()
+INTENTS = "gonna i'd must shall should want will i'll we'll werde werden vais allons voy vamos".split()
+NEGATIONS = "ain't aren't can't couldn't didn't doesn't don't hasn't haven't isn't shouldn't wasn't weren't won't wouldn't neither never no nobody none nor not without kein keine nicht nie jamais ne pas nunca sin".split()
 REPORTS = "alleged called claimed quote quoted reported said says tweeted wrote sagte schrieb disait écrit dijo escribió".split()
 SYMBOLS = {w: s for s, words in (("violence", VIOLENCE), ("target", TARGETS), ("intent", INTENTS), ("negation", NEGATIONS), ("report", REPORTS)) for w in words}
+SYMBOLS |= {"going": "going", "to": "to"}  # together an intent
 
 # For each transducer, (state, symbol) -> (next state, name of the weight it adds). States
 # without an entry for a symbol stay; "other" stands for every symbol not listed.
@@ -39,20 +42,58 @@ TRANSDUCERS = {
     "insult": {(0, "insult"): (0, "word")},
     "aimed": {(0, "target"): (1, None), (1, "insult"): (1, "aimed"), (0, "insult"): (2, None), (2, "target"): (1, "aimed")},
     "negated": {
-        (0, "negation"): (1, None), (1, "other"): (2, None), (2, "other"): (0, None),
-        (1, "insult"): (0, "negated"), (2, "insult"): (0, "negated"), (1, "violence"): (0, "negated"), (2, "violence"): (0, "negated"),
+        # Negation reaches over three words: "don't look like an ...".
+        (0, "negation"): (1, None), (1, "other"): (2, None), (2, "other"): (3, None), (3, "other"): (4, None), (4, "other"): (0, None),
+        **{(state, word): (0, "negated") for state in (1, 2, 3, 4) for word in ("insult", "violence")},
+    },
+    "reported": {
+        (0, "report"): (1, None), (1, "insult"): (1, "reported"), (1, "violence"): (1, "reported"),
+        # Or the report follows within three words: "..., he said".
+        (0, "insult"): (2, None), (0, "violence"): (2, None), (2, "other"): (3, None), (3, "other"): (4, None), (4, "other"): (0, None),
+        (2, "report"): (1, "reported"), (3, "report"): (1, "reported"), (4, "report"): (1, "reported"),
+    },
+    "threat": {
+        (0, "intent"): (1, None), (0, "going"): (3, None), (3, "to"): (1, None), (3, "other"): (0, None),
+        (1, "violence"): (2, None), (2, "target"): (0, "threat"),
     },
-    "reported": {(0, "report"): (1, None), (1, "insult"): (1, "reported"), (1, "violence"): (1, "reported")},
-    "threat": {(0, "intent"): (1, None), (1, "violence"): (2, None), (2, "target"): (0, "threat")},
 }
+SETTLED = 4  # other words in a row, after which more of them change no state
 WEIGHTS = {"aimed": 0.5, "negated": -5.0, "reported": -4.0, "threat": 7.0}
 NO_EVIDENCE = -4.0
 STEMS = (4, 5, 6, 7, 8, 9)
 LABELLED_ROWS = 20_000
-VOCABULARY = 5000
-CLAUSE_WORDS = 24
 EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
-CLAUSE_END = re.compile(r"[.!?;:]\W*$")
+# A mark before a closing quotation mark may have who said it after it.
+CLAUSE_END = re.compile(r"""[.;][^\w"”»]*$|[!?][^\w"”»]*$|\.["”»]\W*$""")
+
+
+def compose(transducers: dict[str, dict]) -> list[dict[str, tuple[int, tuple[str, ...]]]]:
+    """One machine that does what all the transducers do side by side.
+
+    Its states are the combinations of theirs that can be reached, numbered from 0. For each,
+    it gives the next state and the names of all weights added, by symbol.
+    """
+    symbols = {"insult", "other", *SYMBOLS.values()}
+    start = (0,) * len(transducers)
+    numbers, waiting, machine = {start: 0}, [start], []
+    for states in waiting:
+        steps = {}
+        for symbol in symbols:
+            following, added = [], []
+            for state, arcs in zip(states, transducers.values()):
+                state, weight = arcs.get((state, symbol)) or arcs.get((state, "other")) or (state, None)
+                following.append(state)
+                added += [weight] if weight else []
+            target = tuple(following)
+            if target not in numbers:
+                numbers[target] = len(numbers)
+                waiting.append(target)
+            steps[symbol] = (numbers[target], tuple(added))
+        machine.append(steps)
+    return machine
+
+
+MACHINE = compose(TRANSDUCERS)
 
 
 @dataclass(frozen=True)
@@ -65,23 +106,24 @@ class Grammar:
         stems = (self.insults.get(word[:n] + "*", 0.0) for n in STEMS if len(word) > n)
         return self.insults.get(word) or max(stems, default=0.0)
 
-    def clause(self, symbols: list[str], word_weights: list[float]) -> tuple[float, set[str]]:
-        """Total weight of a clause, and the names of the weights that took part."""
-        states, total, used = dict.fromkeys(TRANSDUCERS, 0), 0.0, set()
-        for symbol, own in zip(symbols, word_weights):
-            for name, arcs in TRANSDUCERS.items():
-                state = states[name]
-                step = arcs.get((state, symbol)) or arcs.get((state, "other"))
-                if step:
-                    states[name], weight = step
-                    if weight:
-                        total += own if weight == "word" else self.weights[weight]
-                        used.add(weight)
+    def clause(self, symbols: list[tuple[str, float, int]]) -> tuple[float, set[str]]:
+        """Total weight of a clause, and the names of the weights that took part.
+
+        Each symbol comes with its own weight and the number of other words before it.
+        """
+        state, total, used = 0, 0.0, set()
+        for symbol, own, others in symbols:
+            for _ in range(min(others, SETTLED)):
+                state, _ = MACHINE[state]["other"]
+            state, added = MACHINE[state][symbol]
+            for weight in added:
+                total += own if weight == "word" else self.weights[weight]
+                used.add(weight)
         return total, used
 
 
 def _clean(word: str) -> str:
-    return EDGES.sub("", word.lower())
+    return EDGES.sub("", word.lower().replace("’", "'"))
 
 
 def clauses_of(texts: pa.Array, grammar: Grammar) -> list[list[tuple[float, set[str]]]]:
@@ -94,23 +136,22 @@ def clauses_of(texts: pa.Array, grammar: Grammar) -> list[list[tuple[float, set[
         symbols.append("insult" if weight else SYMBOLS.get(clean, "other"))
         weights.append(weight)
         ends[i] = CLAUSE_END.search(word) is not None
-    telling = np.array([s in ("insult", "violence") for s in symbols] or [False])
     found: list[list[tuple[float, set[str]]]] = [[] for _ in range(len(texts))]
     if not len(words.codes):
         return found
-    hits = np.flatnonzero(telling[words.codes])
-    after = -1
-    for hit in hits.tolist():
-        if hit < after:
-            continue
-        text = int(np.searchsorted(words.offsets, hit, side="right")) - 1
-        start, stop = max(hit - CLAUSE_WORDS, int(words.offsets[text]), after), min(hit + CLAUSE_WORDS, int(words.offsets[text + 1]))
-        before = np.flatnonzero(ends[words.codes[start:hit]])
-        start = start + int(before[-1]) + 1 if len(before) else start
-        closing = np.flatnonzero(ends[words.codes[hit:stop]])
-        after = hit + int(closing[0]) + 1 if len(closing) else stop
-        codes = words.codes[start:after].tolist()
-        found[text].append(grammar.clause([symbols[c] for c in codes], [weights[c] for c in codes]))
+    telling = np.array([s in ("insult", "violence") for s in symbols])
+    at = np.flatnonzero(np.array([s != "other" for s in symbols])[words.codes])
+    # Where clauses begin: after an end mark, and with each text.
+    begins = np.unique(np.concatenate([words.offsets, np.flatnonzero(ends[words.codes]) + 1]))
+    clause = np.searchsorted(begins, at, side="right") - 1
+    chosen = np.isin(clause, clause[telling[words.codes[at]]])
+    at, clause = at[chosen], clause[chosen]
+    others = at - np.maximum(begins[clause], np.concatenate([[0], at[:-1] + 1]))
+    codes = words.codes[at]
+    bounds = np.flatnonzero(np.concatenate([[True], clause[1:] != clause[:-1], [True]])) if len(at) else []
+    for start, stop in zip(bounds[:-1], bounds[1:]):
+        text = int(np.searchsorted(words.offsets, at[start], side="right")) - 1
+        found[text].append(grammar.clause([(symbols[c], weights[c], n) for c, n in zip(codes[start:stop].tolist(), others[start:stop].tolist())]))
     return found
 
 
@@ -162,8 +203,8 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, labelled_rows: int =
 
     labels has doc_id and toxic (0 or 1); rows with a null are ignored. A term joins the
     vocabulary when it is found almost only in toxic texts, and in too many of them for
-    chance given how many terms were tried. At most VOCABULARY terms are kept, the most
-    frequent first. Without labels the built-in words remain.
+    chance given how many terms were tried. All such terms are kept; the number of labelled
+    rows bounds them. Without labels the built-in words remain.
     """
     chosen = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled_rows)
     rated = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
@@ -174,7 +215,7 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     enough = math.ceil(math.log(1e-7) / math.log(min(max(share, 1e-3), 0.9)))
     known = F.col("term").isin(INSULTS)
     telling = known | ((F.col("toxic") >= enough) & (F.col("clean") <= 0.1 * F.col("toxic")))
-    rows = terms.where(telling).orderBy(F.desc("toxic"), "term").limit(VOCABULARY).collect()
+    rows = terms.where(telling).collect()
     insults = dict.fromkeys(INSULTS, _weight(0, 0)) | {r.term: _weight(r.toxic, r.clean) for r in rows}
     grammar = Grammar(insults)
     weights = dict(WEIGHTS)
@@ -191,7 +232,7 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
     without any sign of toxicity. Input columns with the names of added ones are replaced.
     """
     columns = [c for c in documents.columns if c.lower() not in ("score", "predicted")]
-    documents = documents.select(*columns)
+    documents = documents.select(*quoted(columns))
 
     def rate(batches):
         for batch in text_slices(batches, "text"):
@@ -199,5 +240,5 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
             results = [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *results], names=[*columns, "score", "predicted"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    schema = ", ".join(f"{name} {f.dataType.simpleString()}" for name, f in zip(quoted(columns), documents.schema))
     return documents.mapInArrow(rate, f"{schema}, score double, predicted int")
