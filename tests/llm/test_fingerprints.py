@@ -31,6 +31,10 @@ def test_likeness_estimates_the_shared_shingles(spark):
 def test_repeated_and_empty_rows(spark):
     one = fingerprints_with_edits(documents(spark, [(1, "a b c d e f g h", None, None, 1)] * 2)).collect()
     assert len(one) == 2 and {r.near_next for r in one} == {1.0}
+    spaced = [(i, text, None, None, 1) for i, text in enumerate(["a b c", "\n\ta b c\r\n", "\x0ba  b\fc "])]
+    assert len({r.fingerprint for r in fingerprints_with_edits(documents(spark, spaced)).collect()}) == 1
+    blank = fingerprints_with_edits(documents(spark, [(1, "", None, None, 1), (2, " \n", None, None, 1)])).collect()
+    assert blank[0].fingerprint == blank[1].fingerprint
     odd = fingerprints_with_edits(documents(spark, [(None, None, None, None, 1), (4, "", None, None, 1)])).collect()
     assert [r.n_chars for r in odd] == [0, 0]
     assert fingerprints_with_edits(spark.createDataFrame([], SCHEMA)).count() == 0

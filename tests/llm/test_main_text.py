@@ -47,3 +47,14 @@ def test_short_parts_of_an_article_without_article_element():
     assert main_text(f"<body>{menu}{cells}</body>").split("\n") == ["Title", *[LONG] * 9, "The end."]
     apart = f"<title>Title - Site</title><body><div class=header><h1>Title</h1></div>{menu}{text}</body>"
     assert main_text(apart).split("\n") == ["Title", *[LONG] * 9]
+
+
+def test_surroundings_under_longer_names_and_hidden_ones():
+    article = f"<div class='post-body'><h1>Title</h1><p>{LONG}</p><p>{LONG}</p></div>"
+    marks = [f'class="{name}"' for name in "user-comments sidebar-right cookie-banner-wrapper footer-bottom site-header__top ad-block".split()]
+    for mark in [*marks, "hidden", 'style="color:red; display: none"']:
+        other = f"<div {mark}><p>{LONG} Not the article.</p></div>"
+        for page in (f"{other}{article}", f"{article}{other}", f"<div class='no-sidebar'>{article}{other}</div>"):
+            assert main_text(f"<body>{page}</body>").split("\n") == ["Title", LONG, LONG], page
+    for mark in (*marks, "hidden"):
+        assert main_text(f"<body><div {mark}>{article}</div></body>").split("\n") == ["Title", LONG, LONG], mark

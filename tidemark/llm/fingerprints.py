@@ -21,6 +21,7 @@ BINS = 1 << BIN_BITS
 BITS = 8
 WORDS_IN_SHINGLE = 5
 SEPARATOR = r"[\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -57,7 +58,7 @@ def _bins(hashes: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """Fingerprint of a text as BINS two-digit hexadecimal numbers. Case is ignored; null
     counts as empty, and texts without words are all alike."""
-    hashed = F.transform(F.split(F.trim(F.lower(F.coalesce(text, F.lit("")))), SEPARATOR), lambda w: F.xxhash64(w))
+    hashed = F.transform(F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(WHITE_SPACE)), SEPARATOR), lambda w: F.xxhash64(w))
     bins = _bound(hashed, lambda words: _bound(_shingles(words), _bins))
     return F.array_join(F.transform(bins, lambda x: F.lpad(F.hex(x.bitwiseAND(F.lit((1 << BITS) - 1))), 2, "0")), "")
 

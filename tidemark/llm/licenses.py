@@ -9,18 +9,21 @@ from __future__ import annotations
 
 import re
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tidemark.llm.tables import quoted
 from tidemark.llm.words import text_slices
 
 
 def _notices(*names: str) -> list[str]:
     """The usual short statements that something is under the licence with these names."""
     begins = ["", "This project is ", "This work is ", "This software is ", "This program is ", "This file is "]
-    return [f"{begin}{verb} under {name}." for name in names for begin in begins for verb in ("licensed", "released", "distributed")]
+    verbs = [f"{verb} under {terms}" for verb in ("licensed", "released", "distributed") for terms in ("", "the terms of ")]
+    return [f"{begin}{verb}{name}." for name in names for begin in begins for verb in verbs]
 
 
 def _gnu(what: str, name: str, version: str) -> str:
@@ -42,10 +45,13 @@ def _gnu_only(what: str, name: str, version: str) -> list[str]:
 
 GPL, LGPL, AGPL = "General Public License", "Lesser General Public License", "Affero General Public License"
 
-# Sentences of licence texts and notices, by identifier.
+CC_VERSIONS = {"4.0": "International ", "3.0": "Unported ", "2.5": "Generic ", "2.0": "Generic "}
+
+# Sentences of licence texts and notices, by identifier. A * stands for any name.
 SENTENCES = {
     "rights": ["All rights reserved."],
     "mit-notice": _notices("the MIT License", "the MIT licence", "MIT"),
+    "mit-title": ["The MIT License (MIT)", "The MIT License", "MIT License"],
     "mit-grant": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
@@ -110,13 +116,18 @@ SENTENCES = {
         "disclaimer in the documentation and/or other materials provided with the distribution.",
     ],
     "bsd-endorse": [
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
-        "derived from this software without specific prior written permission.",
+        f"{owner} be used to endorse or promote products derived from this software without specific prior written permission."
+        for owner in (
+            "Neither the name of * nor the names of its contributors may", "Neither the name of * nor the names of * contributors may",
+            "The name of * may not", "The names of * may not",
+        )
     ],
     "cc0-notice": _notices("CC0 1.0", "CC0 1.0 Universal"),
 } | {
-    f"cc-{kind}-notice": _notices(f"CC {kind.upper()} 4.0", f"a Creative Commons {name} 4.0 International License")
-    for kind, name in {
+    f"cc-{kind}-{version}-notice": _notices(
+        f"CC {kind.upper()} {version}", *(f"{a} Creative Commons {name} {version} {place}License" for a in ("a", "the") for place in (scope, ""))
+    )
+    for version, scope in CC_VERSIONS.items() for kind, name in {
         "by": "Attribution", "by-sa": "Attribution-ShareAlike", "by-nc": "Attribution-NonCommercial", "by-nd": "Attribution-NoDerivatives",
         "by-nc-sa": "Attribution-NonCommercial-ShareAlike", "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
     }.items()
@@ -125,7 +136,9 @@ SENTENCES = {
 # Licence and the sentence identifiers that state it, in order; the first rule that fits a
 # place wins, so longer rules stand before the shorter ones they contain.
 RULES = [
+    ("MIT", ["mit-title", "mit-grant", "mit-condition"]),
     ("MIT", ["mit-grant", "mit-condition"]),
+    ("MIT", ["mit-title"]),
     ("MIT", ["mit-notice"]),
     ("Apache-2.0", ["apache-notice", "apache-use"]),
     ("Apache-2.0", ["apache-notice"]),
@@ -152,7 +165,10 @@ RULES = [
     ("BSD-3-Clause", ["bsd3-notice"]),
     ("BSD-2-Clause", ["bsd2-notice"]),
     ("CC0-1.0", ["cc0-notice"]),
-    *((f"CC-{kind}-4.0", [f"cc-{kind.lower()}-notice"]) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+    *(
+        (f"CC-{kind}-{version}", [f"cc-{kind.lower()}-{version}-notice"])
+        for version in CC_VERSIONS for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+    ),
     ("All-Rights-Reserved", ["rights"]),
 ]
 
@@ -165,9 +181,10 @@ NAMES |= {name.replace("-or-later", "+"): licence for name, licence in NAMES.ite
 
 WORD = re.compile(r"[^\W_]+")
 # What stands between two words where a sentence, a line or a list item begins or ends.
-BREAK = re.compile(r"[.;:!?)](?:\s|$)|\n")
+BREAK = re.compile(r"[.;:!?)](?:\s|$)|\n|\s[-–—(]|,\s+see\b", re.IGNORECASE)
+NAME_WORDS = 12  # that a * may stand for
 # A text without any of these words holds no known sentence.
-HINT = r"(?i)licen[cs]|rights\s+reserved|permission|redistribut|warrant|copyright|public\s+domain|under\s+(?:mit|apache|cc)|free\s+software"
+HINT = r"(?i)licen[cs]|rights\s+reserved|permission|redistribut|warrant|copyright|public\s+domain|under\s+(?:the\s+terms\s+of\s+)?(?:mit|apache|cc)|free\s+software"
 
 
 def sentence_words(sentence: str) -> tuple[str, ...]:
@@ -175,15 +192,54 @@ def sentence_words(sentence: str) -> tuple[str, ...]:
     return tuple(WORD.findall(sentence.lower()))
 
 
-def _by_first_word() -> dict[str, list[tuple[tuple[str, ...], str]]]:
-    known: dict[str, list[tuple[tuple[str, ...], str]]] = {}
+class Sentences(NamedTuple):
+    """Known sentences with the same first word."""
+
+    whole: dict[tuple[str, ...], str]
+    lengths: list[int]  # of the whole ones, longest first
+    named: list[tuple[tuple[tuple[str, ...], ...], str]]  # the parts around each *
+
+    def match(self, words: tuple[str, ...]) -> tuple[str, int] | None:
+        """The longest sentence that the words begin with, and how many of them it takes."""
+        for parts, identifier in self.named:
+            if end := _matched(parts, words):
+                return identifier, end
+        for n in self.lengths:
+            if n <= len(words) and (identifier := self.whole.get(words[:n])):
+                return identifier, n
+        return None
+
+
+def _matched(parts: tuple[tuple[str, ...], ...], words: tuple[str, ...]) -> int:
+    """Number of words that the parts with names between them take, 0 if they don't fit."""
+    at = len(parts[0])
+    if words[:at] != parts[0]:
+        return 0
+    for part in parts[1:]:
+        starts = (i for i in range(at + 1, at + NAME_WORDS + 1) if words[i : i + len(part)] == part)
+        start = next(starts, None)
+        if start is None:
+            return 0
+        at = start + len(part)
+    return at
+
+
+def _by_first_word() -> dict[str, Sentences]:
+    known: dict[str, Sentences] = {}
     for identifier, texts in SENTENCES.items():
-        for words in map(sentence_words, texts):
-            known.setdefault(words[0], []).append((words, identifier))
-    return {first: sorted(same, key=lambda x: -len(x[0])) for first, same in known.items()}
+        for parts in (tuple(map(sentence_words, text.split("*"))) for text in texts):
+            same = known.setdefault(parts[0][0], Sentences({}, [], []))
+            if len(parts) > 1:
+                same.named.append((parts, identifier))
+            else:
+                same.whole[parts[0]] = identifier
+    for same in known.values():
+        same.lengths.extend(sorted({len(words) for words in same.whole}, reverse=True))
+    return known
 
 
 KNOWN = _by_first_word()
+LONGEST = max(len(sentence_words(text)) + text.count("*") * NAME_WORDS for texts in SENTENCES.values() for text in texts)
 FIRST = re.compile(rf"(?<![^\W_])(?:{'|'.join(KNOWN)})(?![^\W_])", re.IGNORECASE | re.ASCII)
 
 
@@ -203,18 +259,15 @@ def sentence_identifiers(text: str) -> list[tuple[str, int, int]]:
             before -= 1
         if before > done and not BREAK.search(text, before, start):
             continue
-        candidates = KNOWN[first[0].lower()]
-        words = list(islice(WORD.finditer(text, start), len(candidates[0][0]) + 1))
-        own = tuple(w[0].lower() for w in words)
-        for known, identifier in candidates:
-            if own[: len(known)] != known:
-                continue
-            end = words[len(known) - 1].end()
-            following = words[len(known)].start() if len(words) > len(known) else len(text)
-            if following == len(text) or BREAK.search(text, end, following):
-                done = end + text.startswith((".", ";", ":", "!", "?"), end)
-                found.append((identifier, start, done))
-                break
+        words = list(islice(WORD.finditer(text, start), LONGEST + 1))
+        if not (match := KNOWN[first[0].lower()].match(tuple(w[0].lower() for w in words))):
+            continue
+        identifier, n = match
+        end = words[n - 1].end()
+        following = words[n].start() if len(words) > n else len(text)
+        if following == len(text) or BREAK.search(text, end, following) or BREAK.match(text, end):
+            done = end + text.startswith((".", ";", ":", "!", "?"), end)
+            found.append((identifier, start, done))
     return found
 
 
@@ -255,7 +308,7 @@ def find_licences(documents: DataFrame) -> DataFrame:
     in characters). Whole texts are scanned; null and empty texts have none. Input columns
     with the names of added ones are replaced."""
     columns = [c for c in documents.columns if c.lower() not in ("licences", "licence_spans")]
-    documents = documents.select(*columns)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
+    documents = documents.select(*quoted(columns))
+    schema = ", ".join(f"{name} {f.dataType.simpleString()}" for name, f in zip(quoted(columns), documents.schema))
     added = "licences array<string>, licence_spans array<struct<licence:string,start:bigint,end:bigint>>"
     return documents.mapInArrow(lambda batches: _scan(batches, columns), f"{schema}, {added}")

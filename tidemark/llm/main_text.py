@@ -57,6 +57,15 @@ SURROUNDINGS = (
     | _names("ad ads advert", "container wrapper slot banner unit box")
     | _names("newsletter", "signup form box")
 )
+# Words that mark such a part in longer names too: user-comments, sidebar-right, cookie-banner-wrapper.
+TELLING = set(
+    "ad ads advert adverts advertisement comments cookie cookies disqus footer header modal navbar newsletter popup promo "
+    "sidebar sponsor sponsored".split()
+)
+# A name with one of these tells what its element contains or lacks: has-sidebar, no-header.
+CONTAINS = {"has", "with", "no", "without"}
+NAME_WORD = re.compile(r"[a-z0-9]+")
+CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 PARTS = {"article", "main", "section", "div", "table", "td", "body"}
 HEADINGS = {"h1", "h2", "h3"}
 # Elements that an opening tag of the same kind (or of a block, for p) closes.
@@ -84,6 +93,28 @@ class Part:
     titled: bool = False  # holds the first heading of the article around it
 
 
+def _surrounds(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+    """Whether an element's tag or attributes say that it stands around the article.
+
+    That is a first guess: an element that turns out to hold the article stays.
+    """
+    if tag in AROUND and not (tag == "header" and in_article):
+        return True
+    if tag in ("html", "body", "article", "main"):
+        return False
+    given = {name: (value or "").lower() for name, value in attrs}
+    if "hidden" in given or CONCEALED.search(given.get("style", "")):
+        return True
+    for name in (n for key in ("class", "id", "role") for n in given.get(key, "").split()):
+        if name in SURROUNDINGS:
+            return True
+        words = set(NAME_WORD.findall(name))
+        telling = words & TELLING - ({"header", "footer"} if in_article else set())
+        if telling and not words & CONTAINS and (tag in PARTS or tag in ("ul", "ol")):
+            return True
+    return False
+
+
 class Open(NamedTuple):
     tag: str
     hidden: bool
@@ -132,9 +163,7 @@ class _Lines(HTMLParser):
         _, hidden, part, linked, heading = self.open[-1]
         hidden = hidden or tag in HIDDEN
         article = self.parts[part].article
-        names = {w for name, value in attrs if name in ("class", "id", "role") and value for w in value.lower().split()}
-        surrounding = tag in AROUND and not (tag == "header" and article)
-        surrounding = surrounding or (tag not in ("html", "body", "article", "main") and not names.isdisjoint(SURROUNDINGS))
+        surrounding = _surrounds(tag, attrs, article > 0)
         if not hidden and tag in ("h1", "article", "main"):
             self.note_first(tag, part)
         if not hidden and (surrounding or tag in PARTS):
