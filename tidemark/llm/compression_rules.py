@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
+from tidemark.llm.tables import keeps_column_names
 from tidemark.llm.words import split_words, text_slices
 
 # Least number of bytes, and the lowest and highest compressed share accepted from there on.
@@ -109,6 +110,7 @@ def _judge(batches, columns):
         yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in columns), *results], names=[*columns, *(n for n, _ in COLUMNS)])
 
 
+@keeps_column_names
 def judge_quality(documents: DataFrame) -> DataFrame:
     """documents with word and repetition counts, compression figures and the verdict `kept`.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tidemark.llm.tables import quoted
+from tidemark.llm.tables import keeps_column_names
 from tidemark.llm.words import text_slices
 
 
@@ -303,12 +303,13 @@ def _scan(batches, columns):
         )
 
 
+@keeps_column_names
 def find_licences(documents: DataFrame) -> DataFrame:
     """documents with `licences` (each once, in text order) and `licence_spans` (every place,
     in characters). Whole texts are scanned; null and empty texts have none. Input columns
     with the names of added ones are replaced."""
     columns = [c for c in documents.columns if c.lower() not in ("licences", "licence_spans")]
-    documents = documents.select(*quoted(columns))
-    schema = ", ".join(f"{name} {f.dataType.simpleString()}" for name, f in zip(quoted(columns), documents.schema))
+    documents = documents.select(*columns)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     added = "licences array<string>, licence_spans array<struct<licence:string,start:bigint,end:bigint>>"
     return documents.mapInArrow(lambda batches: _scan(batches, columns), f"{schema}, {added}")

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidemark.llm.tables import keeps_column_names
 from tidemark.llm.words import text_slices
 
 # Elements that begin and end a line.
@@ -322,6 +323,7 @@ def _extract(batches, columns):
         )
 
 
+@keeps_column_names
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """pages with `text`, the article without menus, headers, footers, sidebars, notices,
     adverts, forms, scripts, styles and comments, and n_chars, its length in characters.

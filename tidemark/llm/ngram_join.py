@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import likely_in, saved
+from tidemark.llm.tables import keeps_column_names, likely_in, saved
 from tidemark.llm.words import mix, shingle_sets, text_slices
 
 SPARE = 8
@@ -213,6 +213,7 @@ def ngram_join(documents: DataFrame) -> DataFrame:
     return _grouped(documents).select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+@keeps_column_names
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """documents with a single row left of each group of linked ones: the smallest doc_id,
     nulls last. Rows without any word are all kept. Columns stay as they are."""

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import keeps_column_names
 from tidemark.llm.words import mix, split_words, text_slices, word_hashes
 
 FEATURES = 4096
@@ -112,6 +113,7 @@ def train_quality_model(documents: DataFrame, ratings: DataFrame, rated_rows: in
     return fit_ordinal(features.astype(np.float32), rows.column("rating").to_numpy())
 
 
+@keeps_column_names
 def grade_documents(documents: DataFrame, model: OrdinalModel, wanted: float | None = None, least: float = 0.5) -> DataFrame:
     """documents with expected_grade, tail_probability (of reaching the grade `wanted`, the
     highest by default) and kept (tail_probability >= least).

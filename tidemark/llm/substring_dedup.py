@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import likely_in, quoted, saved, with_likely_in
+from tidemark.llm.tables import keeps_column_names, likely_in, saved, with_likely_in
 from tidemark.llm.words import mix, text_slices
 
 WINDOW = 50
@@ -329,6 +329,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     return whole.union(partly)
 
 
+@keeps_column_names
 def remove_repeated_passages(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """documents with every passage removed that a document with a smaller doc_id also holds.
 
@@ -348,14 +349,12 @@ def remove_repeated_passages(documents: DataFrame, keep_text: bool = True) -> Da
     found = repeated_spans(texts).groupBy(F.col("doc_id").alias("__id"), F.col("tag").alias("__tag"))
     spans = saved(found.agg(F.collect_list(F.struct("start", "end")).alias("__spans")), "repeated-spans")
     # Texts that lose nothing stay where they are; only the others are shuffled.
-    own = quoted(columns)
-    marked = with_likely_in(documents.select(*own), spans.select(F.col("__id").alias("doc_id")), "doc_id", "__repeats")
+    marked = with_likely_in(documents.select(*columns), spans.select(F.col("__id").alias("doc_id")), "doc_id", "__repeats")
     same = (F.col("doc_id") == F.col("__id")) & (tag == F.col("__tag"))
-    joined = marked.where("__repeats").join(spans, same, "left").select(*own, "__spans")
+    joined = marked.where("__repeats").join(spans, same, "left").select(*columns, "__spans")
     none = F.lit(None).cast(spans.schema["__spans"].dataType)
-    joined = joined.union(marked.where("not __repeats").select(*own, none))
-    types = [f.dataType.simpleString() for f in documents.select(*own).schema]
-    schema = ", ".join(f"{name} {kind}" for name, kind in zip(own, types))
+    joined = joined.union(marked.where("not __repeats").select(*columns, none))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(*columns).schema)
     return joined.mapInArrow(
         lambda batches: _cut(batches, columns, keep_text),
         f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string",

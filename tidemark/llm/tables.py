@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +32,23 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 FILTER_SLOTS = 1 << 20
 
 
-def quoted(names: list[str]) -> list[str]:
-    """Column names as Spark SQL reads them, whatever characters they hold."""
-    return ["`" + name.replace("`", "``") + "`" for name in names]
+def keeps_column_names(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Lets an operator take a first argument with any column names.
+
+    Names with dots or backticks can't be used in many places. The operator sees such columns
+    under plain names, and its result has the given ones again.
+    """
+
+    @functools.wraps(operator)
+    def with_plain_names(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        plain = {f"__column_{i}": name for i, name in enumerate(rows.columns) if not re.fullmatch(r"\w+", name)}
+        if not plain:
+            return operator(rows, *args, **options)
+        own = {name: new for new, name in plain.items()}
+        result = operator(rows.toDF(*(own.get(name, name) for name in rows.columns)), *args, **options)
+        return result.toDF(*(plain.get(name, name) for name in result.columns))
+
+    return with_plain_names
 
 
 def _words(wanted: DataFrame, column: str) -> tuple[DataFrame, Column, Column]:
@@ -58,4 +75,4 @@ def with_likely_in(rows: DataFrame, wanted: DataFrame, column: str, name: str) -
     words, slot, place = _words(wanted, column)
     marked = rows.withColumn("__slot", slot).withColumn("__place", place).join(F.broadcast(words), "__slot", "left")
     found = F.coalesce(F.expr("getbit(__word, __place) = 1"), F.lit(False))
-    return marked.select(*quoted(rows.columns), found.alias(name))
+    return marked.select(*rows.columns, found.alias(name))

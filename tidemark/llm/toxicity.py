@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import quoted
+from tidemark.llm.tables import keeps_column_names
 from tidemark.llm.words import split_words, text_slices
 
 # Words known beforehand; labelled texts add to the insults and correct their weights.
@@ -225,6 +225,7 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, labelled_rows: int =
     return Grammar(insults, weights)
 
 
+@keeps_column_names
 def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
     """documents with `score` (0 to 1, higher is likelier toxic) and `predicted` (1 from 0.5).
 
@@ -232,7 +233,7 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
     without any sign of toxicity. Input columns with the names of added ones are replaced.
     """
     columns = [c for c in documents.columns if c.lower() not in ("score", "predicted")]
-    documents = documents.select(*quoted(columns))
+    documents = documents.select(*columns)
 
     def rate(batches):
         for batch in text_slices(batches, "text"):
@@ -240,5 +241,5 @@ def score_toxicity(documents: DataFrame, grammar: Grammar) -> DataFrame:
             results = [pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *results], names=[*columns, "score", "predicted"])
 
-    schema = ", ".join(f"{name} {f.dataType.simpleString()}" for name, f in zip(quoted(columns), documents.schema))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return documents.mapInArrow(rate, f"{schema}, score double, predicted int")
