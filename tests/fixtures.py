@@ -85,6 +85,26 @@ ORDER_LINES = [
 ]
 
 
+def _at(day: int, hour: int = 2) -> dt.datetime:
+    return dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
+
+
+# (customer_id, country, updated_at, loaded_at)
+CUSTOMER_CHANGES = [
+    ("c1", "DE", "2024-01-10", _at(1)),
+    ("c1", "FR", "2024-01-10", _at(2)),  # same day, loaded later: counts
+    ("c1", "FR", "2024-01-10", _at(2)),  # delivered twice
+    ("c1", "FR", "2024-02-01", _at(1)),  # no change
+    ("c1", None, "2024-02-15", _at(1)),
+    ("c1", "US", "2024-03-01", _at(3)),
+    ("c2", "AA", "2024-01-15", _at(4)),
+    ("c2", "ZZ", "2024-01-15", _at(4)),  # same load: greatest text
+    ("c2", None, "2024-01-15", _at(4)),
+    ("c3", "US", "invalid_date", _at(9)),
+    ("c9", "IT", "2024-03-09", _at(9)),  # only known from changes
+]
+
+
 def write_tables(spark, folder: str) -> None:
     """The hand-written rows as a folder of raw tables, spread over several load days."""
     rows = []
@@ -97,3 +117,4 @@ def write_tables(spark, folder: str) -> None:
     spark.createDataFrame(CUSTOMERS, schemas.RAW_CUSTOMERS).write.parquet(f"{folder}/raw_customers.parquet")
     spark.createDataFrame(PRODUCTS, schemas.RAW_PRODUCTS).write.parquet(f"{folder}/raw_products.parquet")
     spark.createDataFrame(ORDER_LINES, schemas.RAW_ORDER_LINES).write.parquet(f"{folder}/raw_order_lines.parquet")
+    spark.createDataFrame(CUSTOMER_CHANGES, schemas.RAW_CUSTOMER_CHANGES).write.parquet(f"{folder}/raw_customer_changes.parquet")

@@ -11,27 +11,8 @@ from tidemark.operators import baskets, enrichment, history, restatement, stagin
 import fixtures
 
 
-def _at(day: int, hour: int = 2) -> dt.datetime:
-    return dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
-
-
-CHANGES = [
-    ("c1", "DE", "2024-01-10", _at(1)),
-    ("c1", "FR", "2024-01-10", _at(2)),  # same day, loaded later: counts
-    ("c1", "FR", "2024-01-10", _at(2)),  # delivered twice
-    ("c1", "FR", "2024-02-01", _at(1)),  # no change
-    ("c1", None, "2024-02-15", _at(1)),
-    ("c1", "US", "2024-03-01", _at(3)),
-    ("c2", "AA", "2024-01-15", _at(4)),
-    ("c2", "ZZ", "2024-01-15", _at(4)),  # same load: greatest text
-    ("c2", None, "2024-01-15", _at(4)),
-    ("c3", "US", "invalid_date", _at(9)),
-    ("c9", "IT", "2024-03-09", _at(9)),  # only known from changes
-]
-
-
 def _history(spark):
-    return history.customer_history(fixtures.raw_customers(spark), spark.createDataFrame(CHANGES, schemas.RAW_CUSTOMER_CHANGES))
+    return history.customer_history(fixtures.raw_customers(spark), spark.createDataFrame(fixtures.CUSTOMER_CHANGES, schemas.RAW_CUSTOMER_CHANGES))
 
 
 def test_versions_follow_the_changes(spark):
