@@ -98,3 +98,24 @@ def test_full_refresh_and_checks(spark, scratch):
         "mart_key_unique": True, "mart_key_not_null": True, "no_duplicate_orders": True,
         "orders_have_customer": False, "completed_amount_positive": False,
     }
+
+
+def test_withdrawn_files_leave_what_a_build_without_them_holds(spark, scratch, monkeypatch):
+    orders, customers, changes = _tables(spark, data_dir("odd"))
+    build = RefreshedBuild(spark, scratch)
+    build.refresh(orders, customers, changes, "all")
+    faulty = F.pmod(F.hash("source_file"), F.lit(5)) == 0
+    files = orders.where(faulty).select("source_file")
+    before = rows_of(build.mart())
+    monkeypatch.setattr(RefreshedBuild, "_check", lambda self: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        build.withdraw(files)
+    monkeypatch.undo()
+    assert_same_rows(rows_of(RefreshedBuild(spark, scratch).mart()), before)
+
+    assert build.withdraw(files)
+    _assert_equal(build, _full_build(orders.where(~F.coalesce(faulty, F.lit(False))), customers, changes))
+    assert_same_rows(rows_of(build.tables.read("withdrawn")), rows_of(orders.where(faulty).select(*schemas.RAW_ORDER_COLUMNS)))
+    pieces = list(build.tables.pieces)
+    assert not build.withdraw(files)
+    assert RefreshedBuild(spark, scratch).tables.pieces == pieces

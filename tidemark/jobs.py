@@ -11,20 +11,22 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.parsing import utc_day
-from tidemark.operators import arrivals, audience, baskets, checks, enrichment, history, lines, marts, profiles, restatement, staging, versions
-from tidemark.plans import build, catalog, incremental
+from tidemark.operators import arrivals, audience, baskets, checks, enrichment, history, lines, marts, profiles, restatement, scores, staging, versions
+from tidemark.plans import build, catalog, compare, incremental
 from tidemark.plans.refresh import RefreshedBuild
 from tidemark.plans.revenue_store import MonthlyRevenueStore
+from tidemark.plans.steps import run_concurrently
 from tidemark.rules import DEFAULT_RULES
 from tidemark.schemas import MONTHLY_REVENUE_COLUMNS
 from tidemark.sources import files, tables
-from tidemark.sources.storage import Scratch, exists, fresh_folder, replace_table
+from tidemark.sources.storage import Scratch, exists, fresh_folder, replace_table, stored
 
 RULES = DEFAULT_RULES
 
@@ -452,6 +454,11 @@ def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     return restatement.revenue_restatement(tables.raw_orders(spark, folder), RULES)
 
 
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored from 1 to 5 by how recently, how often and for how much they bought."""
+    return scores.value_scores(stored(scores.customer_values(_sums(spark, folder), RULES), "customer_values"))
+
+
 # ---------------------------------------------------------------- loading, export, full build
 
 
@@ -597,6 +604,46 @@ def refresh_build_run(spark: SparkSession, folder: str, target: str | None = Non
     return stored.mart()
 
 
+# Landing files withdrawn unless told otherwise: all with a row loaded in this week.
+FAULTY_LOADS = (dt.date(2024, 2, 12), dt.date(2024, 2, 18))
+
+
+def withdraw_files_run(spark: SparkSession, folder: str, target: str | None = None, source_files: Sequence[str] | None = None) -> DataFrame:
+    """Take landing files back out of the stored build in `target`; return each month's revenue before and after.
+
+    A target without a build first gets one of all raw orders.
+    """
+    orders = tables.raw_orders(spark, folder)
+    existing = RefreshedBuild(spark, target or fresh_folder(spark, "withdrawn_build"), RULES)
+    if not existing.tables.runs:
+        existing.refresh(orders, tables.raw_customers(spark, folder), tables.raw_customer_changes(spark, folder).limit(0), "first")
+    if source_files is None:
+        names = orders.where(utc_day("loaded_at").between(*map(F.lit, FAULTY_LOADS))).select("source_file").distinct()
+    else:
+        names = spark.createDataFrame([(name,) for name in source_files], "source_file string")
+    before = existing.mart()
+    existing.withdraw(names)
+    return marts.revenue_before_and_after(before, existing.mart())
+
+
+# The older of the two builds that compare_builds makes holds what was loaded before this instant.
+OLD_BUILD_BEFORE = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+
+
+def compare_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Store enriched orders as of OLD_BUILD_BEFORE and as of now; return every difference."""
+    raw, customers = tables.raw_orders(spark, folder), tables.raw_customers(spark, folder)
+    root = fresh_folder(spark, "compared_builds")
+    builds = {f"{root}/old": raw.where(F.col("loaded_at") < F.lit(OLD_BUILD_BEFORE)), f"{root}/new": raw}
+
+    def store(path: str, rows: DataFrame) -> None:
+        enriched = enrichment.enrich_orders(staging.stage_orders(rows, RULES), customers, RULES, hot_source=rows.select("customer_id"))
+        compare.store_build(enriched, "order_id", path)
+
+    run_concurrently(*(partial(store, path, rows) for path, rows in builds.items()))
+    return compare.compare_builds(spark, *builds, "order_id")
+
+
 def monthly_revenue_incremental(spark: SparkSession, folder: str, target: str | None = None, full_refresh: bool = False) -> DataFrame:
     """Bring the mart in `target` up to date, one batch per load day, in order.
 

@@ -357,3 +357,14 @@ def mart_consistency(mart: DataFrame, valid: DataFrame, tolerance: float = 1e-9)
         tolerance
     ) * F.greatest(F.abs(F.coalesce("valid_revenue", F.lit(0.0))), F.lit(1.0))
     return out.withColumn("matches", (F.col("mart_orders") == F.col("valid_orders")) & close)
+
+
+def revenue_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two states of the monthly revenue mart side by side, 0 where one lacks the month."""
+    sides = [
+        mart.select("country", "year_month", F.col("total_revenue").alias(f"revenue_{name}"), F.col("order_count").alias(f"orders_{name}"))
+        for mart, name in ((before, "before"), (after, "after"))
+    ]
+    joined = sides[0].join(sides[1], ["country", "year_month"], "full_outer")
+    values = ("revenue_before", "revenue_after", "orders_before", "orders_after")
+    return joined.select("country", "year_month", *(F.coalesce(v, F.lit(0)).alias(v) for v in values))

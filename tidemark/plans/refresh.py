@@ -18,6 +18,8 @@ sources.snapshots). Sums are exact decimals, so any number of runs ends where a
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,7 @@ TABLES = {
     # Kept as logs: what they hold is the newest, or the sum, of their rows.
     "orders": schemas.RAW_ORDERS,
     "superseded": schemas.RAW_ORDERS,
+    "withdrawn": schemas.RAW_ORDERS,
     "customers": "customer_id string, day date, loaded_at timestamp, country string",
     "customer_days": f"customer_id string, order_date date, orders long, revenue {REVENUE}",
     # Replaced, as a whole or by month.
@@ -121,6 +124,48 @@ class RefreshedBuild:
             raise
         return True
 
+    def withdraw(self, files: DataFrame) -> bool:
+        """Take all rows of landing files back out. `files` names them in column source_file.
+
+        An order whose newest version goes falls back to the newest that is left, or vanishes.
+        Every table then holds what a build without these rows would. The rows themselves are
+        kept in the table `withdrawn`. Returns False, with nothing changed, if no stored row is
+        of these files. Rows of the same name that a later run takes in count again.
+        """
+        names = files.select("source_file").where("source_file is not null").distinct()
+        try:
+            with Scratch(self.spark) as scratch:
+                fallen = scratch.keep(self.newest_orders().join(names, "source_file", "left_semi"), "fallen-orders")
+                older = self.tables.read("superseded")
+                gone = fallen.unionByName(older.join(names, "source_file", "left_semi"))
+                if gone.isEmpty():
+                    return False
+                self.tables.add("withdrawn", gone, lambda rows: rows)
+                self._fall_back(scratch, fallen, older.join(names, "source_file", "left_anti"))
+            self._check()
+            self.tables.commit(f"withdrawn-{uuid.uuid4().hex}")
+        except BaseException:
+            self.tables.abandon()
+            raise
+        return True
+
+    def _fall_back(self, scratch: Scratch, fallen: DataFrame, older: DataFrame) -> None:
+        """Replace the newest versions in `fallen` by the newest of the `older` rows, if any."""
+        ids = fallen.select("order_id")
+        candidates = scratch.keep(versions.marked_versions(older.join(ids, "order_id", "left_semi")), "older-versions")
+        successors = candidates.where("is_newest")
+        left = candidates.withColumn("n", F.col("copies") - F.col("is_newest").cast("long"))
+        staying = older.join(ids, "order_id", "left_anti").unionByName(versions.repeat_rows(left.select("row", "n"), "n").select(*versions.unpack()))
+        orders = self.newest_orders().join(ids, "order_id", "left_anti").unionByName(successors.select(*versions.unpack()))
+        before = fallen.select("order_id", versions.row_struct().alias("before"))
+        replaced = before.join(successors.select(F.col("row.order_id").alias("order_id"), "row"), "order_id", "left")
+        days, *_ = run_concurrently(
+            lambda: scratch.keep(self._changed_days(replaced), "changed-days"),
+            lambda: self.tables.replace("superseded", staying),
+            lambda: self.tables.replace("orders", orders),
+        )
+        self._update_marts(scratch, days, self.spark.createDataFrame([], "customer_id string, country_now string, country_before string"))
+
     def _take_in(self, scratch: Scratch, arriving: DataFrame, dated: DataFrame) -> None:
         touched, moved = run_concurrently(
             lambda: scratch.keep(self._touched_orders(arriving), "touched-orders"),
@@ -133,6 +178,10 @@ class RefreshedBuild:
             lambda: self.tables.add("orders", newer.select(*versions.unpack()), _newest_orders),
             lambda: self.tables.add("customers", moved.select("customer_id", "now.*"), _newest_customers),
         )
+        self._update_marts(scratch, days, moved)
+
+    def _update_marts(self, scratch: Scratch, days: DataFrame, moved: DataFrame) -> None:
+        """Bring the marts up to date with changed customer days and customers who moved."""
         concerned = scratch.keep(self._before_and_after(days, moved), "customers-concerned")
         run_concurrently(
             lambda: self.tables.add("customer_days", days, _summed_days),
