@@ -29,6 +29,12 @@ def test_no_python_udf_and_no_cartesian_product(spark, name):
         assert banned not in plan, f"{banned} in plan of {name}"
 
 
+@pytest.mark.parametrize("name", ["quarantine_summary"])
+def test_daily_counts_shuffle_each_order_once(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning(order_id") == 1
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.check_no_duplicate_orders(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<order_id:string>" in plan

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import clean_text, parse_amount, parse_date, utc_day
 from tidemark.operators import versions
-from tidemark.operators.staging import in_range, quarantine_counts
+from tidemark.operators.staging import date_issue, in_range
 from tidemark.sources.storage import stored
 from tidemark.rules import DEFAULT_RULES, Rules
 
@@ -99,14 +99,16 @@ def late_arrivals(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def quarantine_summary(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Quarantined raw rows per load day and reason, identical repeats counted each time.
 
-    Counted from the distinct rows with their number of copies, without expanding the
-    quarantine itself.
+    Every raw row is superseded but one per order, its newest version. So a day's superseded
+    rows are its raw rows less its newest versions, and only the latter are looked for.
     """
-    counted = quarantine_counts(versions.marked_versions(raw), rules)
-    return (
-        counted.groupBy(utc_day(F.col("row.loaded_at")).alias("load_day"), "reason")
-        .agg(F.sum("rows").alias("rows"))
-    )
+    day = utc_day("loaded_at").alias("load_day")
+    superseded = F.lit("superseded").alias("reason")
+    issue = date_issue(parse_date("order_date"), rules).alias("reason")
+    outcomes = F.array(F.struct(superseded, F.lit(-1).alias("n")), F.struct(issue, F.lit(1).alias("n")))
+    newest = versions.newest_versions(raw, ("loaded_at", "order_date")).select(day, F.explode(outcomes).alias("o"))
+    counted = raw.select(day, superseded, F.lit(1).alias("n")).unionByName(newest.select("load_day", "o.reason", "o.n"))
+    return counted.where("reason is not null").groupBy("load_day", "reason").agg(F.sum("n").alias("rows")).where("rows > 0")
 
 
 def reconcile_row_counts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
