@@ -29,7 +29,7 @@ def test_no_python_udf_and_no_cartesian_product(spark, name):
         assert banned not in plan, f"{banned} in plan of {name}"
 
 
-@pytest.mark.parametrize("name", ["quarantine_summary"])
+@pytest.mark.parametrize("name", ["quarantine_summary", "reconcile_row_counts"])
 def test_daily_counts_shuffle_each_order_once(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "Join" not in plan and plan.count("Exchange hashpartitioning(order_id") == 1

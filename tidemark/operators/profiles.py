@@ -115,22 +115,16 @@ def reconcile_row_counts(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     """Raw, staged and quarantined rows per load day; every day should balance.
 
     A staged order belongs to the load day of its kept newest row, a quarantined row to
-    its own. All three counts come from one marking of the distinct raw rows.
+    its own. What is superseded is counted as in quarantine_summary.
     """
-    marked = versions.marked_versions(raw)
-    day = utc_day(F.col("row.loaded_at"))
-    staged = F.col("is_newest") & F.coalesce(in_range(parse_date(F.col("row.order_date")), rules), F.lit(False))
-    per_row = marked.select(
-        day.alias("load_day"),
-        F.col("copies").alias("raw_rows"),
-        staged.cast("long").alias("staged_rows"),
-        (F.col("copies") - staged.cast("long")).alias("quarantined_rows"),
-    )
-    agg = per_row.groupBy("load_day").agg(
-        F.sum("raw_rows").alias("raw_rows"),
-        F.sum("staged_rows").alias("staged_rows"),
-        F.sum("quarantined_rows").alias("quarantined_rows"),
-    )
+    newest = versions.newest_versions(raw, ("loaded_at", "order_date"))
+    staged = F.coalesce(in_range(parse_date("order_date"), rules), F.lit(False)).cast("long")
+    day, none, one = utc_day("loaded_at").alias("load_day"), F.lit(0).cast("long"), F.lit(1).cast("long")
+    # A newest version is staged or rejected for its date; every other raw row is superseded.
+    kept = newest.select(day, none.alias("raw_rows"), staged.alias("staged_rows"), (-staged).alias("quarantined_rows"))
+    rows = raw.select(day, one.alias("raw_rows"), none.alias("staged_rows"), one.alias("quarantined_rows"))
+    counts = ("raw_rows", "staged_rows", "quarantined_rows")
+    agg = rows.unionByName(kept).groupBy("load_day").agg(*(F.sum(c).alias(c) for c in counts))
     return agg.withColumn("balanced", F.col("raw_rows") == F.col("staged_rows") + F.col("quarantined_rows"))
 
 
