@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions.parsing import parse_amount, parse_date
 from tidemark.operators import staging, versions
-from tidemark.operators.joins import hot_keys, lookup_join
+from tidemark.operators.joins import hot_keys, lookup_join, with_likely_repeated
 
 import fixtures
 from helpers import assert_same_rows, rows_of
@@ -76,6 +76,17 @@ def test_newest_version_ignores_arrival_order(spark):
     assert_same_rows(rows_of(versions.newest_versions(raw)), rows_of(versions.newest_versions(shuffled)))
 
 
+def test_only_orders_with_several_rows_are_compared(spark):
+    # Made-up orders: a thousand with one row each, and one with two versions.
+    first = fixtures.order_rows()[0]
+    rows = [(f"once{i}", *first[1:]) for i in range(1000)] + [("twice", *first[1:4], amount, *first[5:]) for amount in ("1.00", "2.00")]
+    raw = spark.createDataFrame(rows, schemas.RAW_ORDERS)
+    marked = with_likely_repeated(raw, "order_id", "several")
+    assert marked.where("several").select("order_id").distinct().count() < 10
+    assert marked.where("several and order_id = 'twice'").count() == 2
+    assert_same_rows(rows_of(versions.marked_versions(raw)), rows_of(versions.marked_repeats(raw)))
+
+
 def _window_transitions(raw):
     """Brute force: pair consecutive distinct versions with a window over each whole order."""
     distinct = versions.distinct_rows(raw)

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import keeps_column_names, likely_in, saved
+from tidemark.llm.tables import keeps_column_names, saved
+from tidemark.operators.joins import likely_in
 from tidemark.llm.words import mix, shingle_sets, text_slices
 
 SPARE = 8

@@ -29,7 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import keeps_column_names, likely_in, saved, with_likely_in
+from tidemark.llm.tables import keeps_column_names, saved
+from tidemark.operators.joins import likely_in, with_likely_in
 from tidemark.llm.words import mix, text_slices
 
 WINDOW = 50

@@ -152,7 +152,7 @@ class RefreshedBuild:
     def _fall_back(self, scratch: Scratch, fallen: DataFrame, older: DataFrame) -> None:
         """Replace the newest versions in `fallen` by the newest of the `older` rows, if any."""
         ids = fallen.select("order_id")
-        candidates = scratch.keep(versions.marked_versions(older.join(ids, "order_id", "left_semi")), "older-versions")
+        candidates = scratch.keep(versions.marked_repeats(older.join(ids, "order_id", "left_semi")), "older-versions")
         successors = candidates.where("is_newest")
         left = candidates.withColumn("n", F.col("copies") - F.col("is_newest").cast("long"))
         staying = older.join(ids, "order_id", "left_anti").unionByName(versions.repeat_rows(left.select("row", "n"), "n").select(*versions.unpack()))
