@@ -47,6 +47,25 @@ def test_every_order_of_arrival_gives_the_same_mart(spark, scratch):
     assert_same_rows(rows_of(store.mart()), rows_of(_rebuild(spark, fixtures.raw_orders(spark))))
 
 
+def test_batches_taken_in_together_stay_apart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(revenue_store, "MERGE_AFTER", 2)
+    rows = fixtures.order_rows()
+    parts = [rows[i::4] for i in range(4)]
+    schema = fixtures.schemas.RAW_ORDERS
+    marked = [(f"b{i}", *row) for i, part in enumerate(parts) for row in part]
+    raw = spark.createDataFrame(marked, fixtures.schemas.T.StructType([fixtures.schemas.T.StructField("part", fixtures.schemas.S), *schema.fields]))
+    store = _store(spark, scratch, keep_quarantine=True)
+    store.apply_batch(raw.where("part = 'b0'"), "b0")
+    store.apply_batches(raw.where("part > 'b0'"), F.col("part"), ["b1", "b2", "b3"])
+    assert len(store._entries) == 3 and store.is_done("b2") and not store.is_done("b4")
+    for i in range(4):
+        so_far = spark.createDataFrame([row for part in parts[: i + 1] for row in part], schema)
+        assert_same_rows(rows_of(store.mart(f"b{i}")), rows_of(_rebuild(spark, so_far)))
+    staged, quarantine = staging.stage_orders_with_quarantine(fixtures.raw_orders(spark))
+    assert_same_rows(rows_of(store.staged()), rows_of(staged))
+    assert_same_rows(rows_of(store.quarantine()), rows_of(quarantine))
+
+
 def test_crash_before_the_commit_loses_nothing(spark, scratch, monkeypatch):
     store = _store(spark, scratch)
     store.apply_batch(fixtures.raw_orders(spark, (1,)), "b1")
