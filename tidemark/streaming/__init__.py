@@ -14,14 +14,14 @@ from tidemark.streaming.jobs import (
     quality_counts_stream,
     stage_orders_stream,
 )
-from tidemark.streaming.pending import pending_alerts, pending_alerts_stream
+from tidemark.streaming.pending import pending_alerts_stream, pending_orders
 
 __all__ = [
     "late_arrival_alerts",
     "monthly_revenue_stream",
     "order_file_stream",
-    "pending_alerts",
     "pending_alerts_stream",
+    "pending_orders",
     "quality_counts_stream",
     "stage_orders_stream",
 ]

@@ -1,109 +1,91 @@
-"""Alerts for orders that stay pending too long, raised by timers while order files land.
+"""Alerts for orders that stay pending too long, raised by the stream's clock while order files land.
 
-Spark keeps one small state per order: its newest version so far, and since when it has been
-pending. Each order that becomes pending sets a timer; the timer fires when the stream's clock,
-the newest `loaded_at` seen, has passed it, whether or not the order is heard of again.
+The clock is the newest `loaded_at` seen. What is known of each order is kept in files next to the
+stream's checkpoint: its newest version so far, and since when it has been pending. A micro-batch
+looks at the orders that it has rows of, and at those whose time has come, heard of again or not.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidemark.functions.parsing import parse_amount, parse_date
-from tidemark.streaming.jobs import run_stream
+from tidemark.operators import versions
+from tidemark.operators.joins import likely_in
+from tidemark.streaming.jobs import run_stream, stream_id
 
 PENDING_DAYS = 14
 DAY_MICROS = 86_400_000_000
-TEXTS = ("order_date", "status", "total_amount", "customer_id", "source_file")
-STATE = f"day long, cents long, loaded long, {', '.join(f'{c} string' for c in TEXTS)}, pending_since long, alerted boolean"
-ALERTS = "order_id string, customer_id string, since long, due long"
-NOT_PENDING = -1
-
-
-def _version_columns() -> list[Column]:
-    """What ranks the versions of an order (see operators.versions), as plain numbers and texts."""
-    lowest = F.lit(-(2**63))
-    return [
-        F.coalesce(F.unix_date(parse_date("updated_at")).cast("long"), lowest).alias("day"),
-        F.coalesce((parse_amount("total_amount") * 100).cast("long"), lowest).alias("cents"),
-        F.unix_micros("loaded_at").alias("loaded"),
-        *(F.col(c) for c in TEXTS),
-    ]
-
-
-def _rank(version: tuple) -> tuple:
-    """Sorts versions from old to new; null texts come first."""
-    return (*version[:3], *((text is not None, text or "") for text in version[3:]))
-
-
-def _newest_by_load(chunks: Iterable[pd.DataFrame]) -> list[tuple]:
-    """The newest version of each load, in the order of loading. Only these are held in memory."""
-    newest: dict[int, tuple] = {}
-    for chunk in chunks:
-        columns = (chunk[c].tolist() for c in ("day", "cents", "loaded", *TEXTS))
-        for version in zip(*columns):
-            known = newest.get(version[2])
-            if known is None or _rank(version) > _rank(known):
-                newest[version[2]] = version
-    return [newest[loaded] for loaded in sorted(newest)]
-
-
-def _follow_order(wait: int):
-    def follow(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        *known, since, alerted = state.get if state.exists else (None, NOT_PENDING, False)
-        known = tuple(known) if state.exists else None
-        alerts = []
-
-        def alert() -> None:
-            alerts.append((key[0], known[6], since, since + wait))
-
-        if state.hasTimedOut:
-            alert()
-            alerted = True
-        else:
-            for version in _newest_by_load(chunks):
-                if since != NOT_PENDING and not alerted and since + wait < version[2]:
-                    alert()
-                    alerted = True
-                if known is None or _rank(version) > _rank(known):
-                    known = version
-                if known[4] != "pending":
-                    since, alerted = NOT_PENDING, False
-                elif since == NOT_PENDING:
-                    since = version[2]
-        state.update((*known, since, alerted))
-        if since != NOT_PENDING and not alerted:
-            state.setTimeoutTimestamp((since + wait) // 1000)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["order_id", "customer_id", "since", "due"])
-
-    return follow
-
-
-def pending_alerts(stream: DataFrame, days: int = PENDING_DAYS) -> DataFrame:
-    """An alert for every order still pending `days` days after it became so.
-
-    Returns order_id, customer_id, pending_since and alert_at. Files must land in the order of
-    loading, and rows with the same loaded_at together. An order can raise another alert when
-    it becomes pending again; a newer version that is pending too doesn't start it anew.
+GATHER_AFTER = 16  # micro-batches, after which the states of all orders are written again
+LOWEST = -(2**63)
+
+
+def _known_orders(spark: SparkSession, states: str, epoch: int) -> DataFrame | None:
+    """States written before a micro-batch; the last one of an order counts."""
+    last_full = epoch - epoch % GATHER_AFTER - 1
+    paths = [os.path.join(states, f"{e:012d}") for e in range(max(last_full, 0), epoch)]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def pending_orders(rows: DataFrame, known: DataFrame | None, days: int = PENDING_DAYS, everything: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Alerts that newly loaded order rows give rise to, and the states of the orders afterwards.
+
+    `known` has the states so far, if any. Alerts have order_id, customer_id, pending_since and
+    alert_at. Without `everything`, only states of orders that have rows are returned.
     """
-    versions = stream.withWatermark("loaded_at", "0 seconds").select("order_id", "loaded_at", *_version_columns())
-    alerts = versions.groupBy("order_id").applyInPandasWithState(
-        _follow_order(days * DAY_MICROS), ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout
+    wait = days * DAY_MICROS
+    rows = rows.select("order_id", F.unix_micros("loaded_at").alias("loaded"), versions.rank_key(versions.row_struct()).alias("version"))
+    clock = rows.agg(F.max("loaded")).first()[0]
+    before = LOWEST
+    steps = rows.groupBy("order_id", "loaded").agg(F.max("version").alias("version"))
+    if known is not None:
+        before = known.agg(F.max("loaded")).first()[0] or LOWEST
+        clock = before if clock is None else max(clock, before)
+        if not everything:
+            due = known.where((F.col("since") + wait >= before) & (F.col("since") + wait < clock))
+            known = likely_in(known, rows.select("order_id").union(due.select("order_id")), "order_id")
+        last = known.groupBy("order_id").agg(F.max(F.struct("loaded", "version", "since")).alias("s"))
+        steps = steps.unionByName(last.select("order_id", "s.version", "s.since", F.col("s.loaded").alias("heard")), allowMissingColumns=True)
+    else:
+        steps = steps.withColumns({"since": F.lit(None).cast("long"), "heard": F.lit(None).cast("long")})
+    # What was known before comes first: it has no `loaded`.
+    in_order = Window.partitionBy("order_id").orderBy("loaded")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = steps.withColumn("version", F.max("version").over(so_far))
+    steps = steps.withColumn("pending", F.coalesce(F.col("version.row.status") == "pending", F.lit(False)))
+    begins = F.col("pending") & ~F.lag("pending", 1, False).over(in_order)
+    steps = steps.withColumn("begun", F.when(begins, F.coalesce("since", "loaded"))).withColumn("next", F.lead("loaded").over(in_order))
+    steps = steps.withColumn("since", F.when(F.col("pending"), F.last("begun", ignorenulls=True).over(so_far)))
+    due = F.col("since") + wait
+    raised = (due >= F.greatest("loaded", F.lit(before))) & (due < F.coalesce("next", F.lit(clock).cast("long")))
+    alerts = steps.where(raised).select(
+        "order_id", F.col("version.row.customer_id").alias("customer_id"),
+        F.timestamp_micros("since").alias("pending_since"), F.timestamp_micros(due).alias("alert_at"),
     )
-    times = (F.timestamp_micros(c).alias(name) for c, name in (("since", "pending_since"), ("due", "alert_at")))
-    return alerts.select("order_id", "customer_id", *times)
+    states = steps.where("next is null" if everything else "next is null and loaded is not null")
+    return alerts, states.select("order_id", F.coalesce("loaded", "heard").alias("loaded"), "version", "since")
 
 
 def pending_alerts_stream(
     stream: DataFrame, alerts: str, checkpoint: str, days: int = PENDING_DAYS, available_now: bool = True
 ) -> StreamingQuery:
-    """Append pending_alerts to Parquet files in `alerts`, each once, also across restarts."""
-    writer = pending_alerts(stream, days).writeStream.format("parquet").option("path", alerts)
-    return run_stream(writer.option("checkpointLocation", checkpoint).outputMode("append"), available_now)
+    """Write an alert to Parquet files in `alerts` for every order still pending `days` days after
+    it became so, each once, also across restarts.
+
+    Files must land in the order of loading, and rows with the same loaded_at together. An order
+    can raise another alert when it becomes pending again; a newer version that is pending too
+    doesn't start it anew. A micro-batch that is repeated replaces what it wrote.
+    """
+    states = os.path.join(checkpoint, "order_states")
+
+    def follow(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        everything = epoch % GATHER_AFTER == GATHER_AFTER - 1
+        raised, after = pending_orders(batch, _known_orders(spark, states, epoch), days, everything)
+        raised.write.mode("overwrite").parquet(os.path.join(alerts, f"batch={stream_id(spark, checkpoint)}-{epoch:012d}"))
+        after.write.mode("overwrite").parquet(os.path.join(states, f"{epoch:012d}"))
+
+    return run_stream(stream.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint), available_now)
