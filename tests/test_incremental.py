@@ -38,6 +38,26 @@ def test_two_batches_and_replay_equal_rebuild(spark, scratch):
     assert_same_rows(rows_of(store.mart()), expected)
 
 
+def test_a_batch_compares_only_orders_that_are_stored_or_repeated(spark, scratch, monkeypatch):
+    store = _store(spark, scratch, keep_quarantine=True)
+    first, second = fixtures.raw_orders(spark, (1,)), fixtures.raw_orders(spark, (2,))
+    store.apply_batch(first, "b1")
+    compared = []
+    superseded = revenue_store._superseded
+
+    def noted(rows, touched):
+        compared.extend(r[0] for r in rows.select("order_id").distinct().collect())
+        return superseded(rows, touched)
+
+    monkeypatch.setattr(revenue_store, "_superseded", noted)
+    store.apply_batch(second, "b2")
+    stored = {r.order_id for r in first.collect()}
+    arriving = [r.order_id for r in second.collect()]
+    assert sorted(compared) == sorted({i for i in arriving if i in stored or arriving.count(i) > 1})
+    assert len(compared) < len(set(arriving))
+    assert_same_rows(rows_of(store.quarantine()), rows_of(staging.orders_quarantine(fixtures.raw_orders(spark))))
+
+
 def test_every_order_of_arrival_gives_the_same_mart(spark, scratch):
     rows = fixtures.order_rows()
     store = _store(spark, scratch)
