@@ -62,3 +62,10 @@ def test_versions_of_an_order_are_combined_before_they_are_shuffled(spark):
     # Read upwards from the scan: an aggregate comes before the first exchange.
     steps = [line for line in reversed(plan.splitlines()) if "Aggregate" in line or "Exchange" in line]
     assert "Aggregate" in steps[0]
+
+
+@pytest.mark.parametrize("name", ["check_not_null", "check_completed_positive", "check_positive_amount", "incremental_changes"])
+def test_staging_ranks_only_orders_that_may_have_several_rows(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
+    ranked = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(order_id" in line)
+    assert any("Filter" in line and "getbit" in line for line in plan[ranked:])
