@@ -9,7 +9,9 @@ from tidemark import jobs, schemas
 from tidemark.operators import enrichment, history, marts, staging
 from tidemark.plans.refresh import RefreshedBuild
 from tidemark.sources import snapshots, tables
+from tidemark.sources.storage import Scratch
 
+import fixtures
 from conftest import data_dir
 from helpers import assert_same_rows, rows_of
 
@@ -119,3 +121,13 @@ def test_withdrawn_files_leave_what_a_build_without_them_holds(spark, scratch, m
     pieces = list(build.tables.pieces)
     assert not build.withdraw(files)
     assert RefreshedBuild(spark, scratch).tables.pieces == pieces
+
+
+def test_a_first_run_compares_only_orders_with_several_rows(spark, scratch):
+    raw = fixtures.raw_orders(spark)
+    ids = [r.order_id for r in raw.collect()]
+    with Scratch(spark) as kept:
+        new, several, touched = RefreshedBuild(spark, scratch)._compared_orders(kept, raw)
+        assert sorted(r.order_id for r in new.collect()) == sorted(i for i in ids if ids.count(i) == 1)
+        assert {r.order_id for r in several.collect()} == {i for i in ids if ids.count(i) > 1}
+        assert touched.count() == len({i for i in ids if ids.count(i) > 1})

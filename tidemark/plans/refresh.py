@@ -27,6 +27,7 @@ from tidemark import schemas
 from tidemark.functions.parsing import month_label, parse_amount, parse_date
 from tidemark.operators import checks, history, marts, staging, versions
 from tidemark.operators.enrichment import country_or_unknown
+from tidemark.operators.joins import hashes_of, likely_in, marks, repeated_hashes, with_marked
 from tidemark.plans.build import standard_checks
 from tidemark.plans.steps import run_concurrently
 from tidemark.rules import DEFAULT_RULES, Rules
@@ -58,7 +59,7 @@ TABLES = {
 
 
 def _newest_orders(rows: DataFrame) -> DataFrame:
-    return versions.newest_versions(rows)
+    return versions.newest_of_table(rows)
 
 
 def _newest_customers(rows: DataFrame) -> DataFrame:
@@ -167,14 +168,14 @@ class RefreshedBuild:
         self._update_marts(scratch, days, self.spark.createDataFrame([], "customer_id string, country_now string, country_before string"))
 
     def _take_in(self, scratch: Scratch, arriving: DataFrame, dated: DataFrame) -> None:
-        touched, moved = run_concurrently(
-            lambda: scratch.keep(self._touched_orders(arriving), "touched-orders"),
+        (new, several, touched), moved = run_concurrently(
+            lambda: self._compared_orders(scratch, arriving),
             lambda: scratch.keep(self._moved_customers(dated), "moved-customers"),
         )
-        newer = touched.where("before is null or before <> row")
+        newer = new.unionByName(touched.where("before is null or before <> row"))
         days, *_ = run_concurrently(
             lambda: scratch.keep(self._changed_days(newer), "changed-days"),
-            lambda: self.tables.add("superseded", staging.superseded_rows(arriving, touched), lambda rows: rows),
+            lambda: self.tables.add("superseded", staging.superseded_rows(several, touched), lambda rows: rows),
             lambda: self.tables.add("orders", newer.select(*versions.unpack()), _newest_orders),
             lambda: self.tables.add("customers", moved.select("customer_id", "now.*"), _newest_customers),
         )
@@ -189,10 +190,25 @@ class RefreshedBuild:
             lambda: self._update_cohorts(concerned),
         )
 
-    def _touched_orders(self, arriving: DataFrame) -> DataFrame:
+    def _compared_orders(self, scratch: Scratch, arriving: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """New orders that arrive in one row, all other arriving rows, and the orders of these.
+
+        Orders have their newest version `row` and the stored one, `before`. Only rows of orders
+        that are stored or have several rows are compared, so a first run moves few of them.
+        """
+        known = scratch.keep(likely_in(self.tables.read("orders"), arriving, "order_id"), "known-orders")
+        found = scratch.keep(marks(repeated_hashes(arriving, "order_id").union(hashes_of(known, "order_id"))), "compared-ids")
+        rows = with_marked(arriving, found, "order_id", "several")
+        several = scratch.keep(rows.where("several").drop("several"), "compared-rows")
+        touched = scratch.keep(self._touched_orders(several, known), "touched-orders")
+        packed = versions.row_struct()
+        new = rows.where("not several").select("order_id", packed.alias("row"), F.lit(None).cast(touched.schema["before"].dataType).alias("before"))
+        return new, several, touched
+
+    def _touched_orders(self, arriving: DataFrame, known: DataFrame) -> DataFrame:
         """order_id, newest version `row` and stored version `before` of every arriving order."""
         packed = versions.row_struct()
-        stored = self.tables.read("orders").join(arriving.select("order_id").distinct(), "order_id", "left_semi")
+        stored = known.join(arriving.select("order_id").distinct(), "order_id", "left_semi")
         both = arriving.select(packed.alias("row")).unionByName(
             stored.select(packed.alias("row"), versions.rank_key(packed).alias("before")), allowMissingColumns=True
         )
