@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions.parsing import parse_amount, parse_date
-from tidemark.operators import staging, versions
+from tidemark.operators import profiles, staging, versions
 from tidemark.operators.joins import hot_keys, lookup_join, with_likely_repeated
 
 import fixtures
@@ -115,3 +115,22 @@ def test_status_transitions_across_slices_of_a_hot_order(spark):
         assert got == want
     # The hot order alone changes status every 7 versions.
     assert sum(want.values()) == 99 + 1
+
+
+def test_newest_rows_of_a_table_are_the_newest_versions(spark):
+    raw = fixtures.raw_orders(spark)
+    assert_same_rows(rows_of(versions.newest_of_table(raw)), rows_of(versions.newest_versions(raw)))
+
+
+def test_transitions_look_only_at_orders_with_several_rows(spark, monkeypatch):
+    raw = fixtures.raw_orders(spark)
+    looked_at, store = set(), profiles.stored
+
+    def noted(df, name):
+        looked_at.update(r.order_id for r in df.collect())
+        return store(df, name)
+
+    monkeypatch.setattr(profiles, "stored", noted)
+    profiles.status_transitions(raw).collect()
+    ids = [r.order_id for r in raw.collect()]
+    assert looked_at == {i for i in ids if ids.count(i) > 1}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import clean_text, parse_amount, parse_date, utc_day
 from tidemark.operators import versions
+from tidemark.operators.joins import with_likely_repeated
 from tidemark.operators.staging import date_issue, in_range
 from tidemark.sources.storage import stored
 from tidemark.rules import DEFAULT_RULES, Rules
@@ -45,6 +46,7 @@ def order_version_history(raw: DataFrame) -> DataFrame:
 def status_transitions(raw: DataFrame, slices: int | None = None) -> DataFrame:
     """Number of status changes between consecutive versions, per (from, to) pair.
 
+    An order with one row has no change, so only those that may have several are looked at.
     Identical copies are collapsed first (map-side). Dropping a copy identical to its
     predecessor only removes a pair with the same status on both sides, which is never
     counted. The distinct versions are then range-partitioned by (order_id, rank), so an
@@ -53,7 +55,8 @@ def status_transitions(raw: DataFrame, slices: int | None = None) -> DataFrame:
     slice boundary from the slices' first and last versions.
     """
     n = slices or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = versions.distinct_rows(raw).select(
+    changed = with_likely_repeated(raw, "order_id", "several").where("several")
+    distinct = versions.distinct_rows(changed).select(
         F.col("row.order_id").alias("order_id"),
         versions.rank_key(F.col("row")).alias("rank"),
         F.col("row.status").alias("status"),
