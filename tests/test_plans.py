@@ -3,6 +3,8 @@
 import pytest
 
 from tidemark import jobs
+from tidemark.operators import lines
+from tidemark.sources import tables
 
 from conftest import data_dir
 
@@ -69,3 +71,10 @@ def test_staging_ranks_only_orders_that_may_have_several_rows(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001"))).splitlines()
     ranked = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(order_id" in line)
     assert any("Filter" in line and "getbit" in line for line in plan[ranked:])
+
+
+def test_only_lines_that_may_be_repeated_are_compared(spark):
+    raw = tables.raw_order_lines(spark, data_dir("sf0.001"))
+    plan = _plan(lines.quarantined_lines(raw)).splitlines()
+    compared = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(order_id" in line)
+    assert any("Filter" in line and "getbit" in line for line in plan[compared:])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import clean_text, month_label, parse_amount, parse_date
 from tidemark.operators import staging, versions
-from tidemark.operators.joins import lookup_join
+from tidemark.operators.joins import lookup_join, with_likely_repeated
 from tidemark.rules import DEFAULT_RULES, Rules
 
 QUANTITY_PATTERN = r"^[0-9]{1,9}\z"
@@ -23,8 +23,11 @@ def _with_reason(raw_lines: DataFrame) -> DataFrame:
 
 
 def _judged(raw_lines: DataFrame) -> DataFrame:
-    """The same for distinct raw lines, with their copies."""
-    return _with_reason(raw_lines.groupBy(*raw_lines.columns).agg(F.count(F.lit(1)).alias("copies")))
+    """The same for distinct raw lines, with their copies. Only lines that may be repeated are compared."""
+    marked = with_likely_repeated(raw_lines, F.struct(*raw_lines.columns), "several")
+    once = marked.where("not several").select(*raw_lines.columns, F.lit(1).cast("long").alias("copies"))
+    counted = marked.where("several").groupBy(*raw_lines.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return _with_reason(once.unionByName(counted))
 
 
 def usable_products(raw_lines: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def stage_order_lines(raw_lines: DataFrame, raw_products: DataFrame, rules: Rule
     """
     categories = raw_products.select("product_id", clean_text("category").alias("known"))
     lines = _judged(raw_lines).where("reason is null").select("order_id", "line_number", "product_id", "units", "price")
-    return lookup_join(lines, categories, "product_id").select(
+    return lookup_join(lines, categories, "product_id", hot_source=raw_lines.select("product_id")).select(
         "order_id", "line_number", "product_id",
         F.coalesce("known", F.lit(rules.unknown_category)).alias("category"),
         F.col("units").alias("quantity"),
@@ -59,7 +62,7 @@ def quarantined_lines(raw_lines: DataFrame) -> DataFrame:
 
 def valid_order_amounts(raw_orders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """order_id, order_date and total_amount of every valid order."""
-    newest = versions.newest_versions(raw_orders, ("order_id", "order_date", "status", "total_amount"))
+    newest = versions.newest_of_table(raw_orders, ("order_id", "order_date", "status", "total_amount"))
     typed = newest.withColumn("order_date", parse_date("order_date")).withColumn("total_amount", parse_amount("total_amount"))
     valid = typed.where(staging.in_range(F.col("order_date"), rules) & staging.is_valid_order(rules))
     return valid.select("order_id", "order_date", "total_amount")
