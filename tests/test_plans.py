@@ -1,9 +1,10 @@
 """Physical plans stay on the JVM, avoid cartesian products, and push work to the scan."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark import jobs
-from tidemark.operators import lines
+from tidemark.operators import lines, staging, versions
 from tidemark.sources import tables
 
 from conftest import data_dir
@@ -78,3 +79,20 @@ def test_only_lines_that_may_be_repeated_are_compared(spark):
     plan = _plan(lines.quarantined_lines(raw)).splitlines()
     compared = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(order_id" in line)
     assert any("Filter" in line and "getbit" in line for line in plan[compared:])
+
+
+def test_superseded_rows_are_found_without_a_join(spark):
+    # Made-up orders: 1 arrives twice and replaces its stored version, 2 is a repeat of what is stored, 3 is new.
+    def raw(*rows):
+        names = "order_id string, status string, updated_at string"
+        rest = ("customer_id", "order_date", "total_amount", "currency", "source_file")
+        df = spark.createDataFrame(rows, names)
+        return df.select("*", *(F.lit(None).cast("string").alias(c) for c in rest), F.lit(None).cast("timestamp").alias("loaded_at"))
+
+    arriving = raw(("1", "shipped", "2024-01-02"), ("1", "shipped", "2024-01-02"), ("2", "pending", "2024-01-01"), ("3", "pending", "2024-01-01"))
+    stored = raw(("1", "pending", "2024-01-01"), ("2", "pending", "2024-01-01"))
+    newest = versions.newest_versions(arriving.unionByName(stored)).select("order_id", versions.row_struct().alias("row"))
+    touched = newest.join(stored.select("order_id", versions.row_struct().alias("before")), "order_id", "left").localCheckpoint()
+    lost = staging.superseded_rows(arriving, touched)
+    assert "Join" not in _plan(lost)
+    assert sorted((r.order_id, r.status) for r in lost.collect()) == [("1", "pending"), ("1", "shipped"), ("2", "pending")]
