@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark import jobs
-from tidemark.operators import lines, staging, versions
+from tidemark.operators import arrivals, lines, staging, versions
 from tidemark.sources import tables
 
 from conftest import data_dir
@@ -96,3 +96,11 @@ def test_superseded_rows_are_found_without_a_join(spark):
     lost = staging.superseded_rows(arriving, touched)
     assert "Join" not in _plan(lost)
     assert sorted((r.order_id, r.status) for r in lost.collect()) == [("1", "pending"), ("1", "shipped"), ("2", "pending")]
+
+
+def test_defects_are_counted_before_customers_are_looked_up(spark):
+    folder = data_dir("sf0.001")
+    plan = _plan(arrivals.defect_counts(tables.raw_orders(spark, folder), tables.raw_customers(spark, folder)))
+    # Read upwards from the scan of the orders.
+    steps = [line for line in reversed(plan.splitlines()) if "Aggregate" in line or "Join" in line]
+    assert plan.count("Join") == 1 and "Aggregate" in steps[0]

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_amount, parse_date, utc_day
-from tidemark.operators.joins import lookup_join
 from tidemark.operators.staging import in_range
 from tidemark.rules import DEFAULT_RULES, Rules
 
@@ -17,14 +16,21 @@ LEAST_SPREAD = {"rows_loaded": 1.0}  # what a smaller spread counts as; 0.01 for
 
 
 def defect_counts(raw: DataFrame, raw_customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Raw order rows per load day, and how many have a bad date, no amount or no customer."""
+    """Raw order rows per load day, and how many have a bad date, no amount or no customer.
+
+    Rows are counted per customer and day before customers are looked up, so even a bulk buyer
+    has only as many rows in the join as there are days.
+    """
     known = raw_customers.select("customer_id", F.lit(True).alias("known")).distinct()
     day = parse_date("order_date")
-    return lookup_join(raw, known, "customer_id").groupBy(utc_day("loaded_at").alias("load_day")).agg(
+    counts = raw.groupBy("customer_id", utc_day("loaded_at").alias("load_day")).agg(
         F.count(F.lit(1)).alias("rows_loaded"),
         F.count(F.when(~F.coalesce(in_range(day, rules), F.lit(False)), F.lit(1))).alias("bad_date_rows"),
         F.count(F.when(parse_amount("total_amount").isNull(), F.lit(1))).alias("missing_amount_rows"),
-        F.count(F.when(F.col("known").isNull(), F.lit(1))).alias("orphan_rows"),
+    )
+    orphans = F.when(F.col("known").isNull(), F.col("rows_loaded")).otherwise(0)
+    return counts.join(known, "customer_id", "left").groupBy("load_day").agg(
+        *(F.sum(c).alias(c) for c in ("rows_loaded", "bad_date_rows", "missing_amount_rows")), F.sum(orphans).alias("orphan_rows")
     )
 
 
