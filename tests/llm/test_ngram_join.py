@@ -102,3 +102,10 @@ def test_tiles_of_two_blocks_equal_all_pairs(monkeypatch):
         hub = {r["set_key"]: r["hub"] for r in got}
         assert all(hub[i] == hub[j] for i, js in links.items() for j in js)
         assert 0 < sum(map(len, links.values())) < 40 * 39
+
+
+def test_column_blocks_are_not_stored(spark, monkeypatch):
+    kept, saved = [], ngram.saved
+    monkeypatch.setattr(ngram, "saved", lambda df, name: kept.append(df.schema.simpleString()) or saved(df, name))
+    ngram_join(documents(spark))
+    assert kept and not any("array" in columns for columns in kept)
